@@ -1,0 +1,68 @@
+"""Reference SQL (DuckDB dialect) for the cleaned layer, shared by the reports' own SQL.
+
+Each report module keeps its reference SQL beside its code; those statements start
+from ``SILVER_CURATED_CTE``, the curated cleaning rules written as plain SQL over a
+``flights`` view. Tests run them on DuckDB and compare with the Spark results.
+"""
+
+_MEASURES = (
+    "DEP_TIME", "DEP_DELAY", "ARR_TIME", "ARR_DELAY", "DISTANCE", "CRS_ELAPSED_TIME",
+    "ELAPSED_TIME", "AIR_TIME", "DELAY_DUE_CARRIER", "DELAY_DUE_WEATHER", "DELAY_DUE_NAS",
+    "DELAY_DUE_SECURITY", "DELAY_DUE_LATE_AIRCRAFT",
+)
+
+
+def _m(c: str) -> str:
+    return f"CAST(NULLIF({c}, 'NaN') AS DECIMAL(18,6)) AS {c.lower()}"
+
+
+SILVER_CURATED_CTE = f"""
+silver AS (
+  SELECT DISTINCT
+    CAST(FL_DATE AS DATE) AS fl_date, AIRLINE AS airline, AIRLINE_CODE AS airline_code,
+    CAST(FL_NUMBER AS INTEGER) AS fl_number, ORIGIN AS origin, ORIGIN_CITY AS origin_city,
+    DEST AS dest, DEST_CITY AS dest_city, CAST(CRS_DEP_TIME AS INTEGER) AS crs_dep_time,
+    {_m('DEP_TIME')}, {_m('DEP_DELAY')}, CAST(CRS_ARR_TIME AS INTEGER) AS crs_arr_time,
+    {_m('ARR_TIME')}, {_m('ARR_DELAY')}, {_m('DISTANCE')}, {_m('CRS_ELAPSED_TIME')},
+    {_m('ELAPSED_TIME')}, {_m('AIR_TIME')}, {_m('DELAY_DUE_CARRIER')}, {_m('DELAY_DUE_WEATHER')},
+    {_m('DELAY_DUE_NAS')}, {_m('DELAY_DUE_SECURITY')}, {_m('DELAY_DUE_LATE_AIRCRAFT')},
+    CAST(NULLIF(CANCELLED, 'NaN') AS DECIMAL(18,6)) AS cancelled,
+    CANCELLATION_CODE AS cancellation_code,
+    CAST(NULLIF(DIVERTED, 'NaN') AS DECIMAL(18,6)) AS diverted
+  FROM flights
+  WHERE FL_DATE IS NOT NULL AND AIRLINE IS NOT NULL AND ORIGIN IS NOT NULL AND DEST IS NOT NULL
+    AND regexp_full_match(FL_DATE, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+)"""
+
+
+def round2(sum_expr: str, count_expr: str) -> str:
+    """Mean rounded half away from zero to 2 places, exact for whole-number inputs."""
+    s, n = sum_expr, f"NULLIF({count_expr}, 0)"
+    return f"(sign({s}) * floor((200 * abs({s}) + {n}) / (2 * {n})) / 100 + 0.0)"
+
+
+SILVER_CURATED_SQL = f"WITH {SILVER_CURATED_CTE} SELECT * FROM silver"
+
+GOLD_CURATED_CTE = f"""
+gold AS (
+  SELECT airline, airline_code, origin, origin_city, dest, dest_city,
+    COUNT(*) AS total_flights,
+    {round2('SUM(dep_delay)', 'COUNT(dep_delay)')} AS avg_dep_delay_min,
+    {round2('SUM(arr_delay)', 'COUNT(arr_delay)')} AS avg_arr_delay_min,
+    {round2('SUM(distance)', 'COUNT(distance)')} AS avg_distance_miles,
+    {round2('SUM(delay_due_carrier)', 'COUNT(delay_due_carrier)')} AS avg_carrier_delay,
+    {round2('SUM(delay_due_weather)', 'COUNT(delay_due_weather)')} AS avg_weather_delay,
+    {round2('SUM(delay_due_nas)', 'COUNT(delay_due_nas)')} AS avg_nas_delay,
+    {round2('SUM(delay_due_late_aircraft)', 'COUNT(delay_due_late_aircraft)')} AS avg_late_aircraft_delay,
+    CAST(SUM(cancelled) AS DOUBLE) AS total_cancelled,
+    {round2('100 * SUM(cancelled)', 'COUNT(*)')} AS cancellation_rate_pct,
+    CAST(SUM(diverted) AS DOUBLE) AS total_diverted,
+    MIN(fl_date) AS first_flight_date, MAX(fl_date) AS last_flight_date
+  FROM silver
+  GROUP BY airline, airline_code, origin, origin_city, dest, dest_city
+  HAVING COUNT(*) >= {{min_rows}} AND COUNT(arr_delay) > 0
+)"""
+
+
+def gold_curated_sql(min_rows: int = 10) -> str:
+    return f"WITH {SILVER_CURATED_CTE}, {GOLD_CURATED_CTE.format(min_rows=min_rows)} SELECT * FROM gold"
