@@ -106,13 +106,14 @@ def _null_safe(left: DataFrame, right: DataFrame, keys) -> Column:
 
 
 def refresh_touched_gold(old_gold: DataFrame, silver: DataFrame, latest: DataFrame,
-                         min_rows: int = 10) -> DataFrame:
+                         min_rows: int = 10, changed: DataFrame | None = None) -> DataFrame:
     """Gold after merging ``latest`` into ``silver``, recomputing only the touched groups.
 
-    Untouched gold rows are kept as they are; touched groups are recomputed from their
-    updated cleaned rows. Equals recomputing all groups from the merged rows.
+    The touched groups are those of the rows matched by ``changed`` (default: all of
+    ``latest``). Untouched gold rows are kept as they are; touched groups are recomputed
+    from their rows with every latest revision applied. Equals a full recomputation.
     """
-    touched = touched_groups(silver, latest)
+    touched = touched_groups(silver, latest if changed is None else changed)
     keep = old_gold.join(touched, _null_safe(old_gold, touched, ROUTE_KEYS), "left_anti")
     affected = silver.join(touched, _null_safe(silver, touched, ROUTE_KEYS), "left_semi")
     fresh = curated_gold(upsert_silver(affected, latest), min_rows)

@@ -39,3 +39,12 @@ def carriers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cancel_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "cancel_reasons")
+
+
+def stream_path(base_dir: str, name: str) -> str:
+    """Path pattern for reading table ``name`` as a file stream.
+
+    The file stream source lists a folder or a glob; the one-character class matches
+    exactly ``name.parquet`` whether it is a single file or a folder of parts.
+    """
+    return f"{base_dir.rstrip('/')}/{name}.parque[t]"
