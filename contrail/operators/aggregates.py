@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ONE = F.lit(1)
 
 
 def pct(numerator: Column, denominator: Column) -> Column:
@@ -22,7 +21,7 @@ def pct(numerator: Column, denominator: Column) -> Column:
 
 def count_if(cond: Column) -> Column:
     """Rows where ``cond`` is true, as a bigint (0 when none)."""
-    return F.count(F.when(cond, ONE))
+    return F.count(F.when(cond, F.lit(1)))
 
 
 def mean_double(col: Column) -> Column:
@@ -48,7 +47,7 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seq
     """
     v = F.col(value).cast("double")
     agg = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
-        F.count(ONE).alias(count_name), F.percentile(v, list(probs)).alias("_p"))
+        F.count(F.lit(1)).alias(count_name), F.percentile(v, list(probs)).alias("_p"))
     return agg.where(F.col(count_name) >= min_count).select(
         *keys, count_name, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
 
@@ -59,7 +58,7 @@ def approx_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Se
     """Sketch-based percentiles of the non-NULL ``value`` per group (rank error about 1/accuracy)."""
     v = F.col(value).cast("double")
     agg = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
-        F.count(ONE).alias(count_name), F.percentile_approx(v, list(probs), accuracy).alias("_p"))
+        F.count(F.lit(1)).alias(count_name), F.percentile_approx(v, list(probs), accuracy).alias("_p"))
     return agg.where(F.col(count_name) >= min_count).select(
         *keys, count_name, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
 
@@ -75,7 +74,7 @@ def shrunk_means(df: DataFrame, outer: Sequence[str], inner: Sequence[str], valu
     """
     v = F.col(value)
     inner_rows = df.where(v.isNotNull()).groupBy(*outer, *inner).agg(
-        F.count(ONE).alias(count_name), F.sum(v).alias("_s"))
+        F.count(F.lit(1)).alias(count_name), F.sum(v).alias("_s"))
     w = Window.partitionBy(*outer)
     m = F.col("_s").cast("double") / F.col(count_name)
     big_m = F.sum("_s").over(w).cast("double") / F.sum(count_name).over(w)

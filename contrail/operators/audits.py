@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from contrail.functions import convert
 
-ONE = F.lit(1)
 
 
 def token_and_null_counts(df: DataFrame, columns: Sequence[str], token: str) -> DataFrame:
@@ -20,8 +19,8 @@ def token_and_null_counts(df: DataFrame, columns: Sequence[str], token: str) ->
     """
     aggs = []
     for c in columns:
-        aggs.append(F.count(F.when(F.col(c) == token, ONE)).alias(f"t_{c}"))
-        aggs.append(F.count(F.when(F.col(c).isNull(), ONE)).alias(f"n_{c}"))
+        aggs.append(F.count(F.when(F.col(c) == token, F.lit(1))).alias(f"t_{c}"))
+        aggs.append(F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"n_{c}"))
     wide = df.agg(*aggs)
     pairs = ", ".join(f"'{c}', `t_{c}`, `n_{c}`" for c in columns)
     return wide.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, nan_rows, null_rows)")
@@ -37,7 +36,7 @@ def token_census(df: DataFrame, columns: Sequence[str], tokens: Sequence[str]) -
                                 for c in columns]))
     long = df.select(cells.alias("p")).select("p.column_name", "p.cell")
     hits = long.where(F.col("cell").isNull() | F.col("cell").isin(list(tokens)))
-    return hits.groupBy("column_name", F.col("cell").alias("token")).agg(F.count(ONE).alias("cells"))
+    return hits.groupBy("column_name", F.col("cell").alias("token")).agg(F.count(F.lit(1)).alias("cells"))
 
 
 def first_failed_rule(rules: Sequence[tuple[str, Column]]) -> Column:

@@ -18,7 +18,6 @@ from contrail.operators import audits
 from contrail.operators.joins import broadcast_if_small
 from contrail.schema import EXPECTED_HEADER, NA_TOKENS, RAW_COLUMNS
 
-ONE = F.lit(1)
 N_FIELDS = len(RAW_COLUMNS)
 # The delivery month sits in the path: landing/flights/yyyy/mm/<file>.
 _MONTH_IN_PATH = r"(?:^|/)(\d{4})/(\d{2})/[^/]*$"
@@ -134,8 +133,8 @@ def manifest(drops: DataFrame) -> DataFrame:
     """One row per delivered file: month, delivery time, lines, records, longest line, header check."""
     return drops.groupBy("path").agg(
         F.max("delivered_at").alias("delivered_at"),
-        F.count(ONE).alias("lines"),
-        F.count(F.when((F.col("line_no") > 1) & (F.col("line") != ""), ONE)).alias("records"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when((F.col("line_no") > 1) & (F.col("line") != ""), F.lit(1))).alias("records"),
         F.max(F.length("line")).cast("int").alias("max_line_chars"),
         F.max(F.when(F.col("line_no") == 1, F.col("line") == EXPECTED_HEADER)).alias("_h"),
     ).select("path", file_month(F.col("path")).alias("file_month"), "delivered_at", "lines", "records",
@@ -149,7 +148,7 @@ def late_records(drops: DataFrame) -> DataFrame:
     recs = drops.where(F.col("line_no") > 1).select("path", "delivered_at", d.alias("d"), month.alias("m"))
     late = recs.where(F.col("d") < F.col("m"))
     return late.groupBy("path").agg(
-        F.max("m").alias("file_month"), F.count(ONE).alias("late_records"),
+        F.max("m").alias("file_month"), F.count(F.lit(1)).alias("late_records"),
         F.min("d").alias("earliest_fl_date"), F.max("delivered_at").alias("delivered_at"))
 
 
@@ -162,7 +161,7 @@ def content_fingerprints(drops: DataFrame) -> DataFrame:
     h1 = F.xxhash64(F.col("line_no"), F.col("line")).cast(T.DecimalType(38, 0))
     h2 = F.xxhash64(F.col("line"), F.col("line_no"), F.lit("second")).cast(T.DecimalType(38, 0))
     return drops.groupBy("path").agg(
-        F.max("delivered_at").alias("delivered_at"), F.count(ONE).alias("lines"),
+        F.max("delivered_at").alias("delivered_at"), F.count(F.lit(1)).alias("lines"),
         F.sum(h1).alias("h1"), F.sum(h2).alias("h2"))
 
 
@@ -182,6 +181,6 @@ def resent_files(drops: DataFrame) -> DataFrame:
         F.col("_first_at").alias("original_delivered_at"), "lines")
     a = drops.select("path", "line_no", "line").join(cands.select("path", "original_path"), "path")
     b = drops.select(F.col("path").alias("original_path"), "line_no", "line")
-    matched = a.join(b, ["original_path", "line_no", "line"]).groupBy("path").agg(F.count(ONE).alias("_m"))
+    matched = a.join(b, ["original_path", "line_no", "line"]).groupBy("path").agg(F.count(F.lit(1)).alias("_m"))
     confirmed = cands.join(matched, "path").where(F.col("_m") == F.col("lines"))
     return confirmed.select("path", "original_path", "delivered_at", "original_delivered_at")

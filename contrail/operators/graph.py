@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from contrail.operators import lineage
 
-ONE = F.lit(1)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1000,
@@ -38,7 +37,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         labels = nxt.drop("_changed")
         if changed == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(ONE).alias("component_size"))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")
 
 

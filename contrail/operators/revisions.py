@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from contrail.operators.route_stats import curated_gold
 from contrail.schema import DELAY_CAUSE_COLUMNS, FLIGHT_KEY, ROUTE_KEYS
 
-ONE = F.lit(1)
 REVISED_FIELDS = ("revision_id", "received_at", "status", "dep_delay", "arr_delay", "cancellation_code",
                   "delay_causes")
 # delay_causes struct field for each silver cause column
@@ -38,7 +37,7 @@ def latest_per_flight(revisions: DataFrame, with_causes: bool = False) -> DataFr
     msgs = messages(revisions)
     fields = list(REVISED_FIELDS if with_causes else REVISED_FIELDS[:-1])
     latest = F.max_by(F.struct(*fields), F.struct("received_at", "revision_id"))
-    agg = msgs.groupBy(*FLIGHT_KEY).agg(latest.alias("r"), F.count(ONE).alias("revisions"))
+    agg = msgs.groupBy(*FLIGHT_KEY).agg(latest.alias("r"), F.count(F.lit(1)).alias("revisions"))
     return agg.select(*FLIGHT_KEY, *[F.col(f"r.{f}").alias(f) for f in fields], "revisions")
 
 
@@ -140,7 +139,7 @@ def status_flips(revisions: DataFrame) -> DataFrame:
     flips = seq.where((F.col("status") == "cancelled") & (F.col("_next") == "reinstated"))
     first = F.min_by(F.struct(F.col("received_at").alias("c"), F.col("_next_at").alias("r")),
                      F.struct("received_at", "revision_id"))
-    agg = flips.groupBy(*FLIGHT_KEY).agg(first.alias("_f"), F.count(ONE).alias("flips"))
+    agg = flips.groupBy(*FLIGHT_KEY).agg(first.alias("_f"), F.count(F.lit(1)).alias("flips"))
     return agg.select(*FLIGHT_KEY, F.col("_f.c").alias("cancelled_at"), F.col("_f.r").alias("reinstated_at"),
                       "flips")
 

@@ -11,7 +11,6 @@ from contrail.plans.jobs import layer_tables
 from contrail.schema import CURATED, DIRECT
 from contrail.sources import catalog, tables
 
-ONE = F.lit(1)
 
 
 def bronze_load_direct(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def bronze_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
     drops = tables.flight_drops(spark, base_dir)
     return drops.agg(
         F.count_distinct("path").alias("files"),
-        F.count(F.when((F.col("line_no") > 1) & (F.col("line") != ""), ONE)).alias("records"))
+        F.count(F.when((F.col("line_no") > 1) & (F.col("line") != ""), F.lit(1))).alias("records"))
 
 
 BRONZE_ROW_COUNT_SQL = """

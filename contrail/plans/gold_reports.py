@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.operators.cleaning import silver
+from contrail.plans.oracle_sql import with_gold
 from contrail.operators.route_stats import curated_gold, direct_gold
 from contrail.schema import CURATED, ROUTE_KEYS
 from contrail.sources import tables
@@ -93,3 +94,29 @@ def profile_gold_diff(spark: SparkSession, base_dir: str) -> DataFrame:
         in_c.alias("in_curated"), in_d.alias("in_direct"),
         "curated_flights", "direct_flights", "curated_avg_arr_delay", "direct_avg_arr_delay",
         "curated_cancel_pct", "direct_cancel_pct")
+
+
+GOLD_ROUTE_STATS_MIN_100_SQL = with_gold("SELECT * FROM gold", min_rows=100)
+
+AUDIT_SMALL_SAMPLES_SQL = with_gold("""
+SELECT airline, airline_code, origin, origin_city, dest, dest_city, total_flights, avg_arr_delay_min,
+  cancellation_rate_pct FROM gold WHERE total_flights < 50""")
+
+ROUTE_RANK_WITHIN_AIRLINE_SQL = with_gold("""
+SELECT * FROM (
+  SELECT airline_code, airline, origin, origin_city, dest, dest_city, total_flights, avg_arr_delay_min,
+    CAST(rank() OVER (PARTITION BY airline_code ORDER BY avg_arr_delay_min DESC NULLS LAST) AS INTEGER) AS route_rank
+  FROM gold) WHERE route_rank <= 3""")
+
+_WORST_ORDER = ("{m} DESC NULLS LAST, {o} DESC NULLS LAST, airline ASC NULLS LAST, airline_code ASC NULLS LAST, "
+                "origin ASC NULLS LAST, origin_city ASC NULLS LAST, dest ASC NULLS LAST, dest_city ASC NULLS LAST")
+
+
+def _worst_sql(metric: str, other: str) -> str:
+    order = _WORST_ORDER.format(m=metric, o=other)
+    return with_gold(f"SELECT *, CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank "
+                     f"FROM gold ORDER BY {order} LIMIT 10")
+
+
+WORST_ROUTES_BY_ARRIVAL_DELAY_SQL = _worst_sql("avg_arr_delay_min", "cancellation_rate_pct")
+WORST_ROUTES_BY_CANCELLATION_RATE_SQL = _worst_sql("cancellation_rate_pct", "avg_arr_delay_min")

@@ -62,30 +62,10 @@ def loaded_records(spark: SparkSession, raw_table: str, log_table: str) -> DataF
     return kept.select(*RAW_COLUMNS, "source_path", "source_line_no")
 
 
-def delivery_cutoffs(drops: DataFrame, runs: int) -> list:
-    """``runs - 1`` delivery times splitting the files into about equal groups, then None (all)."""
-    qs = [i / runs for i in range(1, runs)]
-    files = drops.groupBy("path").agg(F.max("delivered_at").alias("t"))
-    cuts = files.select(F.percentile_approx("t", qs, 10000)).first()[0] if qs else []
-    return list(cuts or []) + [None]
-
-
-def incremental_drop_ingest(spark: SparkSession, base_dir: str, runs: int = 3) -> DataFrame:
-    """Load delivered files in ``runs`` daily runs as they arrive, plus a rerun with nothing new.
-
-    Each run sees only the files delivered by its time; the result is every record of
-    every file exactly once with its source path and line number.
-    """
-    t = layer_tables(spark, CURATED)
-    ns = t.bronze.split(".")[0]
-    raw_table, log_table = f"{ns}.flights_incremental", f"{ns}.flights_load_log"
-    for table in (raw_table, log_table):
-        spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
-    drops = tables.flight_drops(spark, base_dir)
-    for cut in delivery_cutoffs(drops, runs) + [None]:
-        arrived = drops if cut is None else drops.where(F.col("delivered_at") <= F.lit(cut))
-        ingest_new_files(spark, arrived, raw_table, log_table)
-    return loaded_records(spark, raw_table, log_table)
+def ingest_tables(spark: SparkSession, name: str = "flights_incremental") -> tuple[str, str]:
+    """(raw table, load log table) names in the curated raw namespace for an incremental load."""
+    ns = layer_tables(spark, CURATED).bronze.split(".")[0]
+    return f"{ns}.{name}", f"{ns}.{name}_load_log"
 
 
 def validated_records(drops: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -115,39 +95,38 @@ def validated_drop_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.table(f"{ns_g}.airline_route_stats_validated")
 
 
-def daily_chain_backfill(spark: SparkSession, base_dir: str, runs: int = 4) -> DataFrame:
-    """Daily chain runs over arriving files, re-running silver for the months late files touch.
-
-    Raw records carry their flight month; silver is stored partitioned by flight month
-    and each run rewrites only the months that its new files hold rows for (late files
-    reopen old months); gold is then recomputed from silver. After the last run the
-    stored layers equal a full rebuild from all files.
-    """
+def daily_chain_tables(spark: SparkSession, name: str = "daily") -> dict[str, str]:
+    """Table names of the daily chain: raw, load log, silver (by flight month) and gold."""
     t = layer_tables(spark, CURATED)
     ns_b, ns_s = t.bronze.split(".")[0], t.silver.split(".")[0]
-    raw_table, log_table = f"{ns_b}.flights_daily", f"{ns_b}.flights_daily_log"
-    silver_table, gold_table = f"{ns_s}.flights_daily", f"{t.gold}_daily"
-    for table in (raw_table, log_table, silver_table, gold_table):
-        spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
-    drops = tables.flight_drops(spark, base_dir)
+    return {"raw": f"{ns_b}.flights_{name}", "log": f"{ns_b}.flights_{name}_log",
+            "silver": f"{ns_s}.flights_{name}", "gold": f"{t.gold}_{name}"}
+
+
+def daily_chain_run(spark: SparkSession, drops: DataFrame, chain: dict[str, str]) -> int:
+    """One daily run of the chain over the files delivered so far; returns the new file count.
+
+    Valid lines of files not loaded before are appended to the raw table; silver is
+    stored partitioned by flight month and only the months the new files hold rows for
+    are rebuilt (a late file reopens old months); gold is then recomputed from silver.
+    After any sequence of runs the stored layers equal a full rebuild from the same files.
+    """
     valid_lines = drops.join(D.classify_lines(drops).where(F.col("reason").isNotNull()).select("path", "line_no"),
                              ["path", "line_no"], "left_anti")
-    for cut in delivery_cutoffs(drops, runs):
-        arrived = valid_lines if cut is None else valid_lines.where(F.col("delivered_at") <= F.lit(cut))
-        new_count, run = ingest_new_files(spark, arrived, raw_table, log_table)
-        if new_count == 0:
-            continue
-        raw = loaded_records(spark, raw_table, log_table)
-        month = F.trunc(F.try_to_date(F.substring(F.col("FL_DATE"), 1, 10), "yyyy-MM-dd"), "month")
-        # Flight months of this run's files: at most one row per calendar month.
-        months = (spark.table(raw_table).where(F.col("ingest_run") == run)
-                  .select(month.alias("fl_month")).where(F.col("fl_month").isNotNull()).distinct())
-        cleaned = silver(nullify_tokens(raw.select(*RAW_COLUMNS)), CURATED).withColumn(
-            "fl_month", F.trunc("fl_date", "month"))
-        touched = cleaned.join(F.broadcast(months), "fl_month", "left_semi")
-        if not catalog.table_exists(spark, silver_table):
-            (touched.limit(0).write.option("partitionOverwriteMode", "dynamic").partitionBy("fl_month")
-             .format("parquet").saveAsTable(silver_table))
-        touched.select(*spark.table(silver_table).columns).write.insertInto(silver_table, overwrite=True)
-        catalog.replace_table(curated_gold(spark.table(silver_table).drop("fl_month")), gold_table)
-    return spark.table(gold_table)
+    new_count, run = ingest_new_files(spark, valid_lines, chain["raw"], chain["log"])
+    if new_count == 0:
+        return 0
+    raw = loaded_records(spark, chain["raw"], chain["log"])
+    month = F.trunc(F.try_to_date(F.substring(F.col("FL_DATE"), 1, 10), "yyyy-MM-dd"), "month")
+    # Flight months of this run's files: at most one row per calendar month.
+    months = (spark.table(chain["raw"]).where(F.col("ingest_run") == run)
+              .select(month.alias("fl_month")).where(F.col("fl_month").isNotNull()).distinct())
+    cleaned = silver(nullify_tokens(raw.select(*RAW_COLUMNS)), CURATED).withColumn(
+        "fl_month", F.trunc("fl_date", "month"))
+    touched = cleaned.join(F.broadcast(months), "fl_month", "left_semi")
+    if not catalog.table_exists(spark, chain["silver"]):
+        (touched.limit(0).write.option("partitionOverwriteMode", "dynamic").partitionBy("fl_month")
+         .format("parquet").saveAsTable(chain["silver"]))
+    touched.select(*spark.table(chain["silver"]).columns).write.insertInto(chain["silver"], overwrite=True)
+    catalog.replace_table(curated_gold(spark.table(chain["silver"]).drop("fl_month")), chain["gold"])
+    return new_count

@@ -11,7 +11,6 @@ from contrail.operators.ranking import global_rank
 from contrail.schema import CURATED
 from contrail.sources import tables
 
-ONE = F.lit(1)
 
 
 def _network(spark: SparkSession, base_dir: str):
@@ -21,7 +20,7 @@ def _network(spark: SparkSession, base_dir: str):
              .where(F.col("node").isNotNull()).distinct())
     edges = (s.where(F.col("origin").isNotNull() & F.col("dest").isNotNull() & (F.col("origin") != F.col("dest")))
              .groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst"))
-             .agg(F.count(ONE).alias("weight")))
+             .agg(F.count(F.lit(1)).alias("weight")))
     return nodes, edges
 
 

@@ -16,7 +16,7 @@ def _m(c: str) -> str:
     return f"CAST(NULLIF({c}, 'NaN') AS DECIMAL(18,6)) AS {c.lower()}"
 
 
-SILVER_CURATED_CTE = f"""
+SILVER_CURATED_CTE_TEMPLATE = f"""
 silver AS (
   SELECT DISTINCT
     CAST(FL_DATE AS DATE) AS fl_date, AIRLINE AS airline, AIRLINE_CODE AS airline_code,
@@ -29,10 +29,11 @@ silver AS (
     CAST(NULLIF(CANCELLED, 'NaN') AS DECIMAL(18,6)) AS cancelled,
     CANCELLATION_CODE AS cancellation_code,
     CAST(NULLIF(DIVERTED, 'NaN') AS DECIMAL(18,6)) AS diverted
-  FROM flights
+  FROM {{source}}
   WHERE FL_DATE IS NOT NULL AND AIRLINE IS NOT NULL AND ORIGIN IS NOT NULL AND DEST IS NOT NULL
-    AND regexp_full_match(FL_DATE, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+    AND regexp_full_match(FL_DATE, '[0-9]{{{{4}}}}-[0-9]{{{{2}}}}-[0-9]{{{{2}}}}')
 )"""
+SILVER_CURATED_CTE = SILVER_CURATED_CTE_TEMPLATE.format(source="flights")
 
 
 def round2(sum_expr: str, count_expr: str) -> str:
@@ -66,3 +67,83 @@ gold AS (
 
 def gold_curated_sql(min_rows: int = 10) -> str:
     return f"WITH {SILVER_CURATED_CTE}, {GOLD_CURATED_CTE.format(min_rows=min_rows)} SELECT * FROM gold"
+
+
+def _prepend(cte: str, body: str) -> str:
+    text = body.strip()
+    if text[:5].upper() == "WITH ":
+        return f"WITH {cte}, {text[5:]}"
+    return f"WITH {cte} {text}"
+
+
+def with_silver(body: str) -> str:
+    """``body`` (a query over ``silver``) preceded by the curated cleaning rules over ``flights``."""
+    return _prepend(SILVER_CURATED_CTE, body)
+
+
+def with_gold(body: str, min_rows: int = 10) -> str:
+    """``body`` (a query over ``gold``) preceded by the curated silver and gold rules."""
+    return _prepend(f"{SILVER_CURATED_CTE}, {GOLD_CURATED_CTE.format(min_rows=min_rows)}", body)
+
+
+SILVER_DIRECT_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM flights)
+SELECT CAST(FL_DATE AS DATE) AS fl_date, AIRLINE AS airline, AIRLINE_CODE AS airline_code,
+  CAST(FL_NUMBER AS INTEGER) AS fl_number, ORIGIN AS origin, ORIGIN_CITY AS origin_city, DEST AS dest,
+  DEST_CITY AS dest_city, CAST(CRS_DEP_TIME AS INTEGER) AS crs_dep_time,
+  {", ".join(f"CAST(NULLIF({c}, 'NaN') AS REAL) AS {c.lower()}" for c in ("DEP_TIME", "DEP_DELAY"))},
+  CAST(CRS_ARR_TIME AS INTEGER) AS crs_arr_time,
+  {", ".join(f"CAST(NULLIF({c}, 'NaN') AS REAL) AS {c.lower()}" for c in (
+      "ARR_TIME", "ARR_DELAY", "DISTANCE", "AIR_TIME", "ELAPSED_TIME", "DELAY_DUE_CARRIER", "DELAY_DUE_WEATHER",
+      "DELAY_DUE_NAS", "DELAY_DUE_SECURITY", "DELAY_DUE_LATE_AIRCRAFT", "CANCELLED"))},
+  CANCELLATION_CODE AS cancellation_code, CAST(NULLIF(DIVERTED, 'NaN') AS REAL) AS diverted
+FROM d
+WHERE FL_DATE IS NOT NULL AND AIRLINE IS NOT NULL AND ORIGIN IS NOT NULL AND DEST IS NOT NULL
+  AND regexp_full_match(FL_DATE, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"""
+
+
+def _favg(c: str) -> str:
+    return f"CAST(round(CAST(AVG(CAST(NULLIF({c}, 'NaN') AS REAL)) AS DECIMAL(38, 10)), 2) AS DOUBLE)"
+
+
+GOLD_DIRECT_SQL = f"""
+SELECT AIRLINE AS airline, AIRLINE_CODE AS airline_code, ORIGIN AS origin, ORIGIN_CITY AS origin_city,
+  DEST AS dest, DEST_CITY AS dest_city, COUNT(*) AS total_flights,
+  {_favg('DEP_DELAY')} AS avg_dep_delay_min, {_favg('ARR_DELAY')} AS avg_arr_delay_min,
+  {_favg('DISTANCE')} AS avg_distance_miles, {_favg('DELAY_DUE_CARRIER')} AS avg_carrier_delay,
+  {_favg('DELAY_DUE_WEATHER')} AS avg_weather_delay, {_favg('DELAY_DUE_NAS')} AS avg_nas_delay,
+  {_favg('DELAY_DUE_LATE_AIRCRAFT')} AS avg_late_aircraft_delay,
+  round(SUM(CAST(NULLIF(CANCELLED, 'NaN') AS REAL)), 0) AS total_cancelled,
+  CAST(round(CAST(100.0 * SUM(CAST(NULLIF(CANCELLED, 'NaN') AS REAL)) / COUNT(*) AS DECIMAL(38, 10)), 2)
+    AS DOUBLE) AS cancellation_rate_pct,
+  MIN(TRY_CAST(regexp_extract(FL_DATE, '^([0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}})', 1) AS DATE)) AS first_flight_date,
+  MAX(TRY_CAST(regexp_extract(FL_DATE, '^([0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}})', 1) AS DATE)) AS last_flight_date
+FROM flights
+WHERE FL_DATE IS NOT NULL AND AIRLINE IS NOT NULL AND ORIGIN IS NOT NULL AND DEST IS NOT NULL
+GROUP BY 1, 2, 3, 4, 5, 6 HAVING COUNT(*) >= 10"""
+
+ROUTE_FLIGHT_COUNTS_SQL = """
+SELECT AIRLINE AS airline, AIRLINE_CODE AS airline_code, ORIGIN AS origin, ORIGIN_CITY AS origin_city,
+  DEST AS dest, DEST_CITY AS dest_city, COUNT(*) AS total_flights
+FROM flights WHERE FL_DATE IS NOT NULL AND AIRLINE IS NOT NULL AND ORIGIN IS NOT NULL AND DEST IS NOT NULL
+GROUP BY 1, 2, 3, 4, 5, 6"""
+
+DEDUP_RAW_ROWS_SQL = "SELECT DISTINCT * FROM flights"
+
+_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+           "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+_RAW = ("FL_DATE", "AIRLINE", "AIRLINE_DOT", "AIRLINE_CODE", "DOT_CODE", "FL_NUMBER", "ORIGIN", "ORIGIN_CITY",
+        "DEST", "DEST_CITY", "CRS_DEP_TIME", "DEP_TIME", "DEP_DELAY", "TAXI_OUT", "WHEELS_OFF", "WHEELS_ON",
+        "TAXI_IN", "CRS_ARR_TIME", "ARR_TIME", "ARR_DELAY", "CANCELLED", "CANCELLATION_CODE", "DIVERTED",
+        "CRS_ELAPSED_TIME", "ELAPSED_TIME", "AIR_TIME", "DISTANCE", "DELAY_DUE_CARRIER", "DELAY_DUE_WEATHER",
+        "DELAY_DUE_NAS", "DELAY_DUE_SECURITY", "DELAY_DUE_LATE_AIRCRAFT")
+_TOKEN_LIST = ", ".join("'" + t + "'" for t in _TOKENS)
+NULLIFY_NA_TOKENS_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN {c} IN ({_TOKEN_LIST}) THEN NULL ELSE {c} END AS {c}" for c in _RAW) + " FROM flights"
+
+BRONZE_CURATED_CTE = "bronze AS (" + NULLIFY_NA_TOKENS_SQL + ")"
+
+# The curated chain over the stored raw layer: tokens nulled, then cleaned, then aggregated.
+REFRESH_LAYERS_CURATED_SQL = (
+    f"WITH {BRONZE_CURATED_CTE}, {SILVER_CURATED_CTE_TEMPLATE.format(source='bronze')}, "
+    f"{GOLD_CURATED_CTE.format(min_rows=10)} SELECT * FROM gold")

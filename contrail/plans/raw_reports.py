@@ -12,7 +12,6 @@ from contrail.operators.route_stats import RAW_ROUTE_KEYS, curated_gold, direct_
 from contrail.schema import CURATED, DIRECT, MEASURE_COLUMNS, NA_TOKENS, RAW_COLUMNS, REQUIRED_COLUMNS
 from contrail.sources import tables
 
-ONE = F.lit(1)
 
 # Measure columns in the order the audit reports them.
 AUDITED_MEASURES = (
@@ -55,7 +54,7 @@ def silver_reject_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
         ("bad_date_shape", ~F.col("FL_DATE").rlike(convert.STRICT_DATE_SHAPE)),
     ])
     return (raw.select(reason.alias("reason")).where(F.col("reason").isNotNull())
-            .groupBy("reason").agg(F.count(ONE).alias("rows")))
+            .groupBy("reason").agg(F.count(F.lit(1)).alias("rows")))
 
 
 SILVER_REJECT_REASONS_SQL = """
@@ -70,7 +69,7 @@ def date_shape_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw flight dates by form: null, strict, lenient or invalid, with distinct texts."""
     raw = tables.flights(spark, base_dir)
     return raw.groupBy(audits.date_shape(F.col("FL_DATE")).alias("shape")).agg(
-        F.count(ONE).alias("rows"), F.count_distinct("FL_DATE").alias("distinct_values"))
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("FL_DATE").alias("distinct_values"))
 
 
 def legacy_date_parse_parity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,7 +81,7 @@ def legacy_date_parse_parity(spark: SparkSession, base_dir: str) -> DataFrame:
     which is where the two profiles can count a row differently.
     """
     raw = tables.flights(spark, base_dir)
-    texts = raw.groupBy(F.col("FL_DATE").alias("fl_date_text")).agg(F.count(ONE).alias("rows"))
+    texts = raw.groupBy(F.col("FL_DATE").alias("fl_date_text")).agg(F.count(F.lit(1)).alias("rows"))
     lenient = convert.lenient_date(F.col("fl_date_text"))
     strict = convert.real_date(F.col("fl_date_text"))
     return texts.select("fl_date_text", "rows", lenient.alias("lenient_date"), strict.alias("strict_date"),
@@ -110,7 +109,7 @@ def layer_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     }
     # Each count is a scalar subquery: Spark runs it as its own aggregate job and
     # places the single value into the one output row.
-    return spark.range(1).select(*[df.select(F.count(ONE)).scalar().alias(name)
+    return spark.range(1).select(*[df.select(F.count(F.lit(1))).scalar().alias(name)
                                    for name, df in counts.items()])
 
 
@@ -121,7 +120,7 @@ def carrier_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = raw.where(F.col("AIRLINE_CODE").isNotNull() & F.col("AIRLINE").isNotNull()).select(
         "AIRLINE_CODE", "AIRLINE", d.alias("d")).where(F.col("d").isNotNull())
     names = kept.groupBy(F.col("AIRLINE_CODE").alias("airline_code"), F.col("AIRLINE").alias("airline_name")).agg(
-        F.min("d").alias("first_seen"), F.max("d").alias("last_seen"), F.count(ONE).alias("rows"))
+        F.min("d").alias("first_seen"), F.max("d").alias("last_seen"), F.count(F.lit(1)).alias("rows"))
     w = Window.partitionBy("airline_code").orderBy("first_seen", "airline_name")
     versioned = names.withColumn("version", F.row_number().over(w).cast("int"))
     latest = F.max("version").over(Window.partitionBy("airline_code"))
@@ -138,7 +137,7 @@ def airline_name_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = tables.flights(spark, base_dir)
     d = convert.real_date(F.col("FL_DATE"))
     daily = (raw.select("AIRLINE_CODE", "AIRLINE", d.alias("d")).where(F.col("d").isNotNull())
-             .groupBy("AIRLINE_CODE", "AIRLINE", "d").agg(F.count(ONE).alias("n")))
+             .groupBy("AIRLINE_CODE", "AIRLINE", "d").agg(F.count(F.lit(1)).alias("n")))
     reg = tables.carriers(spark, base_dir).select("airline_code", "airline_name", "valid_from", "valid_to")
     match = ((daily.AIRLINE_CODE == reg.airline_code) & (daily.AIRLINE == reg.airline_name)
              & (reg.valid_from.isNull() | (reg.valid_from <= daily.d))
@@ -165,7 +164,7 @@ def airport_city_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
         F.struct(F.col("ORIGIN").alias("airport_code"), F.col("ORIGIN_CITY").alias("city_text")),
         F.struct(F.col("DEST").alias("airport_code"), F.col("DEST_CITY").alias("city_text")))).alias("p"))
     pairs = (ends.select("p.airport_code", "p.city_text").where(F.col("airport_code").isNotNull())
-             .groupBy("airport_code", "city_text").agg(F.count(ONE).alias("rows")))
+             .groupBy("airport_code", "city_text").agg(F.count(F.lit(1)).alias("rows")))
     reg = tables.airports(spark, base_dir).select("airport_code", F.col("city_name").alias("registered_city"))
     joined = pairs.join(reg, "airport_code", "left")
     return joined.where(~F.col("city_text").eqNullSafe(F.col("registered_city"))).select(
@@ -191,8 +190,8 @@ def route_volume_heavy_hitters(spark: SparkSession, base_dir: str, share: float
     raw = tables.flights(spark, base_dir)
     kept = raw.where(F.col("ORIGIN").isNotNull() & F.col("DEST").isNotNull())
     pairs = kept.groupBy(F.col("ORIGIN").alias("origin"), F.col("DEST").alias("dest")).agg(
-        F.count(ONE).alias("approx_flights"))
-    total = kept.select(F.count(ONE)).scalar()
+        F.count(F.lit(1)).alias("approx_flights"))
+    total = kept.select(F.count(F.lit(1))).scalar()
     return pairs.where(F.col("approx_flights") >= F.lit(share) * total).select(
         "origin", "dest", "approx_flights", total.alias("total_rows"))
 

@@ -20,16 +20,13 @@ def revisions_latest_per_flight(spark: SparkSession, base_dir: str) -> DataFrame
 
 REVISIONS_LATEST_PER_FLIGHT_SQL = """
 WITH m AS (SELECT DISTINCT ON (revision_id) * REPLACE (upper(trim(airline_code)) AS airline_code)
-           FROM flight_revisions ORDER BY revision_id)
-SELECT fl_date, airline_code, fl_number, origin, dest,
-  arg_max(revision_id, (received_at, revision_id)) AS revision_id,
-  max(received_at) AS received_at,
-  arg_max(status, (received_at, revision_id)) AS status,
-  arg_max(dep_delay, (received_at, revision_id)) AS dep_delay,
-  arg_max(arr_delay, (received_at, revision_id)) AS arr_delay,
-  arg_max(cancellation_code, (received_at, revision_id)) AS cancellation_code,
-  COUNT(*) AS revisions
-FROM m GROUP BY fl_date, airline_code, fl_number, origin, dest"""
+           FROM flight_revisions ORDER BY revision_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY fl_date, airline_code, fl_number, origin, dest
+                                   ORDER BY received_at DESC, revision_id DESC) AS rn,
+             COUNT(*) OVER (PARTITION BY fl_date, airline_code, fl_number, origin, dest) AS revisions
+      FROM m)
+SELECT fl_date, airline_code, fl_number, origin, dest, revision_id, received_at, status, dep_delay, arr_delay,
+  cancellation_code, revisions FROM r WHERE rn = 1"""
 
 
 def _silver_and_latest(spark: SparkSession, base_dir: str):

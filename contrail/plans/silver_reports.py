@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from contrail.operators import aggregates as A
 from contrail.operators.cleaning import silver
+from contrail.plans.oracle_sql import with_silver
 from contrail.schema import CURATED, DELAY_CAUSE_COLUMNS
 from contrail.sources import tables
 
-ONE = F.lit(1)
 
 
 def curated_silver(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def origin_departure_delays(spark: SparkSession, base_dir: str) -> DataFrame:
     """Departure delay and cancellation figures per origin airport."""
     s = curated_silver(spark, base_dir)
     agg = s.groupBy("origin").agg(
-        F.count(ONE).alias("flights"),
+        F.count(F.lit(1)).alias("flights"),
         F.count("dep_delay").alias("departures"),
         A.mean_double(F.col("dep_delay")).alias("avg_dep_delay_min"),
         A.count_if(F.col("dep_delay") >= 15).alias("_late"),
@@ -39,29 +39,29 @@ def origin_departure_delays(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-ORIGIN_DEPARTURE_DELAYS_SQL = """
+ORIGIN_DEPARTURE_DELAYS_SQL = with_silver("""
 SELECT origin, COUNT(*) AS flights, COUNT(dep_delay) AS departures,
   AVG(dep_delay)::DOUBLE AS avg_dep_delay_min,
   100.0 * COUNT(*) FILTER (WHERE dep_delay >= 15) / NULLIF(COUNT(dep_delay), 0) AS late_departure_pct,
   100.0 * SUM(cancelled)::DOUBLE / COUNT(*) AS cancellation_rate_pct
-FROM silver GROUP BY origin"""
+FROM silver GROUP BY origin""")
 
 
 def airport_daily_operations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily flights, cancellations, diversions and mean departure delay per origin."""
     s = curated_silver(spark, base_dir)
     return s.groupBy("origin", "fl_date").agg(
-        F.count(ONE).alias("flights"),
+        F.count(F.lit(1)).alias("flights"),
         F.sum("cancelled").cast("double").alias("cancelled"),
         F.sum("diverted").cast("double").alias("diverted"),
         A.mean_double(F.col("dep_delay")).alias("avg_dep_delay_min"),
     )
 
 
-AIRPORT_DAILY_OPERATIONS_SQL = """
+AIRPORT_DAILY_OPERATIONS_SQL = with_silver("""
 SELECT origin, fl_date, COUNT(*) AS flights, SUM(cancelled)::DOUBLE AS cancelled,
   SUM(diverted)::DOUBLE AS diverted, AVG(dep_delay)::DOUBLE AS avg_dep_delay_min
-FROM silver GROUP BY origin, fl_date"""
+FROM silver GROUP BY origin, fl_date""")
 
 
 def disruption_days(spark: SparkSession, base_dir: str, min_flights: int = 5,
@@ -69,7 +69,7 @@ def disruption_days(spark: SparkSession, base_dir: str, min_flights: int = 5,
     """Airport days with at least ``min_flights`` flights and ``min_pct`` percent cancelled."""
     s = curated_silver(spark, base_dir)
     daily = s.groupBy("origin", "fl_date").agg(
-        F.count(ONE).alias("flights"),
+        F.count(F.lit(1)).alias("flights"),
         F.sum(F.coalesce(F.col("cancelled"), F.lit(0))).alias("_cancelled"),
     )
     share = F.lit(100.0) * F.col("_cancelled").cast("double") / F.col("flights")
@@ -78,11 +78,11 @@ def disruption_days(spark: SparkSession, base_dir: str, min_flights: int = 5,
         share.alias("cancellation_pct"))
 
 
-DISRUPTION_DAYS_SQL = """
+DISRUPTION_DAYS_SQL = with_silver("""
 SELECT origin, fl_date, COUNT(*) AS flights, SUM(COALESCE(cancelled, 0))::BIGINT AS cancelled,
   100.0 * SUM(COALESCE(cancelled, 0))::DOUBLE / COUNT(*) AS cancellation_pct
 FROM silver GROUP BY origin, fl_date
-HAVING COUNT(*) >= 5 AND 100.0 * SUM(COALESCE(cancelled, 0))::DOUBLE / COUNT(*) >= 25"""
+HAVING COUNT(*) >= 5 AND 100.0 * SUM(COALESCE(cancelled, 0))::DOUBLE / COUNT(*) >= 25""")
 
 
 def route_delay_percentiles(spark: SparkSession, base_dir: str, min_arrivals: int = 10) -> DataFrame:
@@ -92,12 +92,12 @@ def route_delay_percentiles(spark: SparkSession, base_dir: str, min_arrivals: in
                                ["median_arr_delay", "p90_arr_delay"], min_arrivals, "arrivals")
 
 
-ROUTE_DELAY_PERCENTILES_SQL = """
+ROUTE_DELAY_PERCENTILES_SQL = with_silver("""
 SELECT airline_code, origin, dest, COUNT(arr_delay) AS arrivals,
   quantile_cont(arr_delay::DOUBLE, 0.5) AS median_arr_delay,
   quantile_cont(arr_delay::DOUBLE, 0.9) AS p90_arr_delay
 FROM silver WHERE arr_delay IS NOT NULL GROUP BY airline_code, origin, dest
-HAVING COUNT(arr_delay) >= 10"""
+HAVING COUNT(arr_delay) >= 10""")
 
 
 def route_delay_quantiles_approx(spark: SparkSession, base_dir: str, min_arrivals: int = 10) -> DataFrame:
@@ -112,7 +112,7 @@ def distinct_flight_numbers_approx(spark: SparkSession, base_dir: str, rsd: floa
     s = curated_silver(spark, base_dir)
     route = F.when(F.col("origin").isNotNull() & F.col("dest").isNotNull(), F.struct("origin", "dest"))
     return s.groupBy("airline_code", F.year("fl_date").alias("year")).agg(
-        F.count(ONE).alias("flights"),
+        F.count(F.lit(1)).alias("flights"),
         F.approx_count_distinct("fl_number", rsd).alias("approx_flight_numbers"),
         F.approx_count_distinct(route, rsd).alias("approx_routes"),
     )
@@ -138,7 +138,7 @@ def delay_cause_sum_check(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-DELAY_CAUSE_SUM_CHECK_SQL = """
+DELAY_CAUSE_SUM_CHECK_SQL = with_silver("""
 SELECT airline_code,
   COUNT(*) FILTER (WHERE arr_delay >= 15) AS late_arrivals,
   COUNT(*) FILTER (WHERE arr_delay >= 15 AND COALESCE(delay_due_carrier, delay_due_weather,
@@ -150,14 +150,14 @@ SELECT airline_code,
   COUNT(*) FILTER (WHERE COALESCE(delay_due_carrier, delay_due_weather, delay_due_nas,
     delay_due_security, delay_due_late_aircraft) IS NOT NULL
     AND (arr_delay IS NULL OR arr_delay < 15)) AS causes_when_not_late
-FROM silver GROUP BY airline_code"""
+FROM silver GROUP BY airline_code""")
 
 
 def cancellation_reason_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cancellations per airline code and reason code, with the reason text and share."""
     s = curated_silver(spark, base_dir)
     counts = s.where(F.col("cancelled") == 1).groupBy("airline_code", "cancellation_code").agg(
-        F.count(ONE).alias("cancellations"))
+        F.count(F.lit(1)).alias("cancellations"))
     # The reason register is a fixed four-row table: a broadcast hash join keeps the counts in place.
     reasons = tables.cancel_reasons(spark, base_dir).select(
         F.col("reason_code").alias("cancellation_code"), "reason")
@@ -166,12 +166,12 @@ def cancellation_reason_breakdown(spark: SparkSession, base_dir: str) -> DataFra
     return shared.select("airline_code", "cancellation_code", "reason", "cancellations", "share_pct")
 
 
-CANCELLATION_REASON_BREAKDOWN_SQL = """
+CANCELLATION_REASON_BREAKDOWN_SQL = with_silver("""
 WITH c AS (SELECT airline_code, cancellation_code, COUNT(*) AS cancellations
            FROM silver WHERE cancelled = 1 GROUP BY airline_code, cancellation_code)
 SELECT c.airline_code, c.cancellation_code, r.reason, c.cancellations,
   100.0 * c.cancellations / SUM(c.cancellations) OVER (PARTITION BY c.airline_code) AS share_pct
-FROM c LEFT JOIN cancel_reasons r ON r.reason_code = c.cancellation_code"""
+FROM c LEFT JOIN cancel_reasons r ON r.reason_code = c.cancellation_code""")
 
 
 def route_delay_credibility(spark: SparkSession, base_dir: str, k: float = 100.0) -> DataFrame:
@@ -183,28 +183,28 @@ def route_delay_credibility(spark: SparkSession, base_dir: str, k: float = 100.0
                       "adjusted_mean")
 
 
-ROUTE_DELAY_CREDIBILITY_SQL = """
+ROUTE_DELAY_CREDIBILITY_SQL = with_silver("""
 WITH r AS (SELECT airline_code, origin, dest, COUNT(arr_delay) AS arrivals, SUM(arr_delay) AS s
            FROM silver WHERE arr_delay IS NOT NULL GROUP BY airline_code, origin, dest),
      a AS (SELECT airline_code, AVG(arr_delay)::DOUBLE AS airline_mean FROM silver GROUP BY airline_code)
 SELECT r.airline_code, r.origin, r.dest, r.arrivals, (r.s / r.arrivals)::DOUBLE AS route_mean, a.airline_mean,
   (r.s::DOUBLE + 100 * a.airline_mean) / (r.arrivals + 100) AS adjusted_mean
-FROM r JOIN a ON r.airline_code IS NOT DISTINCT FROM a.airline_code"""
+FROM r JOIN a ON r.airline_code IS NOT DISTINCT FROM a.airline_code""")
 
 
 def arrival_delay_histogram(spark: SparkSession, base_dir: str, width: int = 15) -> DataFrame:
     """Arrival delays per airline code in ``width``-minute bins, with each bin's share."""
     s = curated_silver(spark, base_dir).where(F.col("arr_delay").isNotNull())
     binned = s.groupBy("airline_code", A.floor_bin(F.col("arr_delay"), width).alias("bin_start")).agg(
-        F.count(ONE).alias("arrivals"))
+        F.count(F.lit(1)).alias("arrivals"))
     return A.share_within(binned, ["airline_code"], "arrivals", "share_pct")
 
 
-ARRIVAL_DELAY_HISTOGRAM_SQL = """
+ARRIVAL_DELAY_HISTOGRAM_SQL = with_silver("""
 WITH b AS (SELECT airline_code, CAST(floor(arr_delay / 15) * 15 AS INTEGER) AS bin_start, COUNT(*) AS arrivals
            FROM silver WHERE arr_delay IS NOT NULL GROUP BY 1, 2)
 SELECT airline_code, bin_start, arrivals,
-  100.0 * arrivals / SUM(arrivals) OVER (PARTITION BY airline_code) AS share_pct FROM b"""
+  100.0 * arrivals / SUM(arrivals) OVER (PARTITION BY airline_code) AS share_pct FROM b""")
 
 
 def state_pair_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -215,7 +215,7 @@ def state_pair_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     s = curated_silver(spark, base_dir)
     routes = s.groupBy("origin", "dest").agg(
-        F.count(ONE).alias("_n"), F.sum("distance").alias("_sd"), F.count("distance").alias("_nd"),
+        F.count(F.lit(1)).alias("_n"), F.sum("distance").alias("_sd"), F.count("distance").alias("_nd"),
         F.sum("arr_delay").alias("_sa"), F.count("arr_delay").alias("_na"))
     ap = tables.airports(spark, base_dir).select("airport_code", "state_code")
     o = ap.select(F.col("airport_code").alias("origin"), F.col("state_code").alias("origin_state"))
@@ -230,11 +230,11 @@ def state_pair_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(F.col("_na") > 0, F.col("_sa").cast("double") / F.col("_na")).alias("avg_arr_delay_min"))
 
 
-STATE_PAIR_TRAFFIC_SQL = """
+STATE_PAIR_TRAFFIC_SQL = with_silver("""
 SELECT o.state_code AS origin_state, d.state_code AS dest_state, COUNT(*) AS flights,
   AVG(s.distance)::DOUBLE AS avg_distance, AVG(s.arr_delay)::DOUBLE AS avg_arr_delay_min
 FROM silver s LEFT JOIN airports o ON o.airport_code = s.origin
-LEFT JOIN airports d ON d.airport_code = s.dest GROUP BY 1, 2"""
+LEFT JOIN airports d ON d.airport_code = s.dest GROUP BY 1, 2""")
 
 
 def flight_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -242,16 +242,16 @@ def flight_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     s = curated_silver(spark, base_dir)
     keys = ["fl_date", "airline_code", "fl_number", "origin"]
     agg = s.groupBy(*keys).agg(
-        F.count(ONE).alias("rows"),
+        F.count(F.lit(1)).alias("rows"),
         F.count_distinct("dest").alias("distinct_dests"),
         F.count_distinct("arr_delay").alias("distinct_arr_delays"))
     return agg.where(F.col("rows") >= 2)
 
 
-FLIGHT_KEY_CONFLICTS_SQL = """
+FLIGHT_KEY_CONFLICTS_SQL = with_silver("""
 SELECT fl_date, airline_code, fl_number, origin, COUNT(*) AS rows,
   COUNT(DISTINCT dest) AS distinct_dests, COUNT(DISTINCT arr_delay) AS distinct_arr_delays
-FROM silver GROUP BY 1, 2, 3, 4 HAVING COUNT(*) >= 2"""
+FROM silver GROUP BY 1, 2, 3, 4 HAVING COUNT(*) >= 2""")
 
 
 def carrier_network_size(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -261,14 +261,14 @@ def carrier_network_size(spark: SparkSession, base_dir: str) -> DataFrame:
     # Distinct airports per group are bounded by the airport register, so the two sets
     # (built map-side, merged after the exchange) stay small however many rows a group has.
     return s.groupBy("airline_code", F.year("fl_date").alias("year")).agg(
-        F.count(ONE).alias("flights"),
+        F.count(F.lit(1)).alias("flights"),
         F.count_distinct(route).alias("routes"),
         F.size(F.array_union(F.collect_set("origin"), F.collect_set("dest"))).cast("bigint").alias("airports"),
         F.min("fl_date").alias("first_date"),
         F.max("fl_date").alias("last_date"))
 
 
-CARRIER_NETWORK_SIZE_SQL = """
+CARRIER_NETWORK_SIZE_SQL = with_silver("""
 WITH s AS (SELECT *, CAST(year(fl_date) AS INTEGER) AS year FROM silver),
 e AS (SELECT airline_code, year, origin AS a FROM s UNION SELECT airline_code, year, dest FROM s)
 SELECT s.airline_code, s.year, COUNT(*) AS flights,
@@ -276,7 +276,7 @@ SELECT s.airline_code, s.year, COUNT(*) AS flights,
   (SELECT COUNT(DISTINCT a) FROM e WHERE e.airline_code IS NOT DISTINCT FROM s.airline_code
      AND e.year = s.year) AS airports,
   MIN(fl_date) AS first_date, MAX(fl_date) AS last_date
-FROM s GROUP BY s.airline_code, s.year"""
+FROM s GROUP BY s.airline_code, s.year""")
 
 
 def cancellation_code_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -288,23 +288,23 @@ def cancellation_code_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     c = F.col("cancelled")
     value = F.when(c.isNull(), "null").when(c == 1, "1").when(c == 0, "0").otherwise("other")
     return s.groupBy(value.alias("cancelled_value"), code_class.alias("code_class")).agg(
-        F.count(ONE).alias("rows"))
+        F.count(F.lit(1)).alias("rows"))
 
 
-CANCELLATION_CODE_AUDIT_SQL = """
+CANCELLATION_CODE_AUDIT_SQL = with_silver("""
 SELECT CASE WHEN cancelled IS NULL THEN 'null' WHEN cancelled = 1 THEN '1'
             WHEN cancelled = 0 THEN '0' ELSE 'other' END AS cancelled_value,
   CASE WHEN cancellation_code IS NULL THEN 'null' WHEN cancellation_code IN ('A','B','C','D') THEN 'letter'
        WHEN cancellation_code = 'NaN' THEN 'nan_text' ELSE 'other' END AS code_class,
   COUNT(*) AS rows
-FROM silver GROUP BY 1, 2"""
+FROM silver GROUP BY 1, 2""")
 
 
 def carrier_monthly_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly arrivals, mean arrival delay, on-time and cancellation rates per airline code."""
     s = curated_silver(spark, base_dir)
     agg = s.groupBy("airline_code", F.trunc("fl_date", "month").alias("month")).agg(
-        F.count(ONE).alias("flights"),
+        F.count(F.lit(1)).alias("flights"),
         F.count("arr_delay").alias("arrivals"),
         A.mean_double(F.col("arr_delay")).alias("avg_arr_delay_min"),
         A.count_if(F.col("arr_delay") < 15).alias("_on_time"),
@@ -314,12 +314,12 @@ def carrier_monthly_performance(spark: SparkSession, base_dir: str) -> DataFrame
                       A.pct(F.col("_cancelled"), F.col("flights")).alias("cancellation_rate_pct"))
 
 
-CARRIER_MONTHLY_PERFORMANCE_SQL = """
+CARRIER_MONTHLY_PERFORMANCE_SQL = with_silver("""
 SELECT airline_code, CAST(date_trunc('month', fl_date) AS DATE) AS month, COUNT(*) AS flights,
   COUNT(arr_delay) AS arrivals, AVG(arr_delay)::DOUBLE AS avg_arr_delay_min,
   100.0 * COUNT(*) FILTER (WHERE arr_delay < 15) / NULLIF(COUNT(arr_delay), 0) AS on_time_pct,
   100.0 * SUM(cancelled)::DOUBLE / COUNT(*) AS cancellation_rate_pct
-FROM silver GROUP BY 1, 2"""
+FROM silver GROUP BY 1, 2""")
 
 
 def delay_cause_share(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -337,7 +337,7 @@ def delay_cause_share(spark: SparkSession, base_dir: str) -> DataFrame:
                       *[A.pct(F.col(f"{n}_min"), total).alias(f"{n}_pct") for n in names])
 
 
-DELAY_CAUSE_SHARE_SQL = """
+DELAY_CAUSE_SHARE_SQL = with_silver("""
 WITH a AS (SELECT airline_code,
   COUNT(*) FILTER (WHERE COALESCE(delay_due_carrier, delay_due_weather, delay_due_nas, delay_due_security,
                                   delay_due_late_aircraft) IS NOT NULL) AS recorded_rows,
@@ -349,25 +349,25 @@ t AS (SELECT *, NULLIF(carrier_min + weather_min + nas_min + security_min + late
 SELECT airline_code, recorded_rows, carrier_min, weather_min, nas_min, security_min, late_aircraft_min,
   100.0 * carrier_min / tot AS carrier_pct, 100.0 * weather_min / tot AS weather_pct,
   100.0 * nas_min / tot AS nas_pct, 100.0 * security_min / tot AS security_pct,
-  100.0 * late_aircraft_min / tot AS late_aircraft_pct FROM t"""
+  100.0 * late_aircraft_min / tot AS late_aircraft_pct FROM t""")
 
 
 def audit_missing_causes(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many cleaned rows record no delay cause at all, and their share."""
     s = curated_silver(spark, base_dir)
-    agg = s.agg(F.count(ONE).alias("total_rows"),
+    agg = s.agg(F.count(F.lit(1)).alias("total_rows"),
                 A.count_if(F.coalesce(*[F.col(c) for c in DELAY_CAUSE_COLUMNS]).isNull()).alias("no_cause_rows"))
     return agg.select("total_rows", "no_cause_rows",
                       F.round(A.pct(F.col("no_cause_rows"), F.col("total_rows")), 2).alias("no_cause_pct"))
 
 
-AUDIT_MISSING_CAUSES_SQL = """
+AUDIT_MISSING_CAUSES_SQL = with_silver("""
 SELECT COUNT(*) AS total_rows,
   COUNT(*) FILTER (WHERE COALESCE(delay_due_carrier, delay_due_weather, delay_due_nas, delay_due_security,
                                   delay_due_late_aircraft) IS NULL) AS no_cause_rows,
   round(100.0 * COUNT(*) FILTER (WHERE COALESCE(delay_due_carrier, delay_due_weather, delay_due_nas,
         delay_due_security, delay_due_late_aircraft) IS NULL) / NULLIF(COUNT(*), 0), 2) AS no_cause_pct
-FROM silver"""
+FROM silver""")
 
 
 def yearly_route_delay_change(spark: SparkSession, base_dir: str, min_arrivals: int = 10) -> DataFrame:
@@ -379,7 +379,7 @@ def yearly_route_delay_change(spark: SparkSession, base_dir: str, min_arrivals:
     s = curated_silver(spark, base_dir).where(F.col("arr_delay").isNotNull())
     keys = ["airline_code", "origin", "dest"]
     yearly = s.groupBy(*keys, F.year("fl_date").alias("year")).agg(
-        F.count(ONE).alias("arrivals"), A.mean_double(F.col("arr_delay")).alias("mean_arr_delay"))
+        F.count(F.lit(1)).alias("arrivals"), A.mean_double(F.col("arr_delay")).alias("mean_arr_delay"))
     yearly = yearly.where(F.col("arrivals") >= min_arrivals)
     w = Window.partitionBy(*keys).orderBy("year")
     prev_year = F.lag("year").over(w)
@@ -391,14 +391,14 @@ def yearly_route_delay_change(spark: SparkSession, base_dir: str, min_arrivals:
                       (F.col("mean_arr_delay") - F.col("prev_mean_arr_delay")).alias("change_min"))
 
 
-YEARLY_ROUTE_DELAY_CHANGE_SQL = """
+YEARLY_ROUTE_DELAY_CHANGE_SQL = with_silver("""
 WITH y AS (SELECT airline_code, origin, dest, CAST(year(fl_date) AS INTEGER) AS year, COUNT(*) AS arrivals,
                   AVG(arr_delay)::DOUBLE AS mean_arr_delay
            FROM silver WHERE arr_delay IS NOT NULL GROUP BY 1, 2, 3, 4 HAVING COUNT(*) >= 10)
 SELECT c.airline_code, c.origin, c.dest, c.year, c.arrivals, c.mean_arr_delay,
   p.mean_arr_delay AS prev_mean_arr_delay, c.mean_arr_delay - p.mean_arr_delay AS change_min
 FROM y c JOIN y p ON c.airline_code IS NOT DISTINCT FROM p.airline_code AND c.origin = p.origin
-  AND c.dest = p.dest AND p.year = c.year - 1"""
+  AND c.dest = p.dest AND p.year = c.year - 1""")
 
 
 def worst_airlines(spark: SparkSession, base_dir: str, by: str, k: int = 10) -> DataFrame:
@@ -409,10 +409,10 @@ def worst_airlines(spark: SparkSession, base_dir: str, by: str, k: int = 10) ->
     """
     s = curated_silver(spark, base_dir)
     agg = s.groupBy("airline", "airline_code").agg(
-        F.count(ONE).alias("total_flights"),
+        F.count(F.lit(1)).alias("total_flights"),
         F.count("arr_delay").alias("arrivals"),
         A.mean_double(F.col("arr_delay")).alias("avg_arr_delay_min"),
-        A.pct(F.sum("cancelled"), F.count(ONE)).alias("cancellation_rate_pct"))
+        A.pct(F.sum("cancelled"), F.count(F.lit(1))).alias("cancellation_rate_pct"))
     metric, other = (("avg_arr_delay_min", "cancellation_rate_pct") if by == "arrival_delay"
                      else ("cancellation_rate_pct", "avg_arr_delay_min"))
     ordered = agg.orderBy(F.desc_nulls_last(metric), F.desc_nulls_last(other),
@@ -428,3 +428,18 @@ def worst_airlines_by_arrival_delay(spark: SparkSession, base_dir: str, k: int =
 
 def worst_airlines_by_cancellation_rate(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     return worst_airlines(spark, base_dir, "cancellation_rate", k)
+
+
+def _worst_airlines_sql(metric: str, other: str) -> str:
+    order = (f"{metric} DESC NULLS LAST, {other} DESC NULLS LAST, airline ASC NULLS LAST, "
+             f"airline_code ASC NULLS LAST")
+    return with_silver(f"""
+WITH a AS (SELECT airline, airline_code, COUNT(*) AS total_flights, COUNT(arr_delay) AS arrivals,
+             AVG(arr_delay)::DOUBLE AS avg_arr_delay_min,
+             100.0 * SUM(cancelled)::DOUBLE / COUNT(*) AS cancellation_rate_pct
+           FROM silver GROUP BY airline, airline_code)
+SELECT *, CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank FROM a ORDER BY {order} LIMIT 10""")
+
+
+WORST_AIRLINES_BY_ARRIVAL_DELAY_SQL = _worst_airlines_sql("avg_arr_delay_min", "cancellation_rate_pct")
+WORST_AIRLINES_BY_CANCELLATION_RATE_SQL = _worst_airlines_sql("cancellation_rate_pct", "avg_arr_delay_min")
