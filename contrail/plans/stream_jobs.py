@@ -25,12 +25,14 @@ def _checkpoint(spark: SparkSession, name: str) -> str:
     return f"{lineage.ensure_checkpoint_dir(spark).rstrip('/')}/streams/{name}"
 
 
-def _run_twice(start) -> None:
+def _run_twice(spark: SparkSession, start, *written: str) -> None:
+    """Run a stream to the end of its input twice (the second run resumes and finds nothing new)."""
     for _ in range(2):
         q = start()
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
+    catalog.refresh(spark, *written)
 
 
 def stream_drop_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def stream_drop_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     table = f"{ns}.flights_stream"
     source = tables.stream_path(base_dir, "flight_drops")
     ck = _checkpoint(spark, f"drop_ingest_{abs(hash(base_dir))}")
-    _run_twice(lambda: SD.start_drop_ingest(spark, source, table, ck))
+    _run_twice(spark, lambda: SD.start_drop_ingest(spark, source, table, ck), table)
     return spark.table(table).drop("ingest_batch")
 
 
@@ -49,7 +51,7 @@ def stream_route_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     table = f"{ns}.route_stream_partials"
     source = tables.stream_path(base_dir, "flight_drops")
     ck = _checkpoint(spark, f"route_stats_{abs(hash(base_dir))}")
-    _run_twice(lambda: SD.start_route_stats(spark, source, table, ck))
+    _run_twice(spark, lambda: SD.start_route_stats(spark, source, table, ck), table)
     return SD.route_totals(spark.table(table))
 
 
@@ -64,7 +66,7 @@ def stream_revision_counts_hourly(spark: SparkSession, base_dir: str) -> DataFra
     source = tables.stream_path(base_dir, "flight_revisions")
     ck = _checkpoint(spark, f"revision_counts_{abs(hash(base_dir))}")
     schema = _revision_schema(spark, base_dir)
-    _run_twice(lambda: SR.start_hourly_counts(spark, source, schema, table, ck))
+    _run_twice(spark, lambda: SR.start_hourly_counts(spark, source, schema, table, ck), table)
     return spark.table(table)
 
 
@@ -75,7 +77,7 @@ def stream_revisions_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     source = tables.stream_path(base_dir, "flight_revisions")
     ck = _checkpoint(spark, f"revisions_latest_{abs(hash(base_dir))}")
     schema = _revision_schema(spark, base_dir)
-    _run_twice(lambda: SR.start_latest_revisions(spark, source, schema, table, ck))
+    _run_twice(spark, lambda: SR.start_latest_revisions(spark, source, schema, table, ck), table)
     return spark.table(table).drop("delay_causes")
 
 
@@ -91,5 +93,6 @@ def stream_gold_after_revisions(spark: SparkSession, base_dir: str) -> DataFrame
     source = tables.stream_path(base_dir, "flight_revisions")
     ck = _checkpoint(spark, f"gold_revisions_{abs(hash(base_dir))}_{spark.sparkContext.startTime}")
     schema = _revision_schema(spark, base_dir)
-    _run_twice(lambda: SR.start_gold_maintenance(spark, source, schema, silver_table, latest_table, gold_table, ck))
+    _run_twice(spark, lambda: SR.start_gold_maintenance(spark, source, schema, silver_table, latest_table,
+                                                       gold_table, ck), latest_table, gold_table)
     return spark.table(gold_table)

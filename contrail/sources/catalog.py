@@ -46,6 +46,8 @@ def replace_table(df: DataFrame, table: str) -> int:
     staging, rows = _stage(df, table)
     spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
     spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(table)}")
+    # Readers resolved before the swap may hold the old file listing; drop it.
+    spark.catalog.refreshTable(table)
     return rows
 
 
@@ -68,6 +70,13 @@ def overwrite_rows(df: DataFrame, table: str) -> int:
     return rows
 
 
+def refresh(spark: SparkSession, *tables: str) -> None:
+    """Drop ``spark``'s cached file listings of ``tables`` (after another session rewrote them)."""
+    for t in tables:
+        if table_exists(spark, t):
+            spark.catalog.refreshTable(t)
+
+
 def recreate_empty(spark: SparkSession, table: str, schema_ddl: str) -> None:
     """Drop ``table`` and create it empty with the declared ``schema_ddl``."""
     spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")

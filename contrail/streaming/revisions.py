@@ -91,10 +91,13 @@ def start_gold_maintenance(spark: SparkSession, source: str, schema, silver_tabl
         catalog.replace_table(curated_gold(spark.table(silver_table), min_rows), gold_table)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # The batch runs on the stream's own session; reads and writes both go through it,
+        # so each sees the tables as the previous step left them.
+        session = batch.sparkSession
         changed = batch.select(*FLIGHT_KEY, *R.REVISED_FIELDS)
         merge_latest(changed, latest_table)
-        silver = spark.table(silver_table)
-        fresh = R.refresh_touched_gold(spark.table(gold_table), silver, spark.table(latest_table), min_rows,
+        silver = session.table(silver_table)
+        fresh = R.refresh_touched_gold(session.table(gold_table), silver, session.table(latest_table), min_rows,
                                        changed=changed)
         catalog.replace_table(fresh, gold_table)
 
