@@ -10,15 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of quotes up to the end of the line is outside quotes.
-_OUTSIDE_QUOTES_COMMA = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# One field after the start of the line or a comma: quoted segments (a doubled quote stays
+# inside; an unclosed quote runs to the end of the line) and unquoted text without commas.
+# Possessive quantifiers keep the scan linear in the line length.
+_FIELD = r'(?:^|,)((?:"(?:[^"]|"")*+"?|[^,"]++)*+)'
 
 BOM = "\ufeff"
 
 
 def split_fields(line: Column) -> Column:
-    """Array of raw (still quoted) fields of a CSV line."""
-    return F.split(line, _OUTSIDE_QUOTES_COMMA, -1)
+    """Array of raw (still quoted) fields of a CSV line, scanning it once from the left."""
+    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:

@@ -180,7 +180,10 @@ def resent_files(drops: DataFrame) -> DataFrame:
         "path", F.col("_first").alias("original_path"), "delivered_at",
         F.col("_first_at").alias("original_delivered_at"), "lines")
     a = drops.select("path", "line_no", "line").join(cands.select("path", "original_path"), "path")
-    b = drops.select(F.col("path").alias("original_path"), "line_no", "line")
+    # Only the originals' lines take part, so files with unique content are never shuffled here.
+    originals = cands.select(F.col("original_path").alias("path")).distinct()
+    b = drops.join(originals, "path", "left_semi").select(
+        F.col("path").alias("original_path"), "line_no", "line")
     matched = a.join(b, ["original_path", "line_no", "line"]).groupBy("path").agg(F.count(F.lit(1)).alias("_m"))
     confirmed = cands.join(matched, "path").where(F.col("_m") == F.col("lines"))
     return confirmed.select("path", "original_path", "delivered_at", "original_delivered_at")

@@ -11,7 +11,21 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``base_dir``; filters and projections reach the scan."""
-    return spark.read.parquet(table_path(base_dir, name))
+    return at_least_one_wave(spark.read.parquet(table_path(base_dir, name)))
+
+
+def at_least_one_wave(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's cores when its scan yields fewer partitions than that.
+
+    A table of one small file scans as one task, leaving every other core idle for the
+    CPU-heavy parsing and conversion that follow. Large inputs already split into many
+    more partitions than cores and pass through untouched, so no shuffle is added at
+    scale. Filters and column pruning still reach the scan below the round-robin exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def flights(spark: SparkSession, base_dir: str) -> DataFrame:
