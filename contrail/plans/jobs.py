@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators.cleaning import dedup, nullify_tokens
-from contrail.operators.route_stats import route_counts
+from contrail.operators.route_stats import direct_gold, route_counts
 from contrail.plans import layers
 from contrail.schema import CURATED, DIRECT, RAW_COLUMNS, Profile
-from contrail.sources import tables
+from contrail.sources import jdbc, tables
 
 
 def workspace_root(spark: SparkSession) -> str:
@@ -82,3 +82,19 @@ def nullify_na_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def route_flight_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw flights per airline and directed route, no minimum."""
     return route_counts(tables.flights(spark, base_dir))
+
+
+def gold_database_export(spark: SparkSession, base_dir: str, url: str, table: str = "gold.airline_route_stats",
+                         properties: dict[str, str] | None = None) -> DataFrame:
+    """Direct route statistics written to a database table, kept across reruns; returns its rows.
+
+    Creates the target schema if absent, then truncates and inserts (the table is created
+    on the first run), so indexes and column definitions added by others survive.
+    """
+    props = dict(properties or {})
+    t = layer_tables(spark, DIRECT)
+    if "." in table:
+        jdbc.ensure_schema(spark, url, table.split(".")[0], props)
+    gold = direct_gold(tables.flights(spark, base_dir))
+    jdbc.write_keep_definition(gold, url, table, props, staging_table=f"{t.gold}_export")
+    return jdbc.read(spark, url, table, props)
