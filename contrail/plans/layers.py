@@ -55,8 +55,11 @@ def load_bronze(raw: DataFrame, profile: Profile, table: str) -> int:
     rows = raw.select(*RAW_COLUMNS)
     if profile is CURATED:
         catalog.recreate_empty(raw.sparkSession, table, RAW_DDL)
-        return catalog.append_rows(nullify_tokens(rows), table)
-    return catalog.overwrite_rows(rows, table)
+        count = catalog.append_rows(nullify_tokens(rows), table)
+    else:
+        count = catalog.overwrite_rows(rows, table)
+    log.info("%s raw layer %s: %d rows loaded", profile.name, table, count)
+    return count
 
 
 def load_silver(source: DataFrame, profile: Profile, table: str) -> int:

@@ -10,7 +10,7 @@ from contrail.operators import audits
 from contrail.operators.cleaning import dedup, require, silver
 from contrail.operators.route_stats import RAW_ROUTE_KEYS, curated_gold, direct_gold
 from contrail.schema import CURATED, DIRECT, MEASURE_COLUMNS, NA_TOKENS, RAW_COLUMNS, REQUIRED_COLUMNS
-from contrail.sources import tables
+from contrail.sources import catalog, tables
 
 
 # Measure columns in the order the audit reports them.
@@ -98,7 +98,7 @@ def layer_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = {
         "raw_rows": raw,
         "required_rows": required,
-        "shaped_rows": required.where(F.col("FL_DATE").rlike(r"^\d{4}-\d{2}-\d{2}$")),
+        "shaped_rows": required.where(F.col("FL_DATE").rlike(convert.STRICT_DATE_SHAPE)),
         "distinct_raw_rows": dedup(raw.select(*RAW_COLUMNS)),
         "silver_direct_rows": silver(raw, DIRECT),
         "silver_curated_rows": s_cur,
@@ -201,3 +201,25 @@ WITH k AS (SELECT ORIGIN, DEST FROM flights WHERE ORIGIN IS NOT NULL AND DEST IS
      n AS (SELECT COUNT(*) AS total_rows FROM k)
 SELECT ORIGIN AS origin, DEST AS dest, COUNT(*) AS approx_flights, (SELECT total_rows FROM n) AS total_rows
 FROM k GROUP BY 1, 2 HAVING COUNT(*) >= 0.01 * (SELECT total_rows FROM n)"""
+
+
+def merge_carrier_dimension(history: DataFrame, table: str) -> int:
+    """Merge a name history (``carrier_name_history`` rows) into a stored carrier dimension.
+
+    The dimension has one row per (airline_code, airline_name) with valid_from, valid_to
+    and is_current. A version is closed (valid_to set to the day before the next
+    version's first day) once a later name appears for its code; stored versions that the
+    history no longer shows are kept as they were. Rerunning with the same history
+    changes nothing. Returns the dimension's row count.
+    """
+    spark = history.sparkSession
+    w = Window.partitionBy("airline_code").orderBy("valid_from", "airline_name")
+    incoming = history.select("airline_code", "airline_name", F.col("first_seen").alias("valid_from"))
+    if catalog.table_exists(spark, table):
+        stored = spark.table(table).select("airline_code", "airline_name", "valid_from")
+        kept = stored.join(incoming, ["airline_code", "airline_name"], "left_anti")
+        incoming = incoming.unionByName(kept)
+    nxt = F.lead("valid_from").over(w)
+    dim = incoming.select("airline_code", "airline_name", "valid_from",
+                          F.date_sub(nxt, 1).alias("valid_to"), nxt.isNull().alias("is_current"))
+    return catalog.replace_table(dim, table)

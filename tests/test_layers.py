@@ -1,9 +1,12 @@
 """Layer writes: staged replace, truncate-and-insert, failure safety, refresh order and reruns."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from contrail.plans import layers
+from contrail.plans.raw_reports import merge_carrier_dimension
 from contrail.schema import CURATED, DIRECT, RAW_COLUMNS
 from contrail.sources import catalog
 from tests.test_cleaning import frame, raw_row
@@ -86,3 +89,17 @@ def test_curated_bronze_nulls_tokens(spark):
     layers.load_bronze(frame(spark, [raw_row(DEP_TIME="NA", TAXI_IN="")]), CURATED, t.bronze)
     r = spark.table(t.bronze).first()
     assert r.DEP_TIME is None and r.TAXI_IN is None and spark.table(t.bronze).columns == list(RAW_COLUMNS)
+
+
+def test_carrier_dimension_merge_closes_superseded_versions(spark):
+    catalog.ensure_namespace(spark, "dimtest")
+    schema = "airline_code string, airline_name string, first_seen date"
+    h1 = spark.createDataFrame([("L3", "Lake Air", dt.date(2019, 1, 1)), ("B7", "Blue", dt.date(2019, 1, 1))], schema)
+    merge_carrier_dimension(h1, "dimtest.carriers")
+    h2 = spark.createDataFrame([("L3", "Lake Air", dt.date(2019, 1, 1)), ("L3", "Lakeshore", dt.date(2022, 1, 1)),
+                                ("B7", "Blue", dt.date(2019, 1, 1))], schema)
+    merge_carrier_dimension(h2, "dimtest.carriers")
+    merge_carrier_dimension(h2, "dimtest.carriers")
+    rows = {(r.airline_code, r.airline_name): (r.valid_to, r.is_current) for r in spark.table("dimtest.carriers").collect()}
+    assert rows == {("L3", "Lake Air"): (dt.date(2021, 12, 31), False), ("L3", "Lakeshore"): (None, True),
+                    ("B7", "Blue"): (None, True)}
