@@ -96,7 +96,7 @@ def touched_groups(silver: DataFrame, latest: DataFrame) -> DataFrame:
     return s.join(k, cond, "left_semi").select(*ROUTE_KEYS).distinct()
 
 
-def _null_safe(left: DataFrame, right: DataFrame, keys) -> Column:
+def null_safe_match(left: DataFrame, right: DataFrame, keys) -> Column:
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(right[k])
@@ -113,8 +113,8 @@ def refresh_touched_gold(old_gold: DataFrame, silver: DataFrame, latest: DataFra
     from their rows with every latest revision applied. Equals a full recomputation.
     """
     touched = touched_groups(silver, latest if changed is None else changed)
-    keep = old_gold.join(touched, _null_safe(old_gold, touched, ROUTE_KEYS), "left_anti")
-    affected = silver.join(touched, _null_safe(silver, touched, ROUTE_KEYS), "left_semi")
+    keep = old_gold.join(touched, null_safe_match(old_gold, touched, ROUTE_KEYS), "left_anti")
+    affected = silver.join(touched, null_safe_match(silver, touched, ROUTE_KEYS), "left_semi")
     fresh = curated_gold(upsert_silver(affected, latest), min_rows)
     return keep.unionByName(fresh)
 

@@ -13,6 +13,9 @@ from contrail.operators.cleaning import require
 from contrail.schema import GOLD_MEASURES, ROUTE_KEYS, Profile
 
 RAW_ROUTE_KEYS = tuple(k.upper() for k in ROUTE_KEYS)
+# Curated gold columns in output order.
+GOLD_COLUMNS = (*ROUTE_KEYS, "total_flights", *[name for name, _ in GOLD_MEASURES], "total_cancelled",
+                "cancellation_rate_pct", "total_diverted", "first_flight_date", "last_flight_date")
 
 
 def mean2(col: Column) -> Column:

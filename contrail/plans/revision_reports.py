@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from contrail.functions import convert
 from contrail.operators import revisions as R
 from contrail.operators.cleaning import silver
-from contrail.operators.route_stats import curated_gold
+from contrail.operators.route_stats import GOLD_COLUMNS, curated_gold
+from contrail.plans import gold_store
+from contrail.plans.jobs import layer_tables
 from contrail.schema import CURATED, FLIGHT_KEY
 from contrail.sources import catalog, tables
 
@@ -56,9 +58,13 @@ def merge_revisions(spark: SparkSession, silver_table: str, latest: DataFrame,
 
 
 def gold_after_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Route statistics after the corrections are merged, recomputing only touched groups."""
+    """Route statistics after the corrections are merged; only touched airline partitions are rewritten."""
     s, latest = _silver_and_latest(spark, base_dir)
-    return R.refresh_touched_gold(curated_gold(s), s, latest)
+    ns = layer_tables(spark, CURATED).gold
+    table = f"{ns}_after_revisions"
+    gold_store.store_by_airline(curated_gold(s), table)
+    gold_store.refresh_touched_partitions(spark, table, s, latest)
+    return spark.table(table).select(*GOLD_COLUMNS)
 
 
 def revision_orphans(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import lineage
 from contrail.operators.cleaning import silver
+from contrail.operators.route_stats import GOLD_COLUMNS
 from contrail.plans.jobs import layer_tables
 from contrail.schema import CURATED, FLIGHT_KEY, ROUTE_KEYS, RAW_COLUMNS
 from contrail.sources import catalog, tables
@@ -95,4 +96,4 @@ def stream_gold_after_revisions(spark: SparkSession, base_dir: str) -> DataFrame
     schema = _revision_schema(spark, base_dir)
     _run_twice(spark, lambda: SR.start_gold_maintenance(spark, source, schema, silver_table, latest_table,
                                                        gold_table, ck), latest_table, gold_table)
-    return spark.table(gold_table)
+    return spark.table(gold_table).select(*GOLD_COLUMNS)

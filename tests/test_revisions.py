@@ -68,3 +68,22 @@ def test_status_flips_and_lag_buckets(spark):
     assert flips[0].reinstated_at == ts(3)
     lag = {r.bucket: (r.revisions, r.max_lag_hours) for r in R.arrival_lag(df).collect()}
     assert lag == {"under_1d": (4, 4.0), "1d_to_30d": (1, 500.0)}
+
+
+def test_stored_gold_after_revisions_equals_full_recompute(spark, small_dir):
+    s, latest = revision_reports._silver_and_latest(spark, small_dir)
+    got = revision_reports.gold_after_revisions(spark, small_dir)
+    assert_same_rows(got, curated_gold(R.upsert_silver(s, latest)).toPandas())
+
+
+def test_merging_the_same_feed_twice_changes_nothing(spark, small_dir):
+    from contrail.sources import catalog
+    catalog.ensure_namespace(spark, "mergetest")
+    s, latest = revision_reports._silver_and_latest(spark, small_dir)
+    catalog.replace_table(s, "mergetest.silver")
+    first = revision_reports.merge_revisions(spark, "mergetest.silver", latest, "mergetest.unmatched")
+    snap = spark.table("mergetest.silver").toPandas()
+    second = revision_reports.merge_revisions(spark, "mergetest.silver", latest, "mergetest.unmatched")
+    assert first == second
+    assert_same_rows(spark.table("mergetest.silver"), snap)
+    assert_same_rows(spark.table("mergetest.silver"), R.upsert_silver(s, latest).toPandas())

@@ -91,4 +91,4 @@ def test_streamed_gold_equals_batch_gold_after_revisions(spark, small_dir):
     catalog.refresh(spark, "streamtest.latest", "streamtest.gold")
     latest = R.latest_per_flight(revs, with_causes=True)
     expected = curated_gold(R.upsert_silver(spark.table("streamtest.silver"), latest))
-    assert_same_rows(spark.table("streamtest.gold"), expected.toPandas())
+    assert_same_rows(spark.table("streamtest.gold").select(*expected.columns), expected.toPandas())
