@@ -8,6 +8,9 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,11 @@ def _checkpoint(spark: SparkSession, name: str) -> str:
     return f"{lineage.ensure_checkpoint_dir(spark).rstrip('/')}/streams/{name}"
 
 
+def _tag(base_dir: str) -> str:
+    """Short stable tag of an input folder: each input gets its own tables and progress."""
+    return hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
+
+
 def _run_twice(spark: SparkSession, start, *written: str) -> None:
     """Run a stream to the end of its input twice (the second run resumes and finds nothing new)."""
     for _ in range(2):
@@ -39,9 +47,9 @@ def _run_twice(spark: SparkSession, start, *written: str) -> None:
 def stream_drop_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the delivered files into a raw table exactly once; returns its rows."""
     ns = layer_tables(spark, CURATED).bronze.split(".")[0]
-    table = f"{ns}.flights_stream"
+    table = f"{ns}.flights_stream_{_tag(base_dir)}"
     source = tables.stream_path(base_dir, "flight_drops")
-    ck = _checkpoint(spark, f"drop_ingest_{abs(hash(base_dir))}")
+    ck = _checkpoint(spark, f"drop_ingest_{_tag(base_dir)}")
     _run_twice(spark, lambda: SD.start_drop_ingest(spark, source, table, ck), table)
     return spark.table(table).drop("ingest_batch")
 
@@ -49,9 +57,9 @@ def stream_drop_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_route_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running per-route flights, cancellations and mean arrival delay from the delivered-file stream."""
     ns = layer_tables(spark, CURATED).gold.split(".")[0]
-    table = f"{ns}.route_stream_partials"
+    table = f"{ns}.route_stream_partials_{_tag(base_dir)}"
     source = tables.stream_path(base_dir, "flight_drops")
-    ck = _checkpoint(spark, f"route_stats_{abs(hash(base_dir))}")
+    ck = _checkpoint(spark, f"route_stats_{_tag(base_dir)}")
     _run_twice(spark, lambda: SD.start_route_stats(spark, source, table, ck), table)
     return SD.route_totals(spark.table(table))
 
@@ -63,9 +71,9 @@ def _revision_schema(spark: SparkSession, base_dir: str):
 def stream_revision_counts_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct corrections per hour and status from the feed read as a stream."""
     ns = layer_tables(spark, CURATED).silver.split(".")[0]
-    table = f"{ns}.revision_counts_hourly"
+    table = f"{ns}.revision_counts_hourly_{_tag(base_dir)}"
     source = tables.stream_path(base_dir, "flight_revisions")
-    ck = _checkpoint(spark, f"revision_counts_{abs(hash(base_dir))}")
+    ck = _checkpoint(spark, f"revision_counts_{_tag(base_dir)}")
     schema = _revision_schema(spark, base_dir)
     _run_twice(spark, lambda: SR.start_hourly_counts(spark, source, schema, table, ck), table)
     return spark.table(table)
@@ -74,9 +82,9 @@ def stream_revision_counts_hourly(spark: SparkSession, base_dir: str) -> DataFra
 def stream_revisions_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every flight's latest correction, kept current from the feed read as a stream."""
     ns = layer_tables(spark, CURATED).silver.split(".")[0]
-    table = f"{ns}.revisions_latest"
+    table = f"{ns}.revisions_latest_{_tag(base_dir)}"
     source = tables.stream_path(base_dir, "flight_revisions")
-    ck = _checkpoint(spark, f"revisions_latest_{abs(hash(base_dir))}")
+    ck = _checkpoint(spark, f"revisions_latest_{_tag(base_dir)}")
     schema = _revision_schema(spark, base_dir)
     _run_twice(spark, lambda: SR.start_latest_revisions(spark, source, schema, table, ck), table)
     return spark.table(table).drop("delay_causes")
@@ -92,7 +100,8 @@ def stream_gold_after_revisions(spark: SparkSession, base_dir: str) -> DataFrame
     for table in (latest_table, gold_table):
         spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
     source = tables.stream_path(base_dir, "flight_revisions")
-    ck = _checkpoint(spark, f"gold_revisions_{abs(hash(base_dir))}_{spark.sparkContext.startTime}")
+    # The state tables are rebuilt above, so the stream starts from fresh progress too.
+    ck = _checkpoint(spark, f"gold_revisions_{_tag(base_dir)}_{uuid.uuid4().hex[:8]}")
     schema = _revision_schema(spark, base_dir)
     _run_twice(spark, lambda: SR.start_gold_maintenance(spark, source, schema, silver_table, latest_table,
                                                        gold_table, ck), latest_table, gold_table)
