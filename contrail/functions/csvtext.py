@@ -10,17 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field after the start of the line or a comma: quoted segments (a doubled quote stays
-# inside; an unclosed quote runs to the end of the line) and unquoted text without commas.
-# Possessive quantifiers keep the scan linear in the line length.
-_FIELD = r'(?:^|,)((?:"(?:[^"]|"")*+"?|[^,"]++)*+)'
+# One field after a comma: quoted segments (a doubled quote stays inside; an unclosed
+# quote runs to the end of the line) and unquoted text without commas. The line is
+# scanned with a comma put in front, so every match starts by consuming a comma and
+# no match is empty. Possessive quantifiers keep the scan linear in the line length.
+_FIELD = r',((?:"(?:[^"]|"")*+"?|[^,"]++)*+)'
 
 BOM = "\ufeff"
 
 
 def split_fields(line: Column) -> Column:
     """Array of raw (still quoted) fields of a CSV line, scanning it once from the left."""
-    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:

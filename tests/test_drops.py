@@ -33,9 +33,11 @@ def csv_line(fields):
 
 
 def test_split_and_unquote(spark):
-    df = spark.createDataFrame([('a,"b,""c""",,d',), ('"",x',), ('plain',)], "line string")
+    rows = [('a,"b,""c""",,d',), ('"",x',), ('plain',), (',"x, y",z',), ('',), ('a,"open, to the end',)]
+    df = spark.createDataFrame(rows, "line string")
     got = [r.f for r in df.select(csvtext.parse_fields(F.col("line")).alias("f")).collect()]
-    assert got == [["a", 'b,"c"', None, "d"], [None, "x"], ["plain"]]
+    assert got == [["a", 'b,"c"', None, "d"], [None, "x"], ["plain"], [None, "x, y", "z"], [None],
+                   ["a", '"open, to the end']]
 
 
 def test_binding_by_header_name_handles_order_case_and_bom(spark):
