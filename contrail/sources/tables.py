@@ -22,10 +22,12 @@ def at_least_one_wave(df: DataFrame) -> DataFrame:
     more partitions than cores and pass through untouched, so no shuffle is added at
     scale. Filters and column pruning still reach the scan below the round-robin exchange.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without direct access to the scan's partitions
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def flights(spark: SparkSession, base_dir: str) -> DataFrame:
