@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.operators.cleaning import silver
-from contrail.plans.oracle_sql import with_gold
+from contrail.plans.plain_sql import with_gold
 from contrail.operators.route_stats import curated_gold, direct_gold
 from contrail.schema import CURATED, ROUTE_KEYS
 from contrail.sources import tables

@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB dialect) for the cleaned layer, shared by the reports' own SQL.
+"""Plain SQL (DuckDB dialect) for the cleaned layer, shared by the reports' own statements.
 
-Each report module keeps its reference SQL beside its code; those statements start
+Each report module keeps a plain SQL statement of its result beside its code; those start
 from ``SILVER_CURATED_CTE``, the curated cleaning rules written as plain SQL over a
 ``flights`` view. Tests run them on DuckDB and compare with the Spark results.
 """

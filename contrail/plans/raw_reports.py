@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from contrail.functions import convert
 from contrail.operators import audits
 from contrail.operators.cleaning import dedup, require, silver
-from contrail.operators.route_stats import RAW_ROUTE_KEYS, curated_gold, direct_gold
-from contrail.schema import CURATED, DIRECT, MEASURE_COLUMNS, NA_TOKENS, RAW_COLUMNS, REQUIRED_COLUMNS
+from contrail.operators.route_stats import curated_gold, direct_gold
+from contrail.schema import CURATED, DIRECT, MEASURE_COLUMNS, NA_TOKENS, RAW_COLUMNS
 from contrail.sources import catalog, tables
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import aggregates as A
 from contrail.operators.cleaning import silver
-from contrail.plans.oracle_sql import with_silver
+from contrail.plans.plain_sql import with_silver
 from contrail.schema import CURATED, DELAY_CAUSE_COLUMNS
 from contrail.sources import tables
 

@@ -11,7 +11,7 @@ from contrail.operators import graph
 from contrail.operators.ranking import global_rank
 from contrail.plans import network_reports, raw_reports, silver_reports
 from tests.helpers import duck
-from contrail.plans.oracle_sql import SILVER_CURATED_CTE
+from contrail.plans.plain_sql import SILVER_CURATED_CTE
 
 
 def test_approx_quantiles_within_rank_bound(spark, small_dir):

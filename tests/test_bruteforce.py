@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from contrail.plans import drop_reports, gold_reports, raw_reports
 from contrail.schema import EXPECTED_HEADER, NA_TOKENS, RAW_COLUMNS
 from tests.helpers import assert_same_rows, duck
-from contrail.plans import oracle_sql
+from contrail.plans import plain_sql
 
 
 def drops_by_file(base):
@@ -154,8 +154,8 @@ def test_profile_diff_matches_both_gold_statements(spark, small_dir):
     import math
     con = duck(small_dir)
     keys = ["airline", "airline_code", "origin", "origin_city", "dest", "dest_city"]
-    cur = {tuple(r[:6]): r for r in con.execute(oracle_sql.gold_curated_sql()).fetchall()}
-    dct = {tuple(r[:6]): r for r in con.execute(oracle_sql.GOLD_DIRECT_SQL).fetchall()}
+    cur = {tuple(r[:6]): r for r in con.execute(plain_sql.gold_curated_sql()).fetchall()}
+    dct = {tuple(r[:6]): r for r in con.execute(plain_sql.GOLD_DIRECT_SQL).fetchall()}
     expected = []
 
     def val(row, i):

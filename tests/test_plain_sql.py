@@ -1,20 +1,20 @@
-"""Each query whose result plain SQL can state agrees with its SQL run on DuckDB."""
+"""Each query whose result plain SQL can state agrees with that SQL run on DuckDB."""
 
 import pytest
 
-from contrail.plans import (drop_reports, gold_reports, jobs, oracle_sql, raw_reports, revision_reports,
+from contrail.plans import (drop_reports, gold_reports, jobs, plain_sql, raw_reports, revision_reports,
                             silver_reports)
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
-    (jobs.silver_curated, oracle_sql.SILVER_CURATED_SQL),
-    (jobs.silver_direct, oracle_sql.SILVER_DIRECT_SQL),
-    (jobs.gold_curated, oracle_sql.gold_curated_sql()),
-    (jobs.gold_direct, oracle_sql.GOLD_DIRECT_SQL),
-    (jobs.refresh_layers_curated, oracle_sql.REFRESH_LAYERS_CURATED_SQL),
-    (jobs.dedup_raw_rows, oracle_sql.DEDUP_RAW_ROWS_SQL),
-    (jobs.nullify_na_tokens, oracle_sql.NULLIFY_NA_TOKENS_SQL),
-    (jobs.route_flight_counts, oracle_sql.ROUTE_FLIGHT_COUNTS_SQL),
+    (jobs.silver_curated, plain_sql.SILVER_CURATED_SQL),
+    (jobs.silver_direct, plain_sql.SILVER_DIRECT_SQL),
+    (jobs.gold_curated, plain_sql.gold_curated_sql()),
+    (jobs.gold_direct, plain_sql.GOLD_DIRECT_SQL),
+    (jobs.refresh_layers_curated, plain_sql.REFRESH_LAYERS_CURATED_SQL),
+    (jobs.dedup_raw_rows, plain_sql.DEDUP_RAW_ROWS_SQL),
+    (jobs.nullify_na_tokens, plain_sql.NULLIFY_NA_TOKENS_SQL),
+    (jobs.route_flight_counts, plain_sql.ROUTE_FLIGHT_COUNTS_SQL),
     (drop_reports.bronze_row_count, drop_reports.BRONZE_ROW_COUNT_SQL),
     (drop_reports.resend_file_detection, drop_reports.RESEND_FILE_DETECTION_SQL),
     (silver_reports.origin_departure_delays, silver_reports.ORIGIN_DEPARTURE_DELAYS_SQL),
@@ -53,7 +53,7 @@ CASES = [
 
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, data_root, which, query, sql):
+def test_query_matches_plain_sql(spark, data_root, which, query, sql):
     base = f"{data_root}/{which}"
     expected = duck(base).execute(sql).df()
     got = query(spark, base)
