@@ -5,11 +5,7 @@ from ``SILVER_CURATED_CTE``, the curated cleaning rules written as plain SQL ove
 ``flights`` view. Tests run them on DuckDB and compare with the Spark results.
 """
 
-_MEASURES = (
-    "DEP_TIME", "DEP_DELAY", "ARR_TIME", "ARR_DELAY", "DISTANCE", "CRS_ELAPSED_TIME",
-    "ELAPSED_TIME", "AIR_TIME", "DELAY_DUE_CARRIER", "DELAY_DUE_WEATHER", "DELAY_DUE_NAS",
-    "DELAY_DUE_SECURITY", "DELAY_DUE_LATE_AIRCRAFT",
-)
+from contrail.schema import NA_TOKENS, RAW_COLUMNS
 
 
 def _m(c: str) -> str:
@@ -130,16 +126,9 @@ GROUP BY 1, 2, 3, 4, 5, 6"""
 
 DEDUP_RAW_ROWS_SQL = "SELECT DISTINCT * FROM flights"
 
-_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
-           "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
-_RAW = ("FL_DATE", "AIRLINE", "AIRLINE_DOT", "AIRLINE_CODE", "DOT_CODE", "FL_NUMBER", "ORIGIN", "ORIGIN_CITY",
-        "DEST", "DEST_CITY", "CRS_DEP_TIME", "DEP_TIME", "DEP_DELAY", "TAXI_OUT", "WHEELS_OFF", "WHEELS_ON",
-        "TAXI_IN", "CRS_ARR_TIME", "ARR_TIME", "ARR_DELAY", "CANCELLED", "CANCELLATION_CODE", "DIVERTED",
-        "CRS_ELAPSED_TIME", "ELAPSED_TIME", "AIR_TIME", "DISTANCE", "DELAY_DUE_CARRIER", "DELAY_DUE_WEATHER",
-        "DELAY_DUE_NAS", "DELAY_DUE_SECURITY", "DELAY_DUE_LATE_AIRCRAFT")
-_TOKEN_LIST = ", ".join("'" + t + "'" for t in _TOKENS)
+_TOKEN_LIST = ", ".join("'" + t + "'" for t in NA_TOKENS)
 NULLIFY_NA_TOKENS_SQL = "SELECT " + ", ".join(
-    f"CASE WHEN {c} IN ({_TOKEN_LIST}) THEN NULL ELSE {c} END AS {c}" for c in _RAW) + " FROM flights"
+    f"CASE WHEN {c} IN ({_TOKEN_LIST}) THEN NULL ELSE {c} END AS {c}" for c in RAW_COLUMNS) + " FROM flights"
 
 BRONZE_CURATED_CTE = "bronze AS (" + NULLIFY_NA_TOKENS_SQL + ")"
 

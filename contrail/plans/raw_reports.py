@@ -13,23 +13,16 @@ from contrail.schema import CURATED, DIRECT, MEASURE_COLUMNS, NA_TOKENS, RAW_COL
 from contrail.sources import catalog, tables
 
 
-# Measure columns in the order the audit reports them.
-AUDITED_MEASURES = (
-    "DEP_TIME", "DEP_DELAY", "ARR_TIME", "ARR_DELAY", "CANCELLED", "DIVERTED",
-    "CRS_ELAPSED_TIME", "ELAPSED_TIME", "AIR_TIME", "DISTANCE", "DELAY_DUE_CARRIER",
-    "DELAY_DUE_WEATHER", "DELAY_DUE_NAS", "DELAY_DUE_SECURITY", "DELAY_DUE_LATE_AIRCRAFT",
-)
-assert set(AUDITED_MEASURES) == set(MEASURE_COLUMNS)
 
 
 def audit_nan_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per measure column, raw rows holding the text NaN and rows holding NULL."""
-    return audits.token_and_null_counts(tables.flights(spark, base_dir), AUDITED_MEASURES, "NaN")
+    return audits.token_and_null_counts(tables.flights(spark, base_dir), MEASURE_COLUMNS, "NaN")
 
 
 AUDIT_NAN_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, COUNT(*) FILTER (WHERE {c} = 'NaN') AS nan_rows, "
-    f"COUNT(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM flights" for c in AUDITED_MEASURES)
+    f"COUNT(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM flights" for c in MEASURE_COLUMNS)
 
 
 def na_token_census(spark: SparkSession, base_dir: str) -> DataFrame:
