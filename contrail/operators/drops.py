@@ -39,18 +39,22 @@ def _field(fields: Column, index: Column) -> Column:
     return F.when(index > 0, F.try_element_at(fields, index))
 
 
-def records_by_name(drops: DataFrame, keep_source: bool = False) -> DataFrame:
+def records_by_name(drops: DataFrame, keep_source: bool = False, keep_delivery: bool = False) -> DataFrame:
     """Records bound to the 32 raw columns by their file's header names (case and BOM ignored).
 
     Empty fields are NULL, other text is kept exactly; missing trailing fields are NULL
-    and fields the header does not name are dropped.
+    and fields the header does not name are dropped. ``keep_source`` adds source_path and
+    source_line_no, ``keep_delivery`` the file's delivered_at.
     """
     heads = broadcast_if_small(header_names(drops))
-    recs = data_lines(drops).select("path", "line_no", csvtext.parse_fields(F.col("line")).alias("f"))
+    recs = data_lines(drops).select("path", "line_no", "delivered_at",
+                                    csvtext.parse_fields(F.col("line")).alias("f"))
     joined = recs.join(heads, "path", "left")
     cols = [_field(F.col("f"), F.array_position(F.col("names"), c).cast("int")).alias(c) for c in RAW_COLUMNS]
     if keep_source:
         cols += [F.col("path").alias("source_path"), F.col("line_no").cast("int").alias("source_line_no")]
+    if keep_delivery:
+        cols.append(F.col("delivered_at"))
     return joined.select(*cols)
 
 

@@ -44,16 +44,18 @@ def route_rank_within_airline(spark: SparkSession, base_dir: str, top: int = 3)
 def worst_routes(spark: SparkSession, base_dir: str, by: str, k: int = 10) -> DataFrame:
     """The ``k`` routes of curated gold worst by mean arrival delay or by cancellation rate.
 
-    Ties go to the other metric, then the six keys. Curated gold hides routes without
-    any arrival delay, such as fully cancelled ones, so the cancellation ranking can
-    miss the very worst routes; the direct profile keeps them.
+    Ties go to the other metric (NULL last), then the six keys ascending (NULL first).
+    Curated gold hides routes with fewer than 10 flights or without any arrival delay,
+    such as fully cancelled ones, so they never appear. ``orderBy`` + ``limit`` runs as a
+    per-partition top-k and a merge of at most ``k`` rows per partition.
     """
     g = curated_route_stats(spark, base_dir)
     metric, other = (("avg_arr_delay_min", "cancellation_rate_pct") if by == "arrival_delay"
                      else ("cancellation_rate_pct", "avg_arr_delay_min"))
-    order = [F.desc_nulls_last(metric), F.desc_nulls_last(other)] + [F.asc_nulls_last(k_) for k_ in ROUTE_KEYS]
+    order = [F.desc_nulls_last(metric), F.desc_nulls_last(other)] + [F.asc_nulls_first(c) for c in ROUTE_KEYS]
     top = g.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select("rank", *ROUTE_KEYS, "total_flights", "avg_arr_delay_min", "cancellation_rate_pct")
 
 
 def worst_routes_by_arrival_delay(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -108,14 +110,15 @@ SELECT * FROM (
     CAST(rank() OVER (PARTITION BY airline_code ORDER BY avg_arr_delay_min DESC NULLS LAST) AS INTEGER) AS route_rank
   FROM gold) WHERE route_rank <= 3""")
 
-_WORST_ORDER = ("{m} DESC NULLS LAST, {o} DESC NULLS LAST, airline ASC NULLS LAST, airline_code ASC NULLS LAST, "
-                "origin ASC NULLS LAST, origin_city ASC NULLS LAST, dest ASC NULLS LAST, dest_city ASC NULLS LAST")
+_WORST_ORDER = ("{m} DESC NULLS LAST, {o} DESC NULLS LAST, airline ASC NULLS FIRST, airline_code ASC NULLS FIRST, "
+                "origin ASC NULLS FIRST, origin_city ASC NULLS FIRST, dest ASC NULLS FIRST, dest_city ASC NULLS FIRST")
 
 
 def _worst_sql(metric: str, other: str) -> str:
     order = _WORST_ORDER.format(m=metric, o=other)
-    return with_gold(f"SELECT *, CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank "
-                     f"FROM gold ORDER BY {order} LIMIT 10")
+    return with_gold(f"SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank, airline, "
+                     f"airline_code, origin, origin_city, dest, dest_city, total_flights, avg_arr_delay_min, "
+                     f"cancellation_rate_pct FROM gold ORDER BY {order} LIMIT 10")
 
 
 WORST_ROUTES_BY_ARRIVAL_DELAY_SQL = _worst_sql("avg_arr_delay_min", "cancellation_rate_pct")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import drops as D
-from contrail.operators.cleaning import nullify_tokens, silver
+from contrail.operators.cleaning import silver
 from contrail.operators.joins import broadcast_if_small
 from contrail.operators.route_stats import curated_gold
 from contrail.plans.jobs import layer_tables
@@ -69,7 +69,10 @@ def ingest_tables(spark: SparkSession, name: str = "flights_incremental") -> tup
 
 
 def validated_records(drops: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records, rejected): valid data lines bound by header name, and rejected lines with reasons."""
+    """(records, rejected): valid data lines bound by header name, and rejected lines with reasons.
+
+    Empty fields are NULL; other text, NaN included, is kept for the cleaning rules.
+    """
     classified = D.classify_lines(drops)
     rejected = classified.where(F.col("reason").isNotNull()).select(
         "path", F.col("line_no").cast("int").alias("line_no"), "reason", "line")
@@ -80,16 +83,18 @@ def validated_records(drops: DataFrame) -> tuple[DataFrame, DataFrame]:
 def validated_drop_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw -> silver -> gold of the curated profile straight from the delivered files.
 
-    Invalid lines go to a quarantine table with their reason instead of failing the
-    run; valid records are stored as raw text with missing-value tokens as NULL, then
-    cleaned and aggregated. Returns the gold table.
+    Every record goes to the raw table as text; lines failing validation go to a
+    quarantine table with their reason instead of failing the run; silver is cleaned
+    from the valid records and gold aggregated from silver. Returns the gold table;
+    a rerun leaves all four tables unchanged.
     """
     t = layer_tables(spark, CURATED)
     ns_b, ns_s, ns_g = (x.split(".")[0] for x in (t.bronze, t.silver, t.gold))
-    records, rejected = validated_records(tables.flight_drops(spark, base_dir))
+    drops = tables.flight_drops(spark, base_dir)
+    records, rejected = validated_records(drops)
+    catalog.replace_table(D.records_by_name(drops, keep_source=True), f"{ns_b}.flights_delivered")
     catalog.replace_table(rejected, f"{ns_b}.flights_quarantine")
-    catalog.replace_table(nullify_tokens(records), f"{ns_b}.flights_validated")
-    catalog.replace_table(silver(spark.table(f"{ns_b}.flights_validated"), CURATED), f"{ns_s}.flights_validated")
+    catalog.replace_table(silver(records, CURATED), f"{ns_s}.flights_validated")
     catalog.replace_table(curated_gold(spark.table(f"{ns_s}.flights_validated")),
                           f"{ns_g}.airline_route_stats_validated")
     return spark.table(f"{ns_g}.airline_route_stats_validated")
@@ -121,7 +126,7 @@ def daily_chain_run(spark: SparkSession, drops: DataFrame, chain: dict[str, str]
     # Flight months of this run's files: at most one row per calendar month.
     months = (spark.table(chain["raw"]).where(F.col("ingest_run") == run)
               .select(month.alias("fl_month")).where(F.col("fl_month").isNotNull()).distinct())
-    cleaned = silver(nullify_tokens(raw.select(*RAW_COLUMNS)), CURATED).withColumn(
+    cleaned = silver(raw.select(*RAW_COLUMNS), CURATED).withColumn(
         "fl_month", F.trunc("fl_date", "month"))
     touched = cleaned.join(F.broadcast(months), "fl_month", "left_semi")
     if not catalog.table_exists(spark, chain["silver"]):

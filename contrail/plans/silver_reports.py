@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.operators import aggregates as A
 from contrail.operators.cleaning import silver
-from contrail.plans.plain_sql import with_silver
+from contrail.operators.route_stats import mean2, rate_pct
+from contrail.plans.plain_sql import round2, with_silver
 from contrail.schema import CURATED, DELAY_CAUSE_COLUMNS
 from contrail.sources import tables
 
@@ -370,56 +372,56 @@ SELECT COUNT(*) AS total_rows,
 FROM silver""")
 
 
-def yearly_route_delay_change(spark: SparkSession, base_dir: str, min_arrivals: int = 10) -> DataFrame:
+def yearly_route_delay_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Year-over-year change in mean arrival delay per airline code and directed route.
 
-    One row per route and year that has at least ``min_arrivals`` arrivals and whose
-    previous calendar year also has; the change is this year's mean minus last year's.
+    One row per route and calendar year with at least one row; the previous year's mean
+    is taken only from the year immediately before. The lag runs over the aggregated
+    (route, year) rows, one route per window partition.
     """
-    s = curated_silver(spark, base_dir).where(F.col("arr_delay").isNotNull())
+    s = curated_silver(spark, base_dir)
     keys = ["airline_code", "origin", "dest"]
     yearly = s.groupBy(*keys, F.year("fl_date").alias("year")).agg(
-        F.count(F.lit(1)).alias("arrivals"), A.mean_double(F.col("arr_delay")).alias("mean_arr_delay"))
-    yearly = yearly.where(F.col("arrivals") >= min_arrivals)
+        F.count(F.lit(1)).alias("flights"), A.mean_double(F.col("arr_delay")).alias("avg_arr_delay_min"))
     w = Window.partitionBy(*keys).orderBy("year")
-    prev_year = F.lag("year").over(w)
-    prev_mean = F.lag("mean_arr_delay").over(w)
-    out = yearly.select(*keys, "year", "arrivals", "mean_arr_delay",
-                        prev_year.alias("_py"), prev_mean.alias("prev_mean_arr_delay"))
-    out = out.where(F.col("_py") == F.col("year") - 1)
-    return out.select(*keys, "year", "arrivals", "mean_arr_delay", "prev_mean_arr_delay",
-                      (F.col("mean_arr_delay") - F.col("prev_mean_arr_delay")).alias("change_min"))
+    prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("avg_arr_delay_min").over(w))
+    out = yearly.withColumn("prev_avg_arr_delay_min", prev)
+    return out.select(*keys, "year", "flights", "avg_arr_delay_min", "prev_avg_arr_delay_min",
+                      (F.col("avg_arr_delay_min") - F.col("prev_avg_arr_delay_min")).alias("change_min"))
 
 
 YEARLY_ROUTE_DELAY_CHANGE_SQL = with_silver("""
-WITH y AS (SELECT airline_code, origin, dest, CAST(year(fl_date) AS INTEGER) AS year, COUNT(*) AS arrivals,
-                  AVG(arr_delay)::DOUBLE AS mean_arr_delay
-           FROM silver WHERE arr_delay IS NOT NULL GROUP BY 1, 2, 3, 4 HAVING COUNT(*) >= 10)
-SELECT c.airline_code, c.origin, c.dest, c.year, c.arrivals, c.mean_arr_delay,
-  p.mean_arr_delay AS prev_mean_arr_delay, c.mean_arr_delay - p.mean_arr_delay AS change_min
-FROM y c JOIN y p ON c.airline_code IS NOT DISTINCT FROM p.airline_code AND c.origin = p.origin
+WITH y AS (SELECT airline_code, origin, dest, CAST(year(fl_date) AS INTEGER) AS year, COUNT(*) AS flights,
+                  AVG(arr_delay)::DOUBLE AS avg_arr_delay_min
+           FROM silver GROUP BY 1, 2, 3, 4)
+SELECT c.airline_code, c.origin, c.dest, c.year, c.flights, c.avg_arr_delay_min,
+  p.avg_arr_delay_min AS prev_avg_arr_delay_min, c.avg_arr_delay_min - p.avg_arr_delay_min AS change_min
+FROM y c LEFT JOIN y p ON c.airline_code IS NOT DISTINCT FROM p.airline_code AND c.origin = p.origin
   AND c.dest = p.dest AND p.year = c.year - 1""")
 
 
+
 def worst_airlines(spark: SparkSession, base_dir: str, by: str, k: int = 10) -> DataFrame:
     """The ``k`` airlines (name and code) worst by mean arrival delay or cancellation rate.
 
     Computed from all cleaned flights rather than gold, whose means are rounded and
-    leave out small routes. Ties go to the other metric, then the keys.
+    leave out small routes. Means and rates are exact, rounded to 2 places. Ties go to
+    the other metric (NULL last), then airline and code ascending (NULL first).
     """
     s = curated_silver(spark, base_dir)
     agg = s.groupBy("airline", "airline_code").agg(
-        F.count(F.lit(1)).alias("total_flights"),
-        F.count("arr_delay").alias("arrivals"),
-        A.mean_double(F.col("arr_delay")).alias("avg_arr_delay_min"),
-        A.pct(F.sum("cancelled"), F.count(F.lit(1))).alias("cancellation_rate_pct"))
+        F.count(F.lit(1)).alias("flights"),
+        mean2(F.col("arr_delay")).alias("avg_arr_delay_min"),
+        rate_pct(F.sum("cancelled"), F.count(F.lit(1))).alias("cancellation_rate_pct"))
     metric, other = (("avg_arr_delay_min", "cancellation_rate_pct") if by == "arrival_delay"
                      else ("cancellation_rate_pct", "avg_arr_delay_min"))
-    ordered = agg.orderBy(F.desc_nulls_last(metric), F.desc_nulls_last(other),
-                          F.asc_nulls_last("airline"), F.asc_nulls_last("airline_code")).limit(k)
-    return ordered.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.desc_nulls_last(metric), F.desc_nulls_last(other),
-                       F.asc_nulls_last("airline"), F.asc_nulls_last("airline_code"))))
+    order = [F.desc_nulls_last(metric), F.desc_nulls_last(other),
+             F.asc_nulls_first("airline"), F.asc_nulls_first("airline_code")]
+    top = agg.orderBy(*order).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select("rank", "airline", "airline_code", "flights",
+                         F.col("avg_arr_delay_min").cast(T.DecimalType(15, 2)).alias("avg_arr_delay_min"),
+                         F.col("cancellation_rate_pct").cast(T.DecimalType(29, 2)).alias("cancellation_rate_pct"))
 
 
 def worst_airlines_by_arrival_delay(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -431,14 +433,15 @@ def worst_airlines_by_cancellation_rate(spark: SparkSession, base_dir: str, k: i
 
 
 def _worst_airlines_sql(metric: str, other: str) -> str:
-    order = (f"{metric} DESC NULLS LAST, {other} DESC NULLS LAST, airline ASC NULLS LAST, "
-             f"airline_code ASC NULLS LAST")
+    order = (f"{metric} DESC NULLS LAST, {other} DESC NULLS LAST, airline ASC NULLS FIRST, "
+             f"airline_code ASC NULLS FIRST")
     return with_silver(f"""
-WITH a AS (SELECT airline, airline_code, COUNT(*) AS total_flights, COUNT(arr_delay) AS arrivals,
-             AVG(arr_delay)::DOUBLE AS avg_arr_delay_min,
-             100.0 * SUM(cancelled)::DOUBLE / COUNT(*) AS cancellation_rate_pct
+WITH a AS (SELECT airline, airline_code, COUNT(*) AS flights,
+             {round2('SUM(arr_delay)', 'COUNT(arr_delay)')} AS avg_arr_delay_min,
+             {round2('100 * SUM(cancelled)', 'COUNT(*)')} AS cancellation_rate_pct
            FROM silver GROUP BY airline, airline_code)
-SELECT *, CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank FROM a ORDER BY {order} LIMIT 10""")
+SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank, airline, airline_code, flights,
+  avg_arr_delay_min, cancellation_rate_pct FROM a ORDER BY {order} LIMIT 10""")
 
 
 WORST_AIRLINES_BY_ARRIVAL_DELAY_SQL = _worst_airlines_sql("avg_arr_delay_min", "cancellation_rate_pct")

@@ -54,7 +54,7 @@ def stream_drop_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_route_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running per-route flights, cancellations and mean arrival delay from the delivered-file stream."""
+    """Running per-route flights, cancellations, arrivals and mean arrival delay from the delivered-file stream."""
     ns = layer_tables(spark, CURATED).gold.split(".")[0]
     table = f"{ns}.route_stream_partials_{_tag(base_dir)}"
     source = tables.stream_path(base_dir, "flight_drops")

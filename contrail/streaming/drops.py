@@ -16,9 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from contrail.operators import drops as D
 from contrail.operators.aggregates import count_if
-from contrail.operators.cleaning import nullify_tokens
-from contrail.operators.route_stats import RAW_ROUTE_KEYS
-from contrail.schema import RAW_COLUMNS, ROUTE_KEYS
+from contrail.schema import RAW_COLUMNS
 from contrail.sources.catalog import quote
 
 DROPS_SCHEMA = T.StructType([
@@ -67,9 +65,28 @@ def start_drop_ingest(spark: SparkSession, source: str, raw_table: str, checkpoi
     return writer.start()
 
 
-ROUTE_PARTIALS_DDL = ", ".join([f"`{k}` STRING" for k in ROUTE_KEYS]
-                               + ["flights BIGINT", "cancelled DOUBLE", "arrivals BIGINT",
-                                  "arr_delay_sum DOUBLE", "ingest_batch BIGINT"])
+ROUTE_KEYS_STREAM = ("airline_code", "origin", "dest")
+ROUTE_PARTIALS_DDL = ", ".join([f"`{k}` STRING" for k in ROUTE_KEYS_STREAM]
+                               + ["flights BIGINT", "cancelled_flights BIGINT", "arrivals BIGINT",
+                                  "arr_delay_sum DOUBLE", "last_delivered_at TIMESTAMP", "ingest_batch BIGINT"])
+
+
+def valid_records(batch: DataFrame) -> DataFrame:
+    """Records of ``batch`` that pass line validation, bound by header name, with delivery time."""
+    rejected = D.classify_lines(batch).where(F.col("reason").isNotNull()).select("path", "line_no")
+    valid_lines = batch.join(rejected, ["path", "line_no"], "left_anti")
+    return D.records_by_name(valid_lines, keep_delivery=True)
+
+
+def route_partials(records: DataFrame) -> DataFrame:
+    """Per (airline code, origin, dest): records, cancelled ones, arrivals, delay sum, last delivery."""
+    arr = F.when(F.col("ARR_DELAY") != "NaN", F.col("ARR_DELAY")).cast("double")
+    canc = F.when(F.col("CANCELLED") != "NaN", F.col("CANCELLED")).cast("double")
+    part = records.groupBy(*[F.col(k.upper()).alias(k) for k in ROUTE_KEYS_STREAM]).agg(
+        F.count(F.lit(1)).alias("flights"), count_if(canc == 1).alias("cancelled_flights"),
+        count_if(arr.isNotNull()).alias("arrivals"), F.sum(arr).alias("arr_delay_sum"),
+        F.max("delivered_at").alias("last_delivered_at"))
+    return part
 
 
 def start_route_stats(spark: SparkSession, source: str, partials_table: str, checkpoint: str,
@@ -77,23 +94,15 @@ def start_route_stats(spark: SparkSession, source: str, partials_table: str, che
     """Keep per-route partial figures of each micro-batch of delivered files.
 
     Every batch reduces its valid records to one row per route and writes them to its
-    own partition; running figures are the sum over all partitions (``route_totals``).
+    own partition; running figures are the sums over all partitions (``route_totals``),
+    so a replayed batch rewrites its own partition and nothing is counted twice.
     Lines that fail validation are left out instead of failing the stream.
     """
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(partials_table)} ({ROUTE_PARTIALS_DDL}) USING parquet "
               f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (ingest_batch)")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        valid_lines = batch.join(
-            D.classify_lines(batch).where(F.col("reason").isNotNull()).select("path", "line_no"),
-            ["path", "line_no"], "left_anti")
-        recs = nullify_tokens(D.records_by_name(valid_lines))
-        arr = F.nullif(F.col("ARR_DELAY"), F.lit("NaN")).cast("double")
-        canc = F.nullif(F.col("CANCELLED"), F.lit("NaN")).cast("double")
-        part = recs.groupBy(*RAW_ROUTE_KEYS).agg(
-            F.count(F.lit(1)).alias("flights"), F.sum(canc).alias("cancelled"),
-            count_if(arr.isNotNull()).alias("arrivals"), F.sum(arr).alias("arr_delay_sum"))
-        part = part.toDF(*ROUTE_KEYS, "flights", "cancelled", "arrivals", "arr_delay_sum")
+        part = route_partials(valid_records(batch))
         write_batch_partition(part.withColumn("ingest_batch", F.lit(batch_id).cast("bigint")), partials_table)
 
     writer = drop_stream(spark, source).writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
@@ -103,8 +112,10 @@ def start_route_stats(spark: SparkSession, source: str, partials_table: str, che
 
 def route_totals(partials: DataFrame) -> DataFrame:
     """Running per-route figures: sums of the per-batch partials, with the mean arrival delay."""
-    agg = partials.groupBy(*ROUTE_KEYS).agg(
-        F.sum("flights").alias("flights"), F.sum("cancelled").alias("cancelled"),
-        F.sum("arrivals").alias("arrivals"), F.sum("arr_delay_sum").alias("_s"))
-    return agg.select(*ROUTE_KEYS, "flights", "cancelled", "arrivals",
-                      F.when(F.col("arrivals") > 0, F.col("_s") / F.col("arrivals")).alias("avg_arr_delay_min"))
+    agg = partials.groupBy(*ROUTE_KEYS_STREAM).agg(
+        F.sum("flights").alias("flights"), F.sum("cancelled_flights").alias("cancelled_flights"),
+        F.sum("arrivals").alias("arrivals"), F.sum("arr_delay_sum").alias("_s"),
+        F.max("last_delivered_at").alias("last_delivered_at"))
+    return agg.select(*ROUTE_KEYS_STREAM, "flights", "cancelled_flights", "arrivals",
+                      F.when(F.col("arrivals") > 0, F.col("_s") / F.col("arrivals")).alias("avg_arr_delay_min"),
+                      "last_delivered_at")

@@ -175,3 +175,48 @@ def test_profile_diff_matches_both_gold_statements(spark, small_dir):
     got = gold_reports.profile_gold_diff(spark, small_dir)
     assert got.columns[:6] == keys
     assert_same_rows(got, pd.DataFrame(expected))
+
+
+def test_stream_route_stats_match_python(spark, small_dir):
+    import pandas as pd
+    from contrail.plans import stream_jobs
+    acc = {}
+    for path, rows in drops_by_file(small_dir).items():
+        names = [n.upper() for n in fields_of(rows[0]["line"].lstrip("﻿"))]
+        for r in rows[1:]:
+            if r["line"] == "" or reason_of(r["line"]) is not None:
+                continue
+            f = fields_of(r["line"])
+            rec = {c: (f[names.index(c)] if c in names and names.index(c) < len(f) else "") for c in RAW_COLUMNS}
+            key = tuple(rec[c] or None for c in ("AIRLINE_CODE", "ORIGIN", "DEST"))
+            a = acc.setdefault(key, [0, 0, 0, 0.0, None])
+            a[0] += 1
+            if rec["CANCELLED"] not in ("", "NaN") and float(rec["CANCELLED"]) == 1:
+                a[1] += 1
+            if rec["ARR_DELAY"] not in ("", "NaN"):
+                a[2] += 1
+                a[3] += float(rec["ARR_DELAY"])
+            a[4] = r["delivered_at"] if a[4] is None else max(a[4], r["delivered_at"])
+    expected = pd.DataFrame([list(k) + [a[0], a[1], a[2], (a[3] / a[2]) if a[2] else None, a[4]]
+                             for k, a in acc.items()])
+    assert_same_rows(stream_jobs.stream_route_stats(spark, small_dir), expected)
+
+
+def test_validated_refresh_matches_sql_over_python_records(spark, small_dir):
+    import duckdb
+    import pandas as pd
+    from contrail.plans import ingest
+    recs = []
+    for path, rows in drops_by_file(small_dir).items():
+        names = [n.upper() for n in fields_of(rows[0]["line"].lstrip("﻿"))]
+        for r in rows[1:]:
+            if r["line"] == "" or reason_of(r["line"]) is not None:
+                continue
+            f = fields_of(r["line"])
+            rec = [f[names.index(c)] if c in names and names.index(c) < len(f) else None for c in RAW_COLUMNS]
+            recs.append([None if v == "" else v for v in rec])
+    valid = pd.DataFrame(recs, columns=list(RAW_COLUMNS), dtype=object)
+    con = duckdb.connect()
+    con.register("flights", valid)
+    expected = con.execute(plain_sql.gold_curated_sql()).df()
+    assert_same_rows(ingest.validated_drop_refresh(spark, small_dir), expected)
