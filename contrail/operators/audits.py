@@ -29,8 +29,10 @@ def token_and_null_counts(df: DataFrame, columns: Sequence[str], token: str) ->
 def token_census(df: DataFrame, columns: Sequence[str], tokens: Sequence[str]) -> DataFrame:
     """(column_name, token, cells) for every token or NULL occurring in each column.
 
-    Each row is unpivoted to (column, cell) pairs, kept only when the cell is NULL or a
-    token, and counted with partial aggregation; the distinct pairs are few.
+    Each row is unpivoted to (column, cell) pairs inside the scan's stage and kept only
+    when the cell is NULL or a token, so almost every pair is dropped at once; partial
+    aggregation then leaves one row per (column, token) per task before the exchange.
+    Measured faster than one wide aggregate with a counter per (column, token).
     """
     cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("cell"))
                                 for c in columns]))

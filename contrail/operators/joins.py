@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows up to which a lookup side is broadcast; beyond it the join shuffles both sides
-# and adaptive execution splits skewed partitions.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# and adaptive execution splits skewed partitions. The lookup sides used here are file
+# headers (about 500 bytes a row) and load-log entries, so the cap keeps a broadcast
+# near 50 MB at most.
+DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def broadcast_if_small(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
