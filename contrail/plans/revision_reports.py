@@ -9,7 +9,7 @@ from contrail.functions import convert
 from contrail.operators import revisions as R
 from contrail.operators.cleaning import silver
 from contrail.operators.route_stats import GOLD_COLUMNS, curated_gold
-from contrail.plans import gold_store
+from contrail.plans import gold_store, plain_sql
 from contrail.plans.jobs import layer_tables
 from contrail.schema import CURATED, FLIGHT_KEY
 from contrail.sources import catalog, tables
@@ -97,3 +97,41 @@ WITH m AS (SELECT DISTINCT ON (revision_id) revision_id, source,
 SELECT source, CASE WHEN lag_s < 86400 THEN 'under_1d' WHEN lag_s < 30 * 86400 THEN '1d_to_30d'
   ELSE 'over_30d' END AS bucket, COUNT(DISTINCT revision_id) AS revisions, MAX(lag_s / 3600.0) AS max_lag_hours
 FROM m GROUP BY 1, 2"""
+
+
+_LATEST_CTE = """
+m AS (SELECT DISTINCT ON (revision_id) * REPLACE (upper(trim(airline_code)) AS airline_code)
+      FROM flight_revisions ORDER BY revision_id),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fl_date, airline_code, fl_number, origin, dest
+                                                       ORDER BY received_at DESC, revision_id DESC) AS rn FROM m)
+           WHERE rn = 1)"""
+
+_UPSERT_BODY = """
+SELECT s.fl_date, s.airline, s.airline_code, s.fl_number, s.origin, s.origin_city, s.dest, s.dest_city,
+  s.crs_dep_time, s.dep_time,
+  CASE WHEN l.revision_id IS NULL THEN s.dep_delay ELSE CAST(l.dep_delay AS DECIMAL(18,6)) END AS dep_delay,
+  s.crs_arr_time, s.arr_time,
+  CASE WHEN l.revision_id IS NULL THEN s.arr_delay ELSE CAST(l.arr_delay AS DECIMAL(18,6)) END AS arr_delay,
+  s.distance, s.crs_elapsed_time, s.elapsed_time, s.air_time,
+  CASE WHEN l.revision_id IS NULL THEN s.delay_due_carrier ELSE CAST(l.delay_causes.carrier AS DECIMAL(18,6)) END
+    AS delay_due_carrier,
+  CASE WHEN l.revision_id IS NULL THEN s.delay_due_weather ELSE CAST(l.delay_causes.weather AS DECIMAL(18,6)) END
+    AS delay_due_weather,
+  CASE WHEN l.revision_id IS NULL THEN s.delay_due_nas ELSE CAST(l.delay_causes.nas AS DECIMAL(18,6)) END
+    AS delay_due_nas,
+  CASE WHEN l.revision_id IS NULL THEN s.delay_due_security ELSE CAST(l.delay_causes.security AS DECIMAL(18,6)) END
+    AS delay_due_security,
+  CASE WHEN l.revision_id IS NULL THEN s.delay_due_late_aircraft
+       ELSE CAST(l.delay_causes.late_aircraft AS DECIMAL(18,6)) END AS delay_due_late_aircraft,
+  CASE WHEN l.revision_id IS NULL THEN s.cancelled WHEN l.status = 'cancelled' THEN 1 ELSE 0 END AS cancelled,
+  CASE WHEN l.revision_id IS NULL THEN s.cancellation_code ELSE l.cancellation_code END AS cancellation_code,
+  CASE WHEN l.revision_id IS NULL THEN s.diverted WHEN l.status = 'diverted' THEN 1 ELSE 0 END AS diverted
+FROM silver s LEFT JOIN latest l ON s.fl_date = l.fl_date AND upper(trim(s.airline_code)) = l.airline_code
+  AND s.fl_number = l.fl_number AND s.origin = l.origin AND s.dest = l.dest"""
+
+REVISIONS_UPSERT_SILVER_SQL = plain_sql.with_silver(f"WITH {_LATEST_CTE} {_UPSERT_BODY}")
+
+GOLD_AFTER_REVISIONS_SQL = (
+    f"WITH {plain_sql.SILVER_CURATED_CTE.replace('silver AS (', 'silver_raw AS (', 1)}, {_LATEST_CTE}, "
+    f"silver AS ({_UPSERT_BODY.replace('FROM silver s', 'FROM silver_raw s')}), "
+    f"{plain_sql.GOLD_CURATED_CTE.format(min_rows=10)} SELECT * FROM gold")

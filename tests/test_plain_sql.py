@@ -3,7 +3,7 @@
 import pytest
 
 from contrail.plans import (drop_reports, gold_reports, jobs, plain_sql, raw_reports, revision_reports,
-                            silver_reports)
+                            silver_reports, stream_jobs)
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
@@ -48,6 +48,10 @@ CASES = [
     (raw_reports.route_volume_heavy_hitters, raw_reports.ROUTE_VOLUME_HEAVY_HITTERS_SQL),
     (revision_reports.revisions_latest_per_flight, revision_reports.REVISIONS_LATEST_PER_FLIGHT_SQL),
     (revision_reports.revision_arrival_lag, revision_reports.REVISION_ARRIVAL_LAG_SQL),
+    (revision_reports.revisions_upsert_silver, revision_reports.REVISIONS_UPSERT_SILVER_SQL),
+    (revision_reports.gold_after_revisions, revision_reports.GOLD_AFTER_REVISIONS_SQL),
+    (stream_jobs.stream_gold_after_revisions, revision_reports.GOLD_AFTER_REVISIONS_SQL),
+    (stream_jobs.stream_revisions_latest, revision_reports.REVISIONS_LATEST_PER_FLIGHT_SQL),
 ]
 
 
