@@ -216,3 +216,14 @@ def merge_carrier_dimension(history: DataFrame, table: str) -> int:
     dim = incoming.select("airline_code", "airline_name", "valid_from",
                           F.date_sub(nxt, 1).alias("valid_to"), nxt.isNull().alias("is_current"))
     return catalog.replace_table(dim, table)
+
+
+CARRIER_NAME_HISTORY_SQL = """
+WITH f AS (SELECT AIRLINE_CODE AS airline_code, AIRLINE AS airline_name, CAST(FL_DATE AS DATE) AS d FROM flights
+           WHERE AIRLINE_CODE IS NOT NULL AND AIRLINE IS NOT NULL
+             AND regexp_full_match(FL_DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(FL_DATE AS DATE) IS NOT NULL),
+n AS (SELECT airline_code, airline_name, MIN(d) AS first_seen, MAX(d) AS last_seen, COUNT(*) AS rows
+      FROM f GROUP BY 1, 2),
+v AS (SELECT *, CAST(row_number() OVER (PARTITION BY airline_code ORDER BY first_seen, airline_name) AS INTEGER)
+        AS version FROM n)
+SELECT *, version = MAX(version) OVER (PARTITION BY airline_code) AS is_current FROM v"""

@@ -135,3 +135,26 @@ GOLD_AFTER_REVISIONS_SQL = (
     f"WITH {plain_sql.SILVER_CURATED_CTE.replace('silver AS (', 'silver_raw AS (', 1)}, {_LATEST_CTE}, "
     f"silver AS ({_UPSERT_BODY.replace('FROM silver s', 'FROM silver_raw s')}), "
     f"{plain_sql.GOLD_CURATED_CTE.format(min_rows=10)} SELECT * FROM gold")
+
+REVISION_ORPHANS_SQL = """
+WITH m AS (SELECT DISTINCT ON (revision_id) * REPLACE (upper(trim(airline_code)) AS airline_code)
+           FROM flight_revisions ORDER BY revision_id),
+k AS (SELECT DISTINCT CAST(FL_DATE AS DATE) AS fl_date, upper(trim(AIRLINE_CODE)) AS airline_code,
+        TRY_CAST(FL_NUMBER AS INTEGER) AS fl_number, ORIGIN AS origin, DEST AS dest
+      FROM flights WHERE regexp_full_match(FL_DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+        AND TRY_CAST(FL_DATE AS DATE) IS NOT NULL AND AIRLINE_CODE IS NOT NULL
+        AND TRY_CAST(FL_NUMBER AS INTEGER) IS NOT NULL AND ORIGIN IS NOT NULL AND DEST IS NOT NULL)
+SELECT revision_id, received_at, fl_date, airline_code, fl_number, origin, dest FROM m
+WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.fl_date = m.fl_date AND k.airline_code = m.airline_code
+  AND k.fl_number = m.fl_number AND k.origin = m.origin AND k.dest = m.dest)"""
+
+REVISION_STATUS_FLIPS_SQL = """
+WITH m AS (SELECT DISTINCT ON (revision_id) * REPLACE (upper(trim(airline_code)) AS airline_code)
+           FROM flight_revisions ORDER BY revision_id),
+c AS (SELECT *, lead(status) OVER w AS next_status, lead(received_at) OVER w AS next_at
+      FROM m WHERE status IN ('cancelled', 'reinstated')
+      WINDOW w AS (PARTITION BY fl_date, airline_code, fl_number, origin, dest ORDER BY received_at, revision_id)),
+f AS (SELECT * FROM c WHERE status = 'cancelled' AND next_status = 'reinstated')
+SELECT fl_date, airline_code, fl_number, origin, dest, arg_min(received_at, (received_at, revision_id)) AS cancelled_at,
+  arg_min(next_at, (received_at, revision_id)) AS reinstated_at, COUNT(*) AS flips
+FROM f GROUP BY fl_date, airline_code, fl_number, origin, dest"""

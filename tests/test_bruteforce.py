@@ -220,3 +220,58 @@ def test_validated_refresh_matches_sql_over_python_records(spark, small_dir):
     con.register("flights", valid)
     expected = con.execute(plain_sql.gold_curated_sql()).df()
     assert_same_rows(ingest.validated_drop_refresh(spark, small_dir), expected)
+
+
+def _network_edges(small_dir):
+    con = duck(small_dir)
+    rows = con.execute(f"WITH {plain_sql.SILVER_CURATED_CTE} SELECT origin, dest FROM silver").fetchall()
+    nodes = sorted({x for r in rows for x in r if x is not None})
+    edges = Counter((o, d) for o, d in rows if o is not None and d is not None and o != d)
+    return nodes, edges
+
+
+def test_components_on_flights_match_union_find(spark, small_dir):
+    from contrail.plans import network_reports
+    nodes, edges = _network_edges(small_dir)
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    members = defaultdict(list)
+    for n in nodes:
+        members[find(n)].append(n)
+    import pandas as pd
+    expected = pd.DataFrame([[n, min(members[find(n)]), len(members[find(n)])] for n in nodes])
+    assert_same_rows(network_reports.airport_connectivity_components(spark, small_dir), expected)
+
+
+def test_hub_rank_on_flights_matches_dense_power_iteration(spark, small_dir):
+    import numpy as np
+    from contrail.plans import network_reports
+    nodes, edges = _network_edges(small_dir)
+    idx = {n: i for i, n in enumerate(nodes)}
+    n = len(nodes)
+    w = np.zeros((n, n))
+    for (a, b), c in edges.items():
+        w[idx[a], idx[b]] = c
+    out = w.sum(1)
+    p = np.divide(w, out[:, None], out=np.zeros_like(w), where=out[:, None] > 0)
+    s = np.ones(n) / n
+    for _ in range(3000):
+        nxt = 0.15 / n + 0.85 * (s @ p + s[out == 0].sum() / n)
+        if np.abs(nxt - s).sum() < 1e-15:
+            s = nxt
+            break
+        s = nxt
+    got = {r.airport_code: (r.score, r.rank) for r in network_reports.airport_hub_rank(spark, small_dir).collect()}
+    assert set(got) == set(nodes)
+    for node in nodes:
+        assert abs(got[node][0] - s[idx[node]]) <= 1e-9 * max(1.0, s[idx[node]]) + 1e-12
+        assert got[node][1] == 1 + sum(1 for m in nodes if got[m][0] > got[node][0])

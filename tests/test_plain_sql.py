@@ -49,6 +49,9 @@ CASES = [
     (revision_reports.revisions_latest_per_flight, revision_reports.REVISIONS_LATEST_PER_FLIGHT_SQL),
     (revision_reports.revision_arrival_lag, revision_reports.REVISION_ARRIVAL_LAG_SQL),
     (revision_reports.revisions_upsert_silver, revision_reports.REVISIONS_UPSERT_SILVER_SQL),
+    (revision_reports.revision_orphans, revision_reports.REVISION_ORPHANS_SQL),
+    (revision_reports.revision_status_flips, revision_reports.REVISION_STATUS_FLIPS_SQL),
+    (raw_reports.carrier_name_history, raw_reports.CARRIER_NAME_HISTORY_SQL),
     (revision_reports.gold_after_revisions, revision_reports.GOLD_AFTER_REVISIONS_SQL),
     (stream_jobs.stream_gold_after_revisions, revision_reports.GOLD_AFTER_REVISIONS_SQL),
     (stream_jobs.stream_revisions_latest, revision_reports.REVISIONS_LATEST_PER_FLIGHT_SQL),
