@@ -60,10 +60,13 @@ def merge_revisions(spark: SparkSession, silver_table: str, latest: DataFrame,
 def gold_after_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Route statistics after the corrections are merged; only touched airline partitions are rewritten."""
     s, latest = _silver_and_latest(spark, base_dir)
-    ns = layer_tables(spark, CURATED).gold
-    table = f"{ns}_after_revisions"
-    gold_store.store_by_airline(curated_gold(s), table)
-    gold_store.refresh_touched_partitions(spark, table, s, latest)
+    t = layer_tables(spark, CURATED)
+    table, silver_table = f"{t.gold}_after_revisions", f"{t.silver}_for_revisions"
+    # The cleaned rows are stored once and read by the initial gold and by the refresh.
+    catalog.replace_table(s, silver_table)
+    stored = spark.table(silver_table)
+    gold_store.store_by_airline(curated_gold(stored), table)
+    gold_store.refresh_touched_partitions(spark, table, stored, latest)
     return spark.table(table).select(*GOLD_COLUMNS)
 
 
