@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from contrail.functions import convert
 from contrail.operators import audits
-from contrail.operators.cleaning import dedup, require, silver
-from contrail.operators.route_stats import curated_gold, direct_gold
-from contrail.schema import CURATED, DIRECT, MEASURE_COLUMNS, NA_TOKENS, RAW_COLUMNS
+from contrail.operators import aggregates as A
+from contrail.operators.cleaning import all_present, dedup, silver
+from contrail.operators.route_stats import RAW_ROUTE_KEYS
+from contrail.schema import CURATED, MEASURE_COLUMNS, NA_TOKENS, RAW_COLUMNS, ROUTE_KEYS
 from contrail.sources import catalog, tables
 
 
@@ -84,26 +85,40 @@ def legacy_date_parse_parity(spark: SparkSession, base_dir: str) -> DataFrame:
 def layer_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts through each cleaning stage of both profiles, as one row.
 
+    Three passes instead of one per count: the raw rows grouped by the six route keys
+    give the raw, required and shaped counts and the direct gold groups; the distinct
+    raw rows give their count and the direct silver rows; the curated silver rows grouped
+    by route give the silver count, the route groups and the curated gold groups. Each
+    pass is a scalar subquery placed into the one output row.
     """
     raw = tables.flights(spark, base_dir)
-    required = require(raw)
-    s_cur = silver(raw, CURATED)
-    counts = {
-        "raw_rows": raw,
-        "required_rows": required,
-        "shaped_rows": required.where(F.col("FL_DATE").rlike(convert.STRICT_DATE_SHAPE)),
-        "distinct_raw_rows": dedup(raw.select(*RAW_COLUMNS)),
-        "silver_direct_rows": silver(raw, DIRECT),
-        "silver_curated_rows": s_cur,
-        "curated_groups": s_cur.select("airline", "airline_code", "origin", "origin_city", "dest",
-                                       "dest_city").distinct(),
-        "gold_direct_rows": direct_gold(raw),
-        "gold_curated_rows": curated_gold(s_cur),
-    }
-    # Each count is a scalar subquery: Spark runs it as its own aggregate job and
-    # places the single value into the one output row.
-    return spark.range(1).select(*[df.select(F.count(F.lit(1))).scalar().alias(name)
-                                   for name, df in counts.items()])
+    required = all_present()
+    shaped = required & F.col("FL_DATE").rlike(convert.STRICT_DATE_SHAPE)
+    script_shaped = required & F.col("FL_DATE").rlike(convert.SCRIPT_DATE_SHAPE)
+    by_route = raw.groupBy(*RAW_ROUTE_KEYS).agg(
+        F.count(F.lit(1)).alias("n"), A.count_if(required).alias("n_req"), A.count_if(shaped).alias("n_shaped"))
+    distinct_raw = dedup(raw.select(*RAW_COLUMNS))
+    cur_groups = silver(raw, CURATED).groupBy(*ROUTE_KEYS).agg(
+        F.count(F.lit(1)).alias("n"), F.count("arr_delay").alias("arrivals"))
+
+    def one(df, expr):
+        return df.select(expr).scalar()
+
+    return spark.range(1).select(
+        one(by_route, F.sum("n")).alias("raw_rows"),
+        one(by_route, F.sum("n_req")).alias("required_rows"),
+        one(by_route, F.sum("n_shaped")).alias("shaped_rows"),
+        one(distinct_raw, F.count(F.lit(1))).alias("distinct_raw_rows"),
+        one(distinct_raw, A.count_if(script_shaped)).alias("silver_direct_rows"),
+        one(cur_groups, F.sum("n")).alias("silver_curated_rows"),
+        one(cur_groups, F.count(F.lit(1))).alias("curated_groups"),
+        one(by_route, A.count_if(F.col("n_req") >= 10)).alias("gold_direct_rows"),
+        one(cur_groups, A.count_if((F.col("n") >= 10) & (F.col("arrivals") > 0))).alias("gold_curated_rows"),
+    ).select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in LAYER_COUNT_COLUMNS])
+
+
+LAYER_COUNT_COLUMNS = ("raw_rows", "required_rows", "shaped_rows", "distinct_raw_rows", "silver_direct_rows",
+                       "silver_curated_rows", "curated_groups", "gold_direct_rows", "gold_curated_rows")
 
 
 def carrier_name_history(spark: SparkSession, base_dir: str) -> DataFrame:

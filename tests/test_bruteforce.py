@@ -275,3 +275,21 @@ def test_hub_rank_on_flights_matches_dense_power_iteration(spark, small_dir):
     for node in nodes:
         assert abs(got[node][0] - s[idx[node]]) <= 1e-9 * max(1.0, s[idx[node]]) + 1e-12
         assert got[node][1] == 1 + sum(1 for m in nodes if got[m][0] > got[node][0])
+
+
+def test_layer_row_counts_equal_each_stage_counted_alone(spark, odd_dir):
+    from pyspark.sql import functions as F
+    from contrail.operators.cleaning import dedup, require, silver
+    from contrail.operators.route_stats import curated_gold, direct_gold
+    from contrail.schema import CURATED, DIRECT
+    from contrail.sources import tables
+    raw = tables.flights(spark, odd_dir)
+    keys = ["airline", "airline_code", "origin", "origin_city", "dest", "dest_city"]
+    expected = dict(
+        raw_rows=raw.count(), required_rows=require(raw).count(),
+        shaped_rows=require(raw).where(F.col("FL_DATE").rlike(r"^\d{4}-\d{2}-\d{2}\z")).count(),
+        distinct_raw_rows=dedup(raw.select(*RAW_COLUMNS)).count(), silver_direct_rows=silver(raw, DIRECT).count(),
+        silver_curated_rows=silver(raw, CURATED).count(),
+        curated_groups=silver(raw, CURATED).select(*keys).distinct().count(),
+        gold_direct_rows=direct_gold(raw).count(), gold_curated_rows=curated_gold(silver(raw, CURATED)).count())
+    assert raw_reports.layer_row_counts(spark, odd_dir).first().asDict() == expected
