@@ -446,3 +446,27 @@ SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank, airline, a
 
 WORST_AIRLINES_BY_ARRIVAL_DELAY_SQL = _worst_airlines_sql("avg_arr_delay_min", "cancellation_rate_pct")
 WORST_AIRLINES_BY_CANCELLATION_RATE_SQL = _worst_airlines_sql("cancellation_rate_pct", "avg_arr_delay_min")
+
+
+def departure_hour_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Departure delay by scheduled departure hour per airline code, to see when delays build up.
+
+    hour: the scheduled departure's hour of day (crs_dep_time div 100, 2400 read as 0);
+    flights: rows; departures: rows with a departure delay; avg_dep_delay_min and
+    late_departure_pct (delay of 15 minutes or more) over those, not rounded.
+    """
+    s = curated_silver(spark, base_dir).where(F.col("crs_dep_time").isNotNull())
+    hour = (F.floor(F.col("crs_dep_time") / 100) % 24).cast("int")
+    agg = s.groupBy("airline_code", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("flights"), F.count("dep_delay").alias("departures"),
+        A.mean_double(F.col("dep_delay")).alias("avg_dep_delay_min"),
+        A.count_if(F.col("dep_delay") >= 15).alias("_late"))
+    return agg.select("airline_code", "hour", "flights", "departures", "avg_dep_delay_min",
+                      A.pct(F.col("_late"), F.col("departures")).alias("late_departure_pct"))
+
+
+DEPARTURE_HOUR_PROFILE_SQL = with_silver("""
+SELECT airline_code, CAST(floor(crs_dep_time / 100) % 24 AS INTEGER) AS hour, COUNT(*) AS flights,
+  COUNT(dep_delay) AS departures, AVG(dep_delay)::DOUBLE AS avg_dep_delay_min,
+  100.0 * COUNT(*) FILTER (WHERE dep_delay >= 15) / NULLIF(COUNT(dep_delay), 0) AS late_departure_pct
+FROM silver WHERE crs_dep_time IS NOT NULL GROUP BY 1, 2""")

@@ -18,6 +18,7 @@ CASES = [
     (drop_reports.bronze_row_count, drop_reports.BRONZE_ROW_COUNT_SQL),
     (drop_reports.resend_file_detection, drop_reports.RESEND_FILE_DETECTION_SQL),
     (silver_reports.origin_departure_delays, silver_reports.ORIGIN_DEPARTURE_DELAYS_SQL),
+    (silver_reports.departure_hour_profile, silver_reports.DEPARTURE_HOUR_PROFILE_SQL),
     (silver_reports.airport_daily_operations, silver_reports.AIRPORT_DAILY_OPERATIONS_SQL),
     (silver_reports.disruption_days, silver_reports.DISRUPTION_DAYS_SQL),
     (silver_reports.route_delay_percentiles, silver_reports.ROUTE_DELAY_PERCENTILES_SQL),
