@@ -1,10 +1,11 @@
 """Incremental loads of delivered files: load-once ingest, validated refresh, backfill.
 
 ``ingest_new_files`` appends the records of files not loaded before. Each run writes
-its rows into its own ``ingest_run`` partition and then records its paths in a load
-log; readers see only rows whose (path, run) is in the log. A run that dies before
-logging leaves an invisible partition, and the next run loads those files again, so
-each file is visible exactly once whatever the interruptions.
+its rows into its own ``ingest_run`` partition and then records its paths in the load
+log as one file, so a run is committed exactly when its log file exists. Readers see
+only partitions of committed runs (a partition filter, not a join on paths). A run that
+dies before logging leaves an invisible partition, and the next run loads those files
+again, so each file is visible exactly once whatever the interruptions.
 """
 
 from __future__ import annotations
@@ -49,16 +50,20 @@ def ingest_new_files(spark: SparkSession, drops: DataFrame, raw_table: str, log_
         lines = drops.join(broadcast_if_small(new_files.select("path")), "path", "left_semi")
         recs = D.records_by_name(lines, keep_source=True).withColumn("ingest_run", F.lit(run))
         recs.write.insertInto(raw_table, overwrite=True)
-        new_files.select("path", "delivered_at", F.lit(run).alias("ingest_run")).write.insertInto(log_table)
+        # One file per run: the run's log entries appear together or not at all.
+        (new_files.select("path", "delivered_at", F.lit(run).alias("ingest_run")).coalesce(1)
+         .write.insertInto(log_table))
     new_files.unpersist()
     return count, run
 
 
 def loaded_records(spark: SparkSession, raw_table: str, log_table: str) -> DataFrame:
-    """The committed raw rows: those whose (path, run) the load log records."""
-    log = spark.table(log_table).select(F.col("path").alias("source_path"), "ingest_run")
-    raw = spark.table(raw_table)
-    kept = raw.join(broadcast_if_small(log), ["source_path", "ingest_run"], "left_semi")
+    """The committed raw rows: those in the partitions of runs the load log records.
+
+    The committed run ids (one per run) prune the raw table's partitions.
+    """
+    runs = spark.table(log_table).select("ingest_run").distinct()
+    kept = spark.table(raw_table).join(broadcast_if_small(runs), "ingest_run", "left_semi")
     return kept.select(*RAW_COLUMNS, "source_path", "source_line_no")
 
 
