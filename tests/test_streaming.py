@@ -92,3 +92,25 @@ def test_streamed_gold_equals_batch_gold_after_revisions(spark, small_dir):
     latest = R.latest_per_flight(revs, with_causes=True)
     expected = curated_gold(R.upsert_silver(spark.table("streamtest.silver"), latest))
     assert_same_rows(spark.table("streamtest.gold").select(*expected.columns), expected.toPandas())
+
+
+def test_streamed_latest_state_equals_batch_latest(spark, small_dir):
+    import os
+    scratch = tempfile.mkdtemp(prefix="latest-stream-")
+    revs = tables.flight_revisions(spark, small_dir)
+    files = split_into_files(revs.orderBy(F.rand(11)), "revision_id", 3, scratch)
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    catalog.ensure_namespace(spark, "streamtest")
+    spark.sql("DROP TABLE IF EXISTS streamtest.latest_state")
+    for upto in (2, 3):
+        deliver(files, landing, upto)
+        q = SR.start_latest_revisions(spark, landing, revs.schema, "streamtest.latest_state", f"{scratch}/ck")
+        q.awaitTermination()
+    shutil.copy(files[0], f"{landing}/resent.parquet")  # the same messages delivered again
+    q = SR.start_latest_revisions(spark, landing, revs.schema, "streamtest.latest_state", f"{scratch}/ck")
+    q.awaitTermination()
+    catalog.refresh(spark, "streamtest.latest_state")
+    expected = R.latest_per_flight(revs, with_causes=True)
+    got = spark.table("streamtest.latest_state").select(*expected.columns)
+    assert_same_rows(got.drop("delay_causes"), expected.drop("delay_causes").toPandas())
