@@ -116,3 +116,16 @@ def test_manifest_late_rows_and_resends(spark):
     # a and b share content; a was delivered first, so both later copies point to it
     assert resent == {"landing/flights/2023/01/a-resend.csv": "landing/flights/2023/01/a.csv",
                       "landing/flights/2023/01/b.csv": "landing/flights/2023/01/a.csv"}
+
+
+def test_validated_load_splits_every_data_line(spark, small_dir):
+    from contrail.plans import drop_reports
+    from contrail.sources import catalog, tables
+    catalog.ensure_namespace(spark, "quarantinetest")
+    drops = tables.flight_drops(spark, small_dir)
+    counts = drop_reports.load_validated_drops(spark, drops, "quarantinetest.valid", "quarantinetest.rejected")
+    data_lines = drops.where(F.col("line_no") > 1).count()
+    assert counts["valid"] + counts["rejected"] == data_lines
+    assert counts["rejected"] == drop_reports.csv_line_validation(spark, small_dir).count()
+    assert spark.table("quarantinetest.rejected").columns == ["path", "line_no", "reason", "line"]
+    assert spark.table("quarantinetest.valid").columns == list(RAW_COLUMNS)
