@@ -32,3 +32,18 @@ def test_curated_layers_shuffle_once_each(spark, small_dir):
     assert plan(curated_gold(stored)).count("Exchange hashpartitioning") == 1
     d = silver(tables.flights(spark, small_dir), DIRECT)
     assert plan(d).count("Exchange hashpartitioning") == 1
+
+
+def test_direct_silver_filters_below_the_deduplication(spark, small_dir):
+    p = plan(silver(tables.flights(spark, small_dir), DIRECT))
+    assert "PushedFilters: [IsNotNull(FL_DATE), IsNotNull(AIRLINE), IsNotNull(ORIGIN), IsNotNull(DEST)]" in p
+    # the filters run in the scan's stage, before the exchange of the de-duplication
+    scan_side = p.split("Exchange hashpartitioning")[-1]
+    assert "isnotnull(FL_DATE" in scan_side and "RLIKE" in scan_side.upper()
+
+
+def test_gold_runs_in_generated_code(spark, small_dir):
+    df = direct_gold(tables.flights(spark, small_dir))
+    df.collect()  # runs the adaptive plan to its final form
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "*(" in final  # operators fused by whole-stage code generation are marked *(n)
