@@ -1,0 +1,46 @@
+"""Connected components of a large link table in a few rounds, however long its chains are."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from contrail.operators.lineage import cut
+
+
+def _star(links: DataFrame, large: bool) -> DataFrame:
+    """One round of hooking: neighbours move to the smallest node that their node knows.
+
+    ``links`` has every link once with a > b. The large star looks at a node's larger
+    neighbours, the small star at its smaller ones. The smallest neighbour comes from a
+    partial aggregate and a join, so a node with very many links is no single task's work.
+    """
+    if large:
+        seen = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = seen.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        moved = seen.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    else:
+        low = links.groupBy("a").agg(F.min("b").alias("low"))
+        moved = links.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a > b").unionByName(
+            low.select("a", F.col("low").alias("b")))
+    return moved.distinct()
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """(node, component): the smallest node reachable, for every node of the links (a, b).
+
+    Alternates large and small stars until a round changes nothing; each round is stored in
+    the checkpoint folder. Links from a node to itself are ignored.
+    """
+    size = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")))
+    links = cut(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = links.agg(size).first()
+    while True:
+        links = cut(_star(_star(links, large=True), large=False))
+        after = links.agg(size).first()
+        if after == before:
+            break
+        before = after
+    roots = links.select("b").distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        roots.select(F.col("b").alias("node"), F.col("b").alias("component")))
