@@ -65,12 +65,17 @@ def matches(text: Column, rule: Rule) -> Column:
     return F.when(text.rlike(rule.pattern), F.arrays_zip(gaps.alias("gap"), lengths[0].alias("size"), lengths[1].alias("checked")))
 
 
-def scan(contents: DataFrame) -> DataFrame:
-    """(content, spans) for each row of (content, text) with secrets; spans are in order of start."""
+def all_matches(text: Column) -> Column:
+    """The matches of every rule that has any, as an array of (rank, kind, least, found)."""
     rules = F.array(*(F.struct(F.lit(rank).alias("rank"), F.lit(r.kind).alias("kind"), F.lit(r.least).alias("least"),
-                               matches(F.col("text"), r).alias("found")) for rank, r in enumerate(RULES)))
-    found = (contents.select("content", F.explode(rules).alias("r")).where("r.found IS NOT NULL")
-             .select("content", "r.rank", "r.kind", "r.least", F.posexplode("r.found").alias("place", "m")))
+                               matches(text, r).alias("found")) for rank, r in enumerate(RULES)))
+    return F.filter(rules, lambda r: r["found"].isNotNull())
+
+
+def placed_spans(scanned: DataFrame) -> DataFrame:
+    """(content, spans) for each row of (content, matches) with secrets; spans are in order of start."""
+    found = scanned.select("content", F.explode("matches").alias("r")).select(
+        "content", "r.rank", "r.kind", "r.least", F.posexplode("r.found").alias("place", "m"))
     end = F.sum(F.col("m.gap") + F.col("m.size")).over(Window.partitionBy("content", "rank").orderBy("place"))
     return (found.withColumn("end", end).where("m.checked >= least")
             .select("content", F.struct((F.col("end") - F.col("m.size")).alias("start"), "rank", "kind", "end").alias("span"))
@@ -84,8 +89,9 @@ def scan_unseen(docs: DataFrame, ledger: str) -> None:
     scan ends; after a failure the next run scans the same texts again.
     """
     seen = docs.sparkSession.read.parquet(ledger).where(F.col("rule_version") == RULE_VERSION).select("content")
-    unseen = cut(with_content(docs).groupBy("content").agg(F.first("text").alias("text")).join(seen, "content", "left_anti"))
-    (unseen.select("content").join(scan(unseen), "content", "left")
+    unseen = with_content(docs).groupBy("content").agg(F.first("text").alias("text")).join(seen, "content", "left_anti")
+    scanned = cut(unseen.select("content", all_matches(F.col("text")).alias("matches")))
+    (scanned.select("content").join(placed_spans(scanned), "content", "left")
      .select("content", F.lit(RULE_VERSION).alias("rule_version"), F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
      .write.mode("append").parquet(ledger))
 
@@ -99,7 +105,8 @@ def findings_by_document(docs: DataFrame, ledger: str) -> DataFrame:
     as empty; every row is reported, also rows that repeat an id.
     """
     entered = docs.sparkSession.read.parquet(ledger).where((F.col("rule_version") == RULE_VERSION) & (F.size("spans") > 0))
-    entered = entered.dropDuplicates(["content"]).select("content", "spans")
+    # Stored first: the join can then split a content that very many documents share.
+    entered = cut(entered.dropDuplicates(["content"]).select("content", "spans"))
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
     written = [F.array_join(F.transform(x, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",") for x in (base, F.col("spans"))]
     counts = [F.expr(f"CAST(size(filter(spans, s -> s.kind = '{k}')) AS long)").alias(f"n_{k}") for k in BASE_KINDS]
