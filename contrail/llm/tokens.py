@@ -15,8 +15,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 PLAIN = regex.compile(r"[!-~\xa1-ɏ‐-‧‰-⁞€]*")
 # What Python takes for white space and the tokenizer for marks.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
-REMEMBERED_WORDS = 600_000
-REMEMBERED_PIECES = 400_000
+REMEMBERED_WORDS = 300_000
+REMEMBERED_PIECES = 200_000
 # The vocabulary writes each byte as one letter: printable Latin-1 ones as they are, the rest from U+0100 on.
 _UNPRINTABLE = [*range(33), *range(127, 161), 173]
 BYTE_LETTERS = {byte: 256 + k for k, byte in enumerate(_UNPRINTABLE)}
