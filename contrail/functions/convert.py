@@ -13,8 +13,6 @@ from pyspark.sql import types as T
 
 # A strictly shaped date: four digits, dash, two digits, dash, two digits, nothing after.
 STRICT_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}\z"
-# The shape the script version filters with; Java's ``$`` also matches before a final newline.
-SCRIPT_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
 # Leading year-month-day with one- or two-digit month and day, as the lenient parser reads it.
 LENIENT_DATE_PREFIX = r"^(\d{4}-\d{1,2}-\d{1,2})"
 

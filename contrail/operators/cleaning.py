@@ -69,7 +69,7 @@ def silver(raw: DataFrame, profile: Profile) -> DataFrame:
     """
     if profile.dedup_raw_first:
         kept = dedup(raw.select(*RAW_COLUMNS))
-        kept = matching(require(kept), "FL_DATE", convert.SCRIPT_DATE_SHAPE)
+        kept = matching(require(kept), "FL_DATE", convert.STRICT_DATE_SHAPE)
     else:
         kept = matching(require(raw), "FL_DATE", convert.STRICT_DATE_SHAPE)
     typed = conform(kept, profile)

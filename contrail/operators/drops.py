@@ -77,11 +77,13 @@ REQUIRED_FIELDS = (1, 2, 7, 9)
 
 def _field_flags(pos: Column, x: Column) -> Column:
     """Bit flags for field number ``pos`` (1-based) holding text ``x``:
-    4 = required but empty, 2 = not a real yyyy-mm-dd date, 1 = not a number."""
+    4 = required but empty, 2 = not a real yyyy-mm-dd date, 1 = no number that the cleaned layer can hold."""
     missing = F.when(pos.isin(*REQUIRED_FIELDS) & (x == ""), 4).otherwise(0)
     bad_date = F.when((pos == 1) & real_date(x).isNull(), 2).otherwise(0)
-    bad_int = pos.isin(*INT_FIELDS) & ~x.rlike(r"^[+-]?\d+$")
-    bad_measure = pos.isin(*MEASURE_FIELDS) & ~((x == "") | (x == "NaN") | x.rlike(r"^[+-]?\d+(\.\d+)?$"))
+    whole = x.rlike(r"^[+-]?\d+\z") & x.try_cast("int").isNotNull()
+    measure = x.rlike(r"^[+-]?\d+(\.\d+)?\z") & x.try_cast("decimal(18,6)").isNotNull()
+    bad_int = pos.isin(*INT_FIELDS) & ~((x == "") | whole)
+    bad_measure = pos.isin(*MEASURE_FIELDS) & ~((x == "") | (x == "NaN") | measure)
     bad_num = F.when(bad_int | bad_measure, 1).otherwise(0)
     return missing.bitwiseOR(bad_date).bitwiseOR(bad_num)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from contrail.plans.jobs import layer_tables
 from contrail.schema import CURATED, DIRECT
 from contrail.sources import catalog, tables
 
+log = logging.getLogger(__name__)
 
 
 def bronze_load_direct(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,10 +53,16 @@ FROM flight_drops"""
 
 
 def csv_line_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Delivered data lines that fail validation, with the first reason each fails."""
-    classified = D.classify_lines(tables.flight_drops(spark, base_dir))
-    return classified.where(F.col("reason").isNotNull()).select(
-        "path", F.col("line_no").cast("int").alias("line_no"), "reason")
+    """Delivered data lines that fail validation, with the first reason each fails.
+
+    Valid records go to the raw layer's ``flights_valid`` table and rejected lines to
+    ``flights_rejected``; the log reports how many of each.
+    """
+    namespace = layer_tables(spark, CURATED).bronze.split(".")[0]
+    rejected = f"{namespace}.flights_rejected"
+    counts = load_validated_drops(spark, tables.flight_drops(spark, base_dir), f"{namespace}.flights_valid", rejected)
+    log.info("delivered lines: %d valid, %d rejected", counts["valid"], counts["rejected"])
+    return spark.table(rejected).select("path", "line_no", "reason")
 
 
 def load_validated_drops(spark: SparkSession, drops: DataFrame, raw_table: str,

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import drops as D
+from contrail.operators import lineage
 from contrail.operators.cleaning import silver
 from contrail.operators.joins import broadcast_if_small
 from contrail.operators.route_stats import curated_gold
@@ -109,7 +110,7 @@ def daily_chain_tables(spark: SparkSession, name: str = "daily") -> dict[str, st
     """Table names of the daily chain: raw, load log, silver (by flight month) and gold."""
     t = layer_tables(spark, CURATED)
     ns_b, ns_s = t.bronze.split(".")[0], t.silver.split(".")[0]
-    return {"raw": f"{ns_b}.flights_{name}", "log": f"{ns_b}.flights_{name}_log",
+    return {"raw": f"{ns_b}.flights_{name}", "log": f"{ns_b}.flights_{name}_log", "done": f"{ns_b}.flights_{name}_done",
             "silver": f"{ns_s}.flights_{name}", "gold": f"{t.gold}_{name}"}
 
 
@@ -119,17 +120,23 @@ def daily_chain_run(spark: SparkSession, drops: DataFrame, chain: dict[str, str]
     Valid lines of files not loaded before are appended to the raw table; silver is
     stored partitioned by flight month and only the months the new files hold rows for
     are rebuilt (a late file reopens old months); gold is then recomputed from silver.
-    After any sequence of runs the stored layers equal a full rebuild from the same files.
+    After any sequence of runs, interrupted ones included, the stored layers equal a full
+    rebuild from the same files.
     """
-    valid_lines = drops.join(D.classify_lines(drops).where(F.col("reason").isNotNull()).select("path", "line_no"),
-                             ["path", "line_no"], "left_anti")
-    new_count, run = ingest_new_files(spark, valid_lines, chain["raw"], chain["log"])
-    if new_count == 0:
+    ensure_ingest_tables(spark, chain["raw"], chain["log"])
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(chain['done'])} (ingest_run STRING) USING parquet")
+    new = drops.join(spark.table(chain["log"]).select("path"), "path", "left_anti")
+    reasons = D.classify_lines(new).where(F.col("reason").isNotNull()).select("path", "line_no")
+    new_count, _ = ingest_new_files(spark, new.join(reasons, ["path", "line_no"], "left_anti"), chain["raw"], chain["log"])
+    # Loaded runs, of this or an interrupted call, that have not reached silver and gold.
+    runs = lineage.cut(spark.table(chain["log"]).select("ingest_run").distinct()
+                       .join(spark.table(chain["done"]), "ingest_run", "left_anti"))
+    if runs.isEmpty():
         return 0
     raw = loaded_records(spark, chain["raw"], chain["log"])
     month = F.trunc(F.try_to_date(F.substring(F.col("FL_DATE"), 1, 10), "yyyy-MM-dd"), "month")
-    # Flight months of this run's files: at most one row per calendar month.
-    months = (spark.table(chain["raw"]).where(F.col("ingest_run") == run)
+    # Flight months of those runs' files: at most one row per calendar month.
+    months = (spark.table(chain["raw"]).join(runs, "ingest_run", "left_semi")
               .select(month.alias("fl_month")).where(F.col("fl_month").isNotNull()).distinct())
     cleaned = silver(raw.select(*RAW_COLUMNS), CURATED).withColumn(
         "fl_month", F.trunc("fl_date", "month"))
@@ -139,4 +146,5 @@ def daily_chain_run(spark: SparkSession, drops: DataFrame, chain: dict[str, str]
          .format("parquet").saveAsTable(chain["silver"]))
     touched.select(*spark.table(chain["silver"]).columns).write.insertInto(chain["silver"], overwrite=True)
     catalog.replace_table(curated_gold(spark.table(chain["silver"]).drop("fl_month")), chain["gold"])
+    runs.coalesce(1).write.insertInto(chain["done"])
     return new_count

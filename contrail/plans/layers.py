@@ -54,8 +54,7 @@ def load_bronze(raw: DataFrame, profile: Profile, table: str) -> int:
     """
     rows = raw.select(*RAW_COLUMNS)
     if profile is CURATED:
-        catalog.recreate_empty(raw.sparkSession, table, RAW_DDL)
-        count = catalog.append_rows(nullify_tokens(rows), table)
+        count = catalog.replace_declared(nullify_tokens(rows), table, RAW_DDL)
     else:
         count = catalog.overwrite_rows(rows, table)
     log.info("%s raw layer %s: %d rows loaded", profile.name, table, count)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import graph
+from contrail.operators import graph, lineage
 from contrail.operators.cleaning import silver
 from contrail.operators.ranking import global_rank
 from contrail.schema import CURATED
@@ -15,12 +15,11 @@ from contrail.sources import tables
 
 def _network(spark: SparkSession, base_dir: str):
     """Airports (non-NULL origin or dest) and weighted directed edges between different airports."""
-    s = silver(tables.flights(spark, base_dir), CURATED).select("origin", "dest")
-    nodes = (s.select(F.col("origin").alias("node")).unionByName(s.select(F.col("dest").alias("node")))
-             .where(F.col("node").isNotNull()).distinct())
-    edges = (s.where(F.col("origin").isNotNull() & F.col("dest").isNotNull() & (F.col("origin") != F.col("dest")))
-             .groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst"))
-             .agg(F.count(F.lit(1)).alias("weight")))
+    pairs = lineage.cut(silver(tables.flights(spark, base_dir), CURATED)
+                        .groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst"))
+                        .agg(F.count(F.lit(1)).alias("weight")))
+    nodes = pairs.select(F.explode(F.array("src", "dst")).alias("node")).where(F.col("node").isNotNull()).distinct()
+    edges = pairs.where("src <> dst")
     return nodes, edges
 
 

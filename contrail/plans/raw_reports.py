@@ -9,7 +9,9 @@ from contrail.functions import convert
 from contrail.operators import audits
 from contrail.operators import aggregates as A
 from contrail.operators.cleaning import all_present, dedup, silver
+from contrail.operators.lineage import cut
 from contrail.operators.route_stats import RAW_ROUTE_KEYS
+from contrail.plans.jobs import layer_tables
 from contrail.schema import CURATED, MEASURE_COLUMNS, NA_TOKENS, RAW_COLUMNS, ROUTE_KEYS
 from contrail.sources import catalog, tables
 
@@ -94,7 +96,6 @@ def layer_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = tables.flights(spark, base_dir)
     required = all_present()
     shaped = required & F.col("FL_DATE").rlike(convert.STRICT_DATE_SHAPE)
-    script_shaped = required & F.col("FL_DATE").rlike(convert.SCRIPT_DATE_SHAPE)
     by_route = raw.groupBy(*RAW_ROUTE_KEYS).agg(
         F.count(F.lit(1)).alias("n"), A.count_if(required).alias("n_req"), A.count_if(shaped).alias("n_shaped"))
     distinct_raw = dedup(raw.select(*RAW_COLUMNS))
@@ -109,7 +110,7 @@ def layer_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         one(by_route, F.sum("n_req")).alias("required_rows"),
         one(by_route, F.sum("n_shaped")).alias("shaped_rows"),
         one(distinct_raw, F.count(F.lit(1))).alias("distinct_raw_rows"),
-        one(distinct_raw, A.count_if(script_shaped)).alias("silver_direct_rows"),
+        one(distinct_raw, A.count_if(shaped)).alias("silver_direct_rows"),
         one(cur_groups, F.sum("n")).alias("silver_curated_rows"),
         one(cur_groups, F.count(F.lit(1))).alias("curated_groups"),
         one(by_route, A.count_if(F.col("n_req") >= 10)).alias("gold_direct_rows"),
@@ -122,7 +123,10 @@ LAYER_COUNT_COLUMNS = ("raw_rows", "required_rows", "shaped_rows", "distinct_raw
 
 
 def carrier_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each airline code's names as a dated dimension: first and last seen, version, current flag."""
+    """Each airline code's names as a dated dimension: first and last seen, version, current flag.
+
+    The history is also merged into the stored carrier dimension, ``carrier_names``.
+    """
     raw = tables.flights(spark, base_dir)
     d = convert.real_date(F.col("FL_DATE"))
     kept = raw.where(F.col("AIRLINE_CODE").isNotNull() & F.col("AIRLINE").isNotNull()).select(
@@ -132,7 +136,9 @@ def carrier_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
     w = Window.partitionBy("airline_code").orderBy("first_seen", "airline_name")
     versioned = names.withColumn("version", F.row_number().over(w).cast("int"))
     latest = F.max("version").over(Window.partitionBy("airline_code"))
-    return versioned.withColumn("is_current", F.col("version") == latest)
+    history = cut(versioned.withColumn("is_current", F.col("version") == latest))
+    merge_carrier_dimension(history, f"{layer_tables(spark, CURATED).silver.split('.')[0]}.carrier_names")
+    return history
 
 
 def airline_name_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -191,15 +197,15 @@ GROUP BY p.airport_code, p.city_text, a.city_name"""
 def route_volume_heavy_hitters(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
     """Directed airport pairs carrying at least ``share`` of all raw flights (ORIGIN, DEST present).
 
-    Counts come from one partial-aggregation pass: each task reduces its rows to one
-    count per pair before the exchange, so a hot pair costs one row per task. The total
-    is a scalar subquery over the same scan. Counts are exact, within any sketch bound.
+    One pass over the rows: each task reduces its rows to one count per pair before the
+    exchange, so a hot pair costs one row per task. The total is the sum of the stored pair
+    counts. Counts are exact, within any sketch bound.
     """
     raw = tables.flights(spark, base_dir)
     kept = raw.where(F.col("ORIGIN").isNotNull() & F.col("DEST").isNotNull())
-    pairs = kept.groupBy(F.col("ORIGIN").alias("origin"), F.col("DEST").alias("dest")).agg(
-        F.count(F.lit(1)).alias("approx_flights"))
-    total = kept.select(F.count(F.lit(1))).scalar()
+    pairs = cut(kept.groupBy(F.col("ORIGIN").alias("origin"), F.col("DEST").alias("dest")).agg(
+        F.count(F.lit(1)).alias("approx_flights")))
+    total = pairs.select(F.coalesce(F.sum("approx_flights"), F.lit(0))).scalar()
     return pairs.where(F.col("approx_flights") >= F.lit(share) * total).select(
         "origin", "dest", "approx_flights", total.alias("total_rows"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions import convert
+from contrail.operators import lineage
 from contrail.operators import revisions as R
 from contrail.operators.cleaning import silver
 from contrail.operators.route_stats import GOLD_COLUMNS, curated_gold
@@ -38,9 +39,16 @@ def _silver_and_latest(spark: SparkSession, base_dir: str):
 
 
 def revisions_upsert_silver(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned flights with the latest corrections merged in by flight key."""
+    """Cleaned flights with the latest corrections merged in by flight key.
+
+    The merge runs on a stored copy of the cleaned layer, ``<silver>_revised``; corrections
+    that match no flight are written to ``<silver>_unmatched``.
+    """
     s, latest = _silver_and_latest(spark, base_dir)
-    return R.upsert_silver(s, latest)
+    table = layer_tables(spark, CURATED).silver
+    catalog.replace_table(s, f"{table}_revised")
+    merge_revisions(spark, f"{table}_revised", lineage.cut(latest), f"{table}_unmatched")
+    return spark.table(f"{table}_revised")
 
 
 def merge_revisions(spark: SparkSession, silver_table: str, latest: DataFrame,
@@ -58,15 +66,15 @@ def merge_revisions(spark: SparkSession, silver_table: str, latest: DataFrame,
 
 
 def gold_after_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Route statistics after the corrections are merged; only touched airline partitions are rewritten."""
+    """Route statistics after the corrections are merged; only buckets with touched groups are rewritten."""
     s, latest = _silver_and_latest(spark, base_dir)
     t = layer_tables(spark, CURATED)
     table, silver_table = f"{t.gold}_after_revisions", f"{t.silver}_for_revisions"
     # The cleaned rows are stored once and read by the initial gold and by the refresh.
     catalog.replace_table(s, silver_table)
     stored = spark.table(silver_table)
-    gold_store.store_by_airline(curated_gold(stored), table)
-    gold_store.refresh_touched_partitions(spark, table, stored, latest)
+    gold_store.store(curated_gold(stored), table)
+    gold_store.refresh_touched(spark, table, stored, latest)
     return spark.table(table).select(*GOLD_COLUMNS)
 
 

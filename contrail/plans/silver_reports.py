@@ -245,8 +245,8 @@ def flight_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     keys = ["fl_date", "airline_code", "fl_number", "origin"]
     agg = s.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("dest").alias("distinct_dests"),
-        F.count_distinct("arr_delay").alias("distinct_arr_delays"))
+        F.size(F.collect_set("dest")).cast("long").alias("distinct_dests"),
+        F.size(F.collect_set("arr_delay")).cast("long").alias("distinct_arr_delays"))
     return agg.where(F.col("rows") >= 2)
 
 

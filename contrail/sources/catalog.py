@@ -2,8 +2,8 @@
 
 A layer write never empties its target when computing the rows fails: the rows are
 first materialised into a staging table in the same namespace, and only then does
-the target change. The swap itself is not atomic; a crash between the two steps
-can still leave the target incomplete.
+the target change. A replaced table is kept under another name until the new one is in
+place; if a crash comes between, the next use of the table puts it back.
 """
 
 from __future__ import annotations
@@ -25,8 +25,19 @@ def ensure_namespace(spark: SparkSession, name: str, location: str | None = None
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(name)}{where}")
 
 
+def _previous(table: str) -> str:
+    return f"{table}__previous"
+
+
 def table_exists(spark: SparkSession, table: str) -> bool:
-    return spark.catalog.tableExists(table)
+    """Whether ``table`` exists, after undoing a replacement that a crash cut short."""
+    if spark.catalog.tableExists(table):
+        return True
+    if not spark.catalog.tableExists(_previous(table)):
+        return False
+    spark.sql(f"ALTER TABLE {quote(_previous(table))} RENAME TO {quote(table)}")
+    spark.catalog.refreshTable(table)
+    return True
 
 
 def _stage(df: DataFrame, table: str) -> tuple[str, int]:
@@ -44,11 +55,19 @@ def replace_table(df: DataFrame, table: str) -> int:
     """
     spark = df.sparkSession
     staging, rows = _stage(df, table)
-    spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
+    swap(spark, staging, table)
+    return rows
+
+
+def swap(spark: SparkSession, staging: str, table: str) -> None:
+    """Put ``staging`` in the place of ``table``."""
+    if table_exists(spark, table):
+        spark.sql(f"DROP TABLE IF EXISTS {quote(_previous(table))}")
+        spark.sql(f"ALTER TABLE {quote(table)} RENAME TO {quote(_previous(table))}")
     spark.sql(f"ALTER TABLE {quote(staging)} RENAME TO {quote(table)}")
+    spark.sql(f"DROP TABLE IF EXISTS {quote(_previous(table))}")
     # Readers resolved before the swap may hold the old file listing; drop it.
     spark.catalog.refreshTable(table)
-    return rows
 
 
 def overwrite_rows(df: DataFrame, table: str) -> int:
@@ -77,10 +96,21 @@ def refresh(spark: SparkSession, *tables: str) -> None:
             spark.catalog.refreshTable(t)
 
 
-def recreate_empty(spark: SparkSession, table: str, schema_ddl: str) -> None:
-    """Drop ``table`` and create it empty with the declared ``schema_ddl``."""
-    spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
-    spark.sql(f"CREATE TABLE {quote(table)} ({schema_ddl}) USING parquet")
+def replace_declared(df: DataFrame, table: str, schema_ddl: str) -> int:
+    """Replace ``table`` by one of the declared ``schema_ddl`` holding ``df``'s rows; returns their count.
+
+    The rows are appended to a new table, which takes the old one's place only when complete.
+    """
+    spark = df.sparkSession
+    staging = f"{table}__staging_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE {quote(staging)} ({schema_ddl}) USING parquet")
+    try:
+        rows = append_rows(df, staging)
+    except Exception:
+        spark.sql(f"DROP TABLE {quote(staging)}")
+        raise
+    swap(spark, staging, table)
+    return rows
 
 
 def append_rows(df: DataFrame, table: str) -> int:

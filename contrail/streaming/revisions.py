@@ -86,11 +86,11 @@ def start_gold_maintenance(spark: SparkSession, source: str, schema, silver_tabl
     """Keep ``gold_table`` equal to the curated statistics of silver with the latest revisions merged.
 
     Each batch merges the changed flights into ``latest_table`` and recomputes only the
-    gold groups those flights touch, rewriting only their airline partitions of the
+    gold groups those flights touch, rewriting only their buckets of the
     stored gold; a replayed batch recomputes the same groups the same way.
     """
     if not catalog.table_exists(spark, gold_table):
-        gold_store.store_by_airline(curated_gold(spark.table(silver_table), min_rows), gold_table)
+        gold_store.store(curated_gold(spark.table(silver_table), min_rows), gold_table)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # The batch runs on the stream's own session; reads and writes both go through it,
@@ -98,8 +98,8 @@ def start_gold_maintenance(spark: SparkSession, source: str, schema, silver_tabl
         session = batch.sparkSession
         changed = batch.select(*FLIGHT_KEY, *R.REVISED_FIELDS)
         merge_latest(changed, latest_table)
-        gold_store.refresh_touched_partitions(session, gold_table, session.table(silver_table),
-                                              session.table(latest_table), changed=changed, min_rows=min_rows)
+        gold_store.refresh_touched(session, gold_table, session.table(silver_table),
+                                   session.table(latest_table), changed=changed, min_rows=min_rows)
 
     return _start(latest_state(revision_stream(spark, source, schema)).drop("revisions"), "update", publish,
                   checkpoint, available_now)

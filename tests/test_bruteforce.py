@@ -71,7 +71,7 @@ def reason_of(line):
         return "missing_required"
     if real_date(f[0]) is None:
         return "bad_date"
-    if any(not re.fullmatch(r"[+-]?\d+", f[i - 1]) for i in (6, 11, 18)):
+    if any(f[i - 1] and not (re.fullmatch(r"[+-]?\d+", f[i - 1]) and -2**31 <= int(f[i - 1]) < 2**31) for i in (6, 11, 18)):
         return "bad_number"
     for i in (12, 13, 19, 20, 21, 23, 24, 25, 26, 27, 28, 29, 30, 31, 32):
         v = f[i - 1]
