@@ -19,8 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.components import smallest_reachable
 from contrail.llm.texts import LOWER_BYTES, id_and_bytes
+from contrail.operators.graph import smallest_reachable
 from contrail.operators.lineage import cut
 
 HASH_SEED = 42
