@@ -54,11 +54,9 @@ def test_required_fields_and_date_shape(spark):
     rows = [raw_row(FL_DATE=None), raw_row(AIRLINE=None), raw_row(ORIGIN=None), raw_row(DEST=None),
             raw_row(FL_DATE="2023-1-5"), raw_row(FL_DATE="2023-01-05 00:00"), raw_row(AIRLINE=""),
             raw_row(AIRLINE="NaN"), raw_row(FL_DATE="2023-01-05\n")]
-    cur = silver(frame(spark, rows), CURATED)
-    assert sorted(r.airline for r in cur.collect()) == ["", "NaN"]
-    # the script's pattern lets a date with a final line break through, and the date then fails to convert
-    with pytest.raises(Exception):
-        silver(frame(spark, rows), DIRECT).collect()
+    for profile in (CURATED, DIRECT):  # a date with a final line break is no date for either
+        assert len(silver(frame(spark, rows), profile).collect()) == 2
+    assert sorted(r.airline for r in silver(frame(spark, rows), CURATED).collect()) == ["", "NaN"]
 
 
 @pytest.mark.parametrize("bad", [{"FL_DATE": "2023-02-30"}, {"FL_NUMBER": "12.0"}, {"ARR_DELAY": "abc"},
