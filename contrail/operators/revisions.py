@@ -152,3 +152,24 @@ def arrival_lag(revisions: DataFrame) -> DataFrame:
     bucket = F.when(lag_s < day, "under_1d").when(lag_s < 30 * day, "1d_to_30d").otherwise("over_30d")
     return msgs.groupBy("source", bucket.alias("bucket")).agg(
         F.count_distinct("revision_id").alias("revisions"), F.max(lag_s / 3600.0).alias("max_lag_hours"))
+
+
+STATE_FIELDS = ("status", "dep_delay", "arr_delay", "cancellation_code")
+
+
+def state_history(revisions: DataFrame) -> DataFrame:
+    """Each flight's reported states as dated periods without gaps or overlaps.
+
+    Of a flight's messages received at the same time the greatest revision_id counts;
+    neighbouring messages with the same state form one period. The last period is open.
+    Each flight's windows hold its own messages only.
+    """
+    at_once = messages(revisions).groupBy(*FLIGHT_KEY, "received_at").agg(
+        F.max_by(F.struct(*STATE_FIELDS), "revision_id").alias("state"))
+    flight = Window.partitionBy(*FLIGHT_KEY).orderBy("received_at")
+    before = F.lag("state").over(flight)
+    starts = at_once.withColumn("_same", before.isNotNull() & before.eqNullSafe(F.col("state"))).where("NOT _same")
+    until = F.lead("received_at").over(flight)
+    return starts.withColumn("valid_to", until).select(
+        *FLIGHT_KEY, *[F.col(f"state.{f}").alias(f) for f in STATE_FIELDS], F.col("received_at").alias("valid_from"),
+        "valid_to", F.col("valid_to").isNull().alias("is_current"))

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators.cleaning import dedup, nullify_tokens
-from contrail.operators.route_stats import direct_gold, route_counts
-from contrail.plans import layers
+from contrail.operators.cleaning import dedup, nullify_tokens, silver
+from contrail.operators.lineage import cut
+from contrail.operators.register_names import with_register_names
+from contrail.operators.route_stats import curated_gold, direct_gold, route_counts
+from contrail.plans import layers, plain_sql
 from contrail.schema import CURATED, DIRECT, RAW_COLUMNS, Profile
-from contrail.sources import jdbc, tables
+from contrail.sources import catalog, csv_files, jdbc, tables
 
 
 def workspace_root(spark: SparkSession) -> str:
@@ -69,6 +71,45 @@ def refresh_layers_direct(spark: SparkSession, base_dir: str, layer_names=None)
     return spark.table(t.gold)
 
 
+def refresh_from_csv(spark: SparkSession, path: str, profile: Profile = DIRECT, layer_names=None,
+                     min_rows: int = 10) -> layers.RefreshReport:
+    """Rebuild ``profile``'s layers (default all) from one raw CSV file with a header.
+
+    An unknown layer name or a missing file is rejected before any layer changes. Spark reads
+    the file in splits, so its size does not matter; the report tells the records read.
+    """
+    chosen = layers.validate_layers(layer_names)
+    raw = csv_files.read_csv_text(spark, path)
+    return layers.refresh(spark, raw, profile, chosen, tables=layer_tables(spark, profile), min_rows=min_rows)
+
+
+def conformed_route_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curated route statistics with airline and city names taken from the registers.
+
+    Renamed airlines and respelled cities then no longer split a route. Stores the conformed
+    flights, the flights set aside because a code is missing or in no register, and the
+    statistics, each beside the curated layer's table.
+    """
+    t = layer_tables(spark, CURATED)
+    cleaned = silver(tables.flights(spark, base_dir), CURATED)
+    named = cut(with_register_names(cleaned, tables.carriers(spark, base_dir), tables.airports(spark, base_dir)))
+    catalog.replace_table(named.where("size(unknown) > 0"), f"{t.silver}_unknown_codes")
+    catalog.replace_table(named.where("size(unknown) = 0").drop("unknown").distinct(), f"{t.silver}_conformed")
+    catalog.replace_table(curated_gold(spark.table(f"{t.silver}_conformed")), f"{t.gold}_conformed")
+    return spark.table(f"{t.gold}_conformed")
+
+
+CONFORMED_ROUTE_STATS_SQL = f"""
+WITH {plain_sql.SILVER_CURATED_CTE.replace("silver AS (", "cleaned AS (", 1)},
+names AS (SELECT DISTINCT ON (airline_code) airline_code, airline_name FROM carriers
+          ORDER BY airline_code, valid_to DESC NULLS FIRST, valid_from DESC NULLS LAST, airline_name DESC),
+cities AS (SELECT airport_code, MAX(city_name) AS city_name FROM airports GROUP BY airport_code),
+silver AS (SELECT DISTINCT c.* REPLACE (n.airline_name AS airline, o.city_name AS origin_city, d.city_name AS dest_city)
+           FROM cleaned c JOIN names n ON n.airline_code = c.airline_code
+           JOIN cities o ON o.airport_code = c.origin JOIN cities d ON d.airport_code = c.dest),
+{plain_sql.GOLD_CURATED_CTE.format(min_rows=10)} SELECT * FROM gold"""
+
+
 def dedup_raw_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct raw row once, compared exactly over all 32 text columns."""
     return dedup(tables.flights(spark, base_dir).select(*RAW_COLUMNS))

@@ -169,3 +169,45 @@ f AS (SELECT * FROM c WHERE status = 'cancelled' AND next_status = 'reinstated')
 SELECT fl_date, airline_code, fl_number, origin, dest, arg_min(received_at, (received_at, revision_id)) AS cancelled_at,
   arg_min(next_at, (received_at, revision_id)) AS reinstated_at, COUNT(*) AS flips
 FROM f GROUP BY fl_date, airline_code, fl_number, origin, dest"""
+
+
+def flight_state_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dated history of each flight's reported state, merged into the stored history.
+
+    Returns the history of this folder's corrections; the stored one, ``flight_state_history``
+    beside the curated cleaned layer, also keeps what earlier feeds reported.
+    """
+    feed = tables.flight_revisions(spark, base_dir)
+    namespace = layer_tables(spark, CURATED).silver.split(".")[0]
+    merge_state_history(spark, feed, f"{namespace}.flight_state_messages", f"{namespace}.flight_state_history")
+    return R.state_history(feed)
+
+
+def merge_state_history(spark: SparkSession, feed: DataFrame, message_table: str, history_table: str) -> int:
+    """Merge the messages of ``feed`` into the stored history; returns its number of periods.
+
+    The messages themselves are kept, since a late one can split a period that several equal
+    reports had formed. Only unseen messages are appended, so applying a feed again changes
+    nothing, and a run cut short is completed by the next one.
+    """
+    new = feed.select("revision_id", "received_at", *FLIGHT_KEY, *R.STATE_FIELDS).dropDuplicates(["revision_id"])
+    if catalog.table_exists(spark, message_table):
+        known = spark.table(message_table).select(F.col("revision_id").alias("_known"))
+        catalog.append_rows(lineage.cut(new.join(known, F.col("revision_id").eqNullSafe(F.col("_known")), "left_anti")), message_table)
+    else:
+        catalog.replace_table(new, message_table)
+    return catalog.replace_table(R.state_history(spark.table(message_table)), history_table)
+
+
+FLIGHT_STATE_HISTORY_SQL = """
+WITH m AS (SELECT DISTINCT ON (revision_id) * REPLACE (upper(trim(airline_code)) AS airline_code)
+           FROM flight_revisions ORDER BY revision_id),
+r AS (SELECT DISTINCT ON (fl_date, airline_code, fl_number, origin, dest, received_at) *,
+        {'s': status, 'd': dep_delay, 'a': arr_delay, 'c': cancellation_code} AS state
+      FROM m ORDER BY fl_date, airline_code, fl_number, origin, dest, received_at, revision_id DESC),
+c AS (SELECT *, row_number() OVER w > 1 AND lag(state) OVER w IS NOT DISTINCT FROM state AS same
+      FROM r WINDOW w AS (PARTITION BY fl_date, airline_code, fl_number, origin, dest ORDER BY received_at)),
+p AS (SELECT *, lead(received_at) OVER (PARTITION BY fl_date, airline_code, fl_number, origin, dest
+                                        ORDER BY received_at) AS valid_to FROM c WHERE NOT same)
+SELECT fl_date, airline_code, fl_number, origin, dest, status, dep_delay, arr_delay, cancellation_code,
+  received_at AS valid_from, valid_to, valid_to IS NULL AS is_current FROM p"""

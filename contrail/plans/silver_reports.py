@@ -7,7 +7,7 @@ partial aggregation plus one exchange on its group keys unless noted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -470,3 +470,52 @@ SELECT airline_code, CAST(floor(crs_dep_time / 100) % 24 AS INTEGER) AS hour, CO
   COUNT(dep_delay) AS departures, AVG(dep_delay)::DOUBLE AS avg_dep_delay_min,
   100.0 * COUNT(*) FILTER (WHERE dep_delay >= 15) / NULLIF(COUNT(dep_delay), 0) AS late_departure_pct
 FROM silver WHERE crs_dep_time IS NOT NULL GROUP BY 1, 2""")
+
+
+SHORTEST_CONNECTION, LONGEST_CONNECTION = 30, 240
+
+
+def missed_connections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often a late arrival misses the airline's next onward departure, per airline and airport.
+
+    A flight connects to the airline's earliest departure slot from its destination 30 to 240
+    minutes after its scheduled arrival. Slots are gathered in blocks as long as the longest
+    connection, each with the slots of the block after it, so every flight finds its slot with
+    one join on (airline, airport, block) and no group grows with the span of the data.
+    """
+    def point(hhmm: str) -> Column:
+        return F.unix_date("fl_date") * 1440 + F.floor(F.col(hhmm) / 100) * 60 + F.col(hhmm) % 100
+
+    s = (curated_silver(spark, base_dir).dropna(subset=["airline_code", "crs_dep_time", "crs_arr_time"])
+         .withColumn("dep", point("crs_dep_time")).withColumn("arr", point("crs_arr_time"))
+         .withColumn("arr", F.col("arr") + F.when(F.col("arr") < F.col("dep"), 1440).otherwise(0)))
+    left = F.when(~F.col("cancelled").eqNullSafe(F.lit(1)), F.col("dep") + F.col("dep_delay"))
+    slots = s.groupBy("airline_code", F.col("origin").alias("airport"), "dep").agg(F.max(left).alias("last_departure"))
+    block = F.floor(F.col("dep") / LONGEST_CONNECTION)
+    blocks = (slots.withColumn("block", F.explode(F.array(block - 1, block))).groupBy("airline_code", "airport", "block")
+              .agg(F.sort_array(F.collect_list(F.struct("dep", "last_departure"))).alias("slots")))
+    earliest = F.col("arr") + SHORTEST_CONNECTION
+    arrivals = s.select("airline_code", F.col("dest").alias("airport"), "arr", "arr_delay",
+                        F.floor(earliest / LONGEST_CONNECTION).alias("block"))
+    onward = F.get(F.filter("slots", lambda x: x["dep"] >= earliest), 0)
+    connected = (arrivals.join(blocks, ["airline_code", "airport", "block"]).withColumn("onward", onward)
+                 .where(F.col("onward.dep") <= F.col("arr") + LONGEST_CONNECTION))
+    caught = F.coalesce(F.col("onward.last_departure") >= earliest + F.col("arr_delay"), F.lit(False))
+    return connected.groupBy("airline_code", "airport").agg(
+        F.count(F.lit(1)).alias("connections"), A.count_if(~caught).alias("missed"),
+        (F.lit(100.0) * A.count_if(~caught) / F.count(F.lit(1))).alias("missed_pct"))
+
+
+MISSED_CONNECTIONS_SQL = with_silver("""
+WITH p AS (SELECT *, epoch(fl_date)::BIGINT // 60 + crs_dep_time // 100 * 60 + crs_dep_time % 100 AS dep,
+        epoch(fl_date)::BIGINT // 60 + crs_arr_time // 100 * 60 + crs_arr_time % 100 AS landing
+      FROM silver WHERE airline_code IS NOT NULL AND crs_dep_time IS NOT NULL AND crs_arr_time IS NOT NULL),
+f AS (SELECT *, landing + CASE WHEN landing < dep THEN 1440 ELSE 0 END AS arr FROM p),
+slots AS (SELECT airline_code, origin, dep, MAX(dep + dep_delay) FILTER (WHERE cancelled IS DISTINCT FROM 1) AS gone
+          FROM f GROUP BY ALL),
+c AS (SELECT f.airline_code, f.dest, COALESCE(s.gone >= f.arr + f.arr_delay + 30, FALSE) AS caught
+      FROM f ASOF JOIN slots s ON f.airline_code = s.airline_code AND f.dest = s.origin AND f.arr + 30 <= s.dep
+      WHERE s.dep <= f.arr + 240)
+SELECT airline_code, dest AS airport, COUNT(*) AS connections, COUNT(*) FILTER (WHERE NOT caught) AS missed,
+  100.0 * COUNT(*) FILTER (WHERE NOT caught) / COUNT(*) AS missed_pct
+FROM c GROUP BY ALL""")

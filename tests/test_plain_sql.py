@@ -12,6 +12,7 @@ CASES = [
     (jobs.gold_curated, plain_sql.gold_curated_sql()),
     (jobs.gold_direct, plain_sql.GOLD_DIRECT_SQL),
     (jobs.refresh_layers_curated, plain_sql.REFRESH_LAYERS_CURATED_SQL),
+    (jobs.conformed_route_stats, jobs.CONFORMED_ROUTE_STATS_SQL),
     (jobs.dedup_raw_rows, plain_sql.DEDUP_RAW_ROWS_SQL),
     (jobs.nullify_na_tokens, plain_sql.NULLIFY_NA_TOKENS_SQL),
     (jobs.route_flight_counts, plain_sql.ROUTE_FLIGHT_COUNTS_SQL),
@@ -31,6 +32,7 @@ CASES = [
     (silver_reports.flight_key_conflicts, silver_reports.FLIGHT_KEY_CONFLICTS_SQL),
     (silver_reports.carrier_network_size, silver_reports.CARRIER_NETWORK_SIZE_SQL),
     (silver_reports.cancellation_code_audit, silver_reports.CANCELLATION_CODE_AUDIT_SQL),
+    (silver_reports.missed_connections, silver_reports.MISSED_CONNECTIONS_SQL),
     (silver_reports.carrier_monthly_performance, silver_reports.CARRIER_MONTHLY_PERFORMANCE_SQL),
     (silver_reports.delay_cause_share, silver_reports.DELAY_CAUSE_SHARE_SQL),
     (silver_reports.audit_missing_causes, silver_reports.AUDIT_MISSING_CAUSES_SQL),
@@ -50,6 +52,7 @@ CASES = [
     (revision_reports.revisions_latest_per_flight, revision_reports.REVISIONS_LATEST_PER_FLIGHT_SQL),
     (revision_reports.revision_arrival_lag, revision_reports.REVISION_ARRIVAL_LAG_SQL),
     (revision_reports.revisions_upsert_silver, revision_reports.REVISIONS_UPSERT_SILVER_SQL),
+    (revision_reports.flight_state_history, revision_reports.FLIGHT_STATE_HISTORY_SQL),
     (revision_reports.revision_orphans, revision_reports.REVISION_ORPHANS_SQL),
     (revision_reports.revision_status_flips, revision_reports.REVISION_STATUS_FLIPS_SQL),
     (raw_reports.carrier_name_history, raw_reports.CARRIER_NAME_HISTORY_SQL),

@@ -87,3 +87,21 @@ def test_merging_the_same_feed_twice_changes_nothing(spark, small_dir):
     assert first == second
     assert_same_rows(spark.table("mergetest.silver"), snap)
     assert_same_rows(spark.table("mergetest.silver"), R.upsert_silver(s, latest).toPandas())
+
+
+def test_state_history_places_late_messages_and_ignores_repeats(spark):
+    first = [rev(1, 1, arr=10.0), rev(2, 3, arr=10.0), rev(3, 5, "cancelled"), rev(4, 5, "reinstated")]
+    late = [rev(5, 2, "cancelled", code=" c1")]
+    messages, history = "default.state_messages", "default.state_history"
+    for table in (messages, history):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+    def merged(rows):
+        revision_reports.merge_state_history(spark, spark.createDataFrame(rows, SCHEMA), messages, history)
+        return [(r.status, r.valid_from, r.valid_to, r.is_current) for r in spark.table(history).orderBy("valid_from").collect()]
+
+    assert merged(first) == [("delay_update", ts(1), ts(5), False), ("reinstated", ts(5), None, True)]
+    split = [("delay_update", ts(1), ts(2), False), ("cancelled", ts(2), ts(3), False),
+             ("delay_update", ts(3), ts(5), False), ("reinstated", ts(5), None, True)]
+    assert merged(late) == split
+    assert merged(first + late) == split
