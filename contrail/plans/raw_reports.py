@@ -71,14 +71,14 @@ def date_shape_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def legacy_date_parse_parity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct raw date text with the date the lenient legacy reading gives it.
 
-    The lenient reading takes the leading year-month-day (one- or two-digit month and
-    day, anything after ignored) and rejects impossible dates; the strict reading needs
+    The legacy reading takes the leading year-month-day (numbers of any length, anything
+    after ignored) and rejects impossible dates; the strict reading needs
     exactly yyyy-mm-dd. ``agrees`` tells whether the two readings give the same date,
     which is where the two profiles can count a row differently.
     """
     raw = tables.flights(spark, base_dir)
     texts = raw.groupBy(F.col("FL_DATE").alias("fl_date_text")).agg(F.count(F.lit(1)).alias("rows"))
-    lenient = convert.lenient_date(F.col("fl_date_text"))
+    lenient = convert.legacy_date(F.col("fl_date_text"))
     strict = convert.real_date(F.col("fl_date_text"))
     return texts.select("fl_date_text", "rows", lenient.alias("lenient_date"), strict.alias("strict_date"),
                         lenient.eqNullSafe(strict).alias("agrees"))

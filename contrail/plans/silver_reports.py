@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from contrail.operators import aggregates as A
 from contrail.operators.cleaning import silver
+from contrail.operators.effects import additive_effects
 from contrail.operators.route_stats import mean2, rate_pct
 from contrail.plans.plain_sql import round2, with_silver
 from contrail.schema import CURATED, DELAY_CAUSE_COLUMNS
@@ -519,3 +520,18 @@ c AS (SELECT f.airline_code, f.dest, COALESCE(s.gone >= f.arr + f.arr_delay + 30
 SELECT airline_code, dest AS airport, COUNT(*) AS connections, COUNT(*) FILTER (WHERE NOT caught) AS missed,
   100.0 * COUNT(*) FILTER (WHERE NOT caught) / COUNT(*) AS missed_pct
 FROM c GROUP BY ALL""")
+
+
+def airline_delay_adjusted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean arrival delay per airline code, plain and after allowing for the airports it serves.
+
+    The adjusted mean is the overall level plus the airline's own effect, once origins and
+    destinations have taken their share. The effects, one for each airline code, are broadcast.
+    """
+    s = curated_silver(spark, base_dir).where(F.col("arr_delay").isNotNull())
+    level, (airlines, _, _) = additive_effects(s, "arr_delay", ["airline_code", "origin", "dest"])
+    adjusted = spark.createDataFrame([(code, level + effect) for code, effect in airlines.items()],
+                                     "_code string, adjusted_arr_delay_min double")
+    means = s.groupBy("airline_code").agg(F.count(F.lit(1)).alias("arrivals"),
+                                          A.mean_double(F.col("arr_delay")).alias("avg_arr_delay_min"))
+    return means.join(F.broadcast(adjusted), F.col("airline_code").eqNullSafe(F.col("_code"))).drop("_code")

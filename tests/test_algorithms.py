@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import aggregates as A
 from contrail.operators import graph
+from contrail.operators.effects import additive_effects
 from contrail.operators.ranking import global_rank
 from contrail.plans import network_reports, raw_reports, silver_reports
 from tests.helpers import duck
@@ -138,3 +139,25 @@ def test_share_within_handles_null_partition(spark):
     df = spark.createDataFrame([(None, 1), (None, 3), ("x", 2)], "k string, n long")
     got = {(r.k, r.n): r.s for r in A.share_within(df, ["k"], "n", "s").collect()}
     assert got == {(None, 1): 25.0, (None, 3): 75.0, ("x", 2): 100.0}
+
+
+def test_adjusted_delays_equal_row_by_row_least_squares(spark, small_dir):
+    rows = duck(small_dir).execute(f"WITH {SILVER_CURATED_CTE} SELECT airline_code, origin, dest, arr_delay::DOUBLE "
+                                   "FROM silver WHERE arr_delay IS NOT NULL").fetchall()
+    number = {x: k + 1 for k, x in enumerate(dict.fromkeys((place, r[place]) for r in rows for place in range(3)))}
+    x = np.zeros((len(rows) + len(number), len(number) + 1))
+    x[:len(rows), 0] = 1
+    for k, r in enumerate(rows):
+        x[k, [number[place, r[place]] for place in range(3)]] = 1
+    x[len(rows):, 1:] = np.eye(len(number)) * math.sqrt(10)
+    found = np.linalg.lstsq(x, np.array([r[3] for r in rows] + [0.0] * len(number)), rcond=None)[0]
+    got = silver_reports.airline_delay_adjusted(spark, small_dir).collect()
+    assert {r.airline_code for r in got} == {r[0] for r in rows}
+    for r in got:
+        delays = [row[3] for row in rows if row[0] == r.airline_code]
+        assert r.arrivals == len(delays) and math.isclose(r.avg_arr_delay_min, np.mean(delays), abs_tol=1e-9)
+        assert math.isclose(r.adjusted_arr_delay_min, found[0] + found[number[0, r.airline_code]], abs_tol=1e-6)
+
+
+def test_additive_effects_without_rows(spark):
+    assert additive_effects(spark.createDataFrame([], "a string, v double"), "v", ["a"]) == (0.0, [{}])

@@ -111,3 +111,16 @@ def test_lenient_and_strict_date_readings(spark):
                     convert.real_date(F.col("t")).cast("string").alias("s")).collect()
     assert [r.l for r in got] == ["2023-01-05", "2023-01-05", None, "2023-01-05", None, None, None, None]
     assert [r.s for r in got] == ["2023-01-05", None, None, None, None, None, None, None]
+
+
+def test_legacy_date_reads_as_sparks_legacy_parser(spark):
+    texts = ["2021-3-7", "21-3-7", "2021-003-07", "2021-03-071", " 2021- 3-7", "2021 -3-7", "-2021-3-7", "2021--3-7",
+             "0-1-1", "2021-02-29", "2020-02-29x", "2021-3", "2021-3-7 00:00", "20210307", "", None]
+    texts += [f"{a}{year}-{b}{month}-{b}{day}{c}" for year in (1583, 2000, 2021, 9999) for month in (0, 2, 12, 13)
+              for day in (0, 1, 28, 29, 30, 31, 32) for a in ("", "0", " ") for b in ("", "0", " ", "-") for c in ("", "-1", "Z")]
+    legacy = spark.newSession()
+    legacy.conf.set("spark.sql.legacy.timeParserPolicy", "LEGACY")
+    legacy.conf.set("spark.sql.ansi.enabled", "false")
+    rows = [(t,) for t in texts]
+    expected = legacy.createDataFrame(rows, "t string").select("t", F.to_date("t", "yyyy-MM-dd")).collect()
+    assert spark.createDataFrame(rows, "t string").select("t", convert.legacy_date(F.col("t"))).collect() == expected
