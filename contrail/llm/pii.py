@@ -118,12 +118,15 @@ class Rewritten:
 
 
 def disguised(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
-    """Spans found only once disguises are taken off, apart from the ``plain`` ones of their kind."""
+    """Spans found only once disguises are taken off, less those inside a ``plain`` one of their kind.
+
+    One that reaches beyond a plain span stays: the plain pattern saw only a part of it.
+    """
     low = text.lower()
     if not ("dot" in low or SUSPICIOUS.search(low) or not text.isascii() and LOOKS_ALIKE.search(text)):
         return {}
     rewritten = Rewritten(text)
-    return {kind: [s for s in map(rewritten.source, spans) if not any(s[0] < b and a < s[1] for a, b in plain[kind])]
+    return {kind: [s for s in map(rewritten.source, spans) if not any(a <= s[0] and s[1] <= b for a, b in plain[kind])]
             for kind, spans in find(rewritten.text).items()}
 
 
