@@ -1,7 +1,7 @@
 """Finding personal data, also where it is disguised, with spans in the original text.
 
 Plain identifiers are found by their form. A second pass rewrites common disguises (look-alike
-letters, spelled-out digits, "name at host dot com") while recording where each rewritten part
+letters, spelled-out digits and dots, "name at host dot com") while recording where each rewritten part
 came from, searches the rewritten text in the same way and maps what it finds back.
 """
 
@@ -36,17 +36,31 @@ TO_LATIN = str.maketrans(LOOK_ALIKES)
 
 DIGIT_WORDS = {w: str(k) for k, w in enumerate("zero one two three four five six seven eight nine".split())}
 DIGIT_WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
+DIGIT_WORD_RUN = rf"{DIGIT_WORD}(?:[\s,-]{{1,2}}{DIGIT_WORD})"  # a quantifier has to follow
 AT = r"(?:\s?[(\[{<]\s?at\s?[)\]}>]\s?)"
-DOT = r"(?:\s?[(\[{<]\s?dot\s?[)\]}>]\s?|\sdot\s)"
-# A disguised host name has to end in one of these, so that prose is left alone.
-TOP_LEVEL = "(?:com|org|net|edu|gov|info|io|co|uk|de|fr|es|eu)"
-DISGUISES = re.compile(
-    rf"(?P<mail>(?<![\w.%+-])[\w.%+-]{{1,64}}(?:{AT}|\sat\s(?=[\w-]{{1,63}}{DOT})|@)(?:[\w-]{{1,63}}(?:{DOT}|\.))+{TOP_LEVEL}\b)"
-    rf"|(?P<digits>\b(?:plus\s)?{DIGIT_WORD}(?:[\s,-]{{1,2}}{DIGIT_WORD}){{6,}}\b)", re.I | re.A)
+BRACKETED_DOT = r"(?:\s?[(\[{<]\s?dot\s?[)\]}>]\s?)"
+DOT = rf"(?:{BRACKETED_DOT}|\sdot\s)"
+LABELS = rf"(?:[\w-]{{1,63}}(?:{DOT}|\.))"
+# Without any bracketed mark a host name has to end in one of these, so that prose is left alone.
+TOP_LEVEL = r"(?:com|org|net|edu|gov|info|io|co|uk|de|fr|es|eu)\b"
+ANY_ENDING = r"[a-z][\w-]{1,62}"
+MAIL = (rf"(?<![\w.%+-])[\w.%+-]{{1,64}}(?:{AT}{LABELS}+{ANY_ENDING}|(?:\sat\s(?=[\w-]{{1,63}}{DOT})|@)"
+        rf"(?:{LABELS}*[\w-]{{1,63}}{BRACKETED_DOT}{LABELS}*{ANY_ENDING}|{LABELS}+{TOP_LEVEL}))")
+# Numbers, written or spelled, with dots between them.
+NUMBER = rf"(?:{DIGIT_WORD_RUN}++|(?:[0-9]|{DIGIT_WORD})++)"
+DOTTED = rf"(?<![a-z0-9])(?:plus\s)?{NUMBER}(?:(?:{DOT}|\.){NUMBER})+(?![a-z])"
+# Spelled digits: many, or beside written ones. A single one after a written number may begin the
+# next words ("call +1 555 0100 one more time"), so it counts only where the phrase ends.
+AFTER_DIGIT = r"(?:(?<=[0-9])|(?<=[0-9][ .-])|(?<=[0-9][ )-][ (-]))"
+BEFORE_DIGIT = r"(?=(?:\.|[ ()-]{0,2})[0-9])"
+SPELLED = (rf"(?<![a-z])(?:plus\s)?(?:{DIGIT_WORD_RUN}{{6,}}|{DIGIT_WORD_RUN}*{BEFORE_DIGIT}"
+           rf"|{AFTER_DIGIT}(?:{DIGIT_WORD_RUN}+|{DIGIT_WORD}(?=\s*(?:[^\w\s]|\Z))))(?![a-z])")
+DISGUISES = re.compile(rf"(?P<mail>{MAIL})|{DOTTED}|{SPELLED}", re.I | re.A)
 # A quick sign, in lower-cased text, that DISGUISES may match.
-SUSPICIOUS = re.compile(rf"[(\[{{<]\s?at\s?[)\]}}>]|{DIGIT_WORD}[\s,-]{{1,2}}{DIGIT_WORD}[\s,-]")
-MARKS = re.compile(rf"(?P<at>{AT}|\sat\s)|(?P<dot>{DOT})", re.I)
-SPELLED = re.compile(rf"(?P<plus>plus\s)|(?P<digit>{DIGIT_WORD})[\s,-]{{0,2}}", re.I)
+SUSPICIOUS = re.compile(rf"[(\[{{<]\s?at\s?[)\]}}>]|{DIGIT_WORD}(?:[\s,-]{{1,2}}{DIGIT_WORD}[\s,-]|[ ().-]{{0,2}}[0-9])"
+                        rf"|[0-9][ ().-]{{0,2}}{DIGIT_WORD}")
+MAIL_MARKS = re.compile(rf"(?P<at>{AT}|\sat\s)|(?P<dot>{DOT})", re.I)
+NUMBER_MARKS = re.compile(rf"(?P<plus>plus\s)|(?P<dot>{DOT})|(?P<digit>{DIGIT_WORD})(?:[\s,-]{{1,2}}(?={DIGIT_WORD}))?", re.I)
 
 
 def luhn(digits: str) -> bool:
@@ -92,7 +106,7 @@ class Rewritten:
         self.size = self.done = 0
         text = text.translate(TO_LATIN)
         for m in DISGUISES.finditer(text):
-            for mark in (MARKS if m["mail"] else SPELLED).finditer(text, *m.span()):
+            for mark in (MAIL_MARKS if m["mail"] else NUMBER_MARKS).finditer(text, *m.span()):
                 new = {"at": "@", "dot": ".", "plus": "+"}.get(mark.lastgroup) or DIGIT_WORDS[mark["digit"].lower()]
                 self._add(text[self.done:mark.start()], self.done, mark.start(), True)
                 end = mark.end("digit") if mark.lastgroup == "digit" else mark.end()
