@@ -2,11 +2,13 @@
 
 A notice with at most k edits, cut into k + 1 pieces, keeps one piece intact. So the pieces
 are searched as they are, which is fast, and only around a hit does the bounded-error search
-of the regex library decide whether the notice stands there and where.
+of the regex library decide whether the notice stands there and where. What tells licences
+apart, versions and short codes, has to stand there without an edit.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,20 +32,26 @@ NOTICES = {
     "subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
 }
 CHARACTERS_PER_ERROR = 15
+# Versions and codes, which differ between licences.
+TELLING = re.compile(r"\b(mit|nc|sa|nd|[0-9]+(?: [0-9]+)*)\b")
 
 # Lower-cases A-Z and blanks every other ASCII character but digits and letters.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
 class Notice:
-    """A notice to search with up to ``errors`` edits of single characters."""
+    """A notice to search with up to ``errors`` edits of single characters outside its version and codes."""
 
     def __init__(self, text: str, label: str):
         self.label, self.size = label, len(text)
         self.errors = len(text) // CHARACTERS_PER_ERROR
         cuts = [len(text) * k // (self.errors + 1) for k in range(self.errors + 2)]
         self.seeds = [(a, text[a:b].encode()) for a, b in zip(cuts, cuts[1:])]
-        self.pattern = regex.compile(b"(?b)(?:%s){e<=%d}" % (regex.escape(text).replace("\\ ", " ").encode(), self.errors))
+        self.minor = " 0" if text.endswith(" 0") else ""  # may be missing: "version 2" is 2.0
+        parts = TELLING.split(text.removesuffix(self.minor))
+        pattern = "".join(rf"(?<![0-9])(?<![0-9] ){part}" if k % 2 else f"(?:{part}){{e<={self.errors}}}"
+                          for k, part in enumerate(parts) if part)
+        self.pattern = regex.compile(f"(?b){pattern}({self.minor})?".encode())
 
     def find(self, text: bytes) -> Iterator[tuple[int, int, int]]:
         """(start, end, errors) of each place in a text of single-spaced words."""
@@ -54,7 +62,13 @@ class Notice:
                 start = max(0, at - offset - self.errors)
                 m = self.pattern.search(text, start, at - offset + self.size + self.errors)
                 if m:
-                    found.add((m.start(), m.end(), sum(m.fuzzy_counts)))
+                    missing = 0 if m[1] is not None else len(self.minor)
+                    errors = sum(m.fuzzy_counts) + missing
+                    # A version that goes on is another one.
+                    after = text[m.end():m.end() + 2]
+                    other = text[m.end() - 1:m.end()].isdigit() and (after[:1].isdigit() or missing and after[1:].isdigit())
+                    if errors <= self.errors and not other:
+                        found.add((m.start(), m.end(), errors))
                 at = text.find(seed, at + 1)
         yield from found
 
