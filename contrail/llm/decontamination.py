@@ -35,10 +35,11 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
 
 
 def rare_places(items: DataFrame, frequency: DataFrame, window: int) -> DataFrame:
-    """(word, item, place, needed): the rarest words of every window of the items.
+    """(item, place, word, needed, whole): the rarest words that occur of every window of the items.
 
     ``needed`` is how many of them must agree on a start for any window of the item to occur.
-    Windows with a word that the corpus lacks are left out.
+    A window with a word that the corpus lacks can only occur reworded; ``whole`` tells whether
+    the word is also among the rarest of a window without such a word.
     """
     places = items.select("item", F.size("item_words").alias("length"), F.posexplode("item_words").alias("place", "word"))
     known = places.join(frequency, "word", "left")
@@ -46,10 +47,10 @@ def rare_places(items: DataFrame, frequency: DataFrame, window: int) -> DataFram
                        F.least(F.col("place"), F.greatest(F.lit(0), F.col("length") - window)))
     windows = known.withColumn("window", F.explode(first)).groupBy("item", "window").agg(
         F.count(F.lit(1)).alias("words"), F.count("frequency").alias("found"),
-        F.sort_array(F.collect_list(F.struct("frequency", "place", "word"))).alias("rarest"))
-    rarest = windows.where("words = found").select(
-        "item", F.least("words", F.lit(RARE_WORDS)).alias("needed"), F.explode(F.slice("rarest", 1, RARE_WORDS)).alias("r"))
-    return rarest.groupBy("item", "r.place", "r.word").agg(F.min("needed").alias("needed"))
+        F.sort_array(F.collect_list(F.when(F.col("frequency").isNotNull(), F.struct("frequency", "place", "word")))).alias("rarest"))
+    rarest = windows.select(
+        "item", F.least("words", F.lit(RARE_WORDS)).alias("needed"), F.expr("words = found").alias("whole"), F.explode(F.slice("rarest", 1, RARE_WORDS)).alias("r"))
+    return rarest.groupBy("item", "r.place", "r.word").agg(F.min("needed").alias("needed"), F.max("whole").alias("whole"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, proximity: int = 8) -> DataFrame:
@@ -71,13 +72,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, proxim
     postings = texts.select("doc_id", F.posexplode(split_words(F.col("text"))).alias("position", "word"))
     starts = (postings.join(broadcast_if_small(rare), "word")
               .groupBy("doc_id", "item", (F.col("position") - F.col("place")).alias("start"))
-              .agg(F.count(F.lit(1)).alias("agreeing"), F.min("needed").alias("needed"),
+              .agg(F.count(F.lit(1)).alias("agreeing"), F.min("needed").alias("needed"), F.max("whole").alias("whole"),
                    F.expr("bit_or(shiftleft(1L, place % 64))").alias("places")))
     around = F.explode(F.array(F.floor(F.col("start") / proximity) * 2, F.floor(F.col("start") / proximity + 0.5) * 2 + 1))
-    near = (starts.select("doc_id", "item", "start", "agreeing", "needed", "places", around.alias("stretch"))
+    near = (starts.select("doc_id", "item", "start", "agreeing", "needed", "whole", "places", around.alias("stretch"))
             .groupBy("doc_id", "item", "stretch")
             .agg(F.expr("bit_count(bit_or(places))").alias("together"), F.min("needed").alias("needed"),
-                 F.collect_set(F.when(F.col("agreeing") >= F.col("needed"), F.col("start"))).alias("starts"))
+                 F.collect_set(F.when(F.col("whole") & (F.col("agreeing") >= F.col("needed")), F.col("start"))).alias("starts"))
             .where("together >= needed"))
     found = near.join(broadcast_if_small(items), "item").groupBy("doc_id").agg(
         F.collect_set(F.struct("item_id", "item_words", "starts")).alias("candidates"),
