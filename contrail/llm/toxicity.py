@@ -122,7 +122,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], threshol
     ``toxic`` (its probability reaches ``threshold``). The chain learns from about
     ``sample_rows`` labelled documents at most, chosen by a hash of their id; held-out ones and
     those with a null category teach nothing. Without both kinds of a category its probability
-    is the share of positives. Empty and null texts are scored like others.
+    is the share of positives, as it is with too few documents for any word to tell (smoothed,
+    and low without any). Empty and null texts are scored like others.
     """
     source = id_and_bytes(docs)
     known = labels.select("doc_id", *(F.col(c).cast("boolean") for c in categories)).dropna().where(~is_held_out(F.col("doc_id")))
@@ -134,7 +135,11 @@ def toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], threshol
     sets = np.split(rows["features"].combine_chunks().flatten().to_numpy(), np.cumsum(
         [len(x) for x in rows["features"]])[:-1]) if len(rows) else []
     truth = np.array([rows[c].to_numpy() for c in categories], bool).reshape(len(categories), -1).T
-    chain = fit_chain(sets, truth) if len(rows) > 10 else [Link(np.empty(0, np.int64), np.zeros(k + 1)) for k in range(len(categories))]
+    if len(rows) > 10:
+        chain = fit_chain(sets, truth)
+    else:
+        positive = (truth.sum(axis=0) + 0.5) / (len(truth) + 2)
+        chain = [Link(np.empty(0, np.int64), np.append(np.zeros(k), np.log(p / (1 - p)))) for k, p in enumerate(positive)]
 
     chosen = np.unique(np.concatenate([link.features for link in chain])).astype(np.int64)
     columns = [np.searchsorted(chosen, link.features) for link in chain]
