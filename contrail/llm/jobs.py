@@ -11,9 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import (decontamination, exact_dedup, licenses, near_dedup, packing, pii, quality, secrets,
-                          sharding, toxicity)
+from contrail.llm import (decontamination, embedding_dedup, exact_dedup, infilling, licenses, near_dedup, packing, pii,
+                          quality, secrets, sharding, toxicity)
 from contrail.llm.texts import read_benchmark, read_documents, read_labels
+from contrail.sources.tables import read_table
 
 
 def tokenizer_file() -> str:
@@ -80,3 +81,16 @@ def private_data(spark: SparkSession, base_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return licenses.license_mentions(read_documents(spark, base_dir))
+
+
+def infilling_forms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each document was rearranged for fill-in-middle training, with digests of the result and of the way back."""
+    output, form = F.col("output"), F.col("form")
+    return infilling.fill_in_middle(read_documents(spark, base_dir)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(infilling.restored(output, form), 256).alias("restored_sha256"))
+
+
+def similar_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-duplicate group and number of links of every embedding."""
+    return embedding_dedup.similar_vectors(read_table(spark, base_dir, "embeddings"))
