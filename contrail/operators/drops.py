@@ -23,11 +23,15 @@ N_FIELDS = len(RAW_COLUMNS)
 _MONTH_IN_PATH = r"(?:^|/)(\d{4})/(\d{2})/[^/]*$"
 
 
-def header_names(drops: DataFrame) -> DataFrame:
-    """(path, names): each file's header fields, upper-cased, without a leading byte-order mark."""
+def header_places(drops: DataFrame) -> DataFrame:
+    """(path, places): for each raw column, its field number in the file's header, 0 if not named there.
+
+    Case and a leading byte-order mark are ignored.
+    """
     first = drops.where(F.col("line_no") == 1)
     names = F.transform(csvtext.parse_fields_keep_empty(csvtext.strip_bom(F.col("line"))), lambda f: F.upper(f))
-    return first.select("path", names.alias("names"))
+    places = F.transform(F.array(*map(F.lit, RAW_COLUMNS)), lambda c: F.array_position(F.col("names"), c).cast("int"))
+    return first.select("path", names.alias("names")).select("path", places.alias("places"))
 
 
 def data_lines(drops: DataFrame) -> DataFrame:
@@ -35,10 +39,6 @@ def data_lines(drops: DataFrame) -> DataFrame:
     return drops.where((F.col("line_no") > 1) & (F.col("line") != ""))
 
 
-def _field(fields: Column, index: Column) -> Column:
-    return F.when(index > 0, F.try_element_at(fields, index))
-
-
 def records_by_name(drops: DataFrame, keep_source: bool = False, keep_delivery: bool = False) -> DataFrame:
     """Records bound to the 32 raw columns by their file's header names (case and BOM ignored).
 
@@ -46,16 +46,18 @@ def records_by_name(drops: DataFrame, keep_source: bool = False, keep_delivery:
     and fields the header does not name are dropped. ``keep_source`` adds source_path and
     source_line_no, ``keep_delivery`` the file's delivered_at.
     """
-    heads = broadcast_if_small(header_names(drops))
-    recs = data_lines(drops).select("path", "line_no", "delivered_at",
-                                    csvtext.parse_fields(F.col("line")).alias("f"))
-    joined = recs.join(heads, "path", "left")
-    cols = [_field(F.col("f"), F.array_position(F.col("names"), c).cast("int")).alias(c) for c in RAW_COLUMNS]
-    if keep_source:
-        cols += [F.col("path").alias("source_path"), F.col("line_no").cast("int").alias("source_line_no")]
-    if keep_delivery:
-        cols.append(F.col("delivered_at"))
-    return joined.select(*cols)
+    source = [F.col("path").alias("source_path"), F.col("line_no").cast("int").alias("source_line_no")] if keep_source else []
+    return bind_by_name(data_lines(drops), header_places(drops)).select(
+        *RAW_COLUMNS, *source, *(["delivered_at"] if keep_delivery else []))
+
+
+def bind_by_name(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """``lines`` with their fields as the 32 raw columns, by the ``header_places`` of their files."""
+    fields = lines.withColumn("_fields", csvtext.parse_fields(F.col("line")))
+    # One array in column order, so that reading 32 columns from it stays a small method.
+    values = F.transform("places", lambda i: F.when(i > 0, F.try_element_at("_fields", i)))
+    bound = fields.join(broadcast_if_small(places), "path", "left").withColumn("_values", values)
+    return bound.select(*lines.columns, *(F.col("_values")[i].alias(c) for i, c in enumerate(RAW_COLUMNS)))
 
 
 def records_by_position(drops: DataFrame, tokens=NA_TOKENS) -> DataFrame:
@@ -88,32 +90,27 @@ def _field_flags(pos: Column, x: Column) -> Column:
     return missing.bitwiseOR(bad_date).bitwiseOR(bad_num)
 
 
-def line_flags(line: Column) -> Column:
-    """Bit mask of failed field checks of a data line (see ``_field_flags``), one pass over its fields."""
-    fields = csvtext.parse_fields_keep_empty(line)
-    return F.aggregate(F.transform(fields, lambda x, i: _field_flags(i + 1, x)), F.lit(0),
-                       lambda acc, v: acc.bitwiseOR(v))
+def line_reason(line: Column) -> Column:
+    """First reason a data line is invalid, or NULL: blank, field_count, missing_required, bad_date, bad_number.
 
+    The fields are checked in one pass, also where a filter on the reason is moved into a scan:
+    the mask of failed checks is a variable of the aggregate, not an expression to repeat.
+    """
+    def of_fields(failed: Column) -> Column:
+        return audits.first_failed_rule([
+            ("missing_required", failed.bitwiseAND(4) != 0),
+            ("bad_date", failed.bitwiseAND(2) != 0),
+            ("bad_number", failed.bitwiseAND(1) != 0),
+        ])
 
-def line_reason(line: Column, flags: Column) -> Column:
-    """First reason a data line is invalid, or NULL: blank, field_count, missing_required,
-    bad_date, bad_number. ``flags`` is ``line_flags(line)``."""
-    return audits.first_failed_rule([
-        ("blank", line.rlike(r"^\s*$")),
-        ("field_count", F.size(csvtext.split_fields(line)) != N_FIELDS),
-        ("missing_required", flags.bitwiseAND(4) != 0),
-        ("bad_date", flags.bitwiseAND(2) != 0),
-        ("bad_number", flags.bitwiseAND(1) != 0),
-    ])
+    checks = F.transform(csvtext.parse_fields_keep_empty(line), lambda x, i: _field_flags(i + 1, x))
+    return (F.when(line.rlike(r"^\s*$"), "blank").when(F.size(csvtext.split_fields(line)) != N_FIELDS, "field_count")
+            .otherwise(F.aggregate(checks, F.lit(0), lambda failed, flags: failed.bitwiseOR(flags), of_fields)))
 
 
 def classify_lines(drops: DataFrame) -> DataFrame:
-    """Data lines (line_no above 1) with their ``reason`` (NULL when valid).
-
-    The field checks run once per line in their own projection; the reason reads the mask.
-    """
-    flagged = drops.where(F.col("line_no") > 1).withColumn("_flags", line_flags(F.col("line")))
-    return flagged.withColumn("reason", line_reason(F.col("line"), F.col("_flags"))).drop("_flags")
+    """Data lines (line_no above 1) with their ``reason`` (NULL when valid)."""
+    return drops.where(F.col("line_no") > 1).withColumn("reason", line_reason(F.col("line")))
 
 
 def header_issue(line: Column) -> Column:

@@ -45,7 +45,11 @@ def curated_gold(silver: DataFrame, min_rows: int = 10) -> DataFrame:
         F.max("fl_date").alias("last_flight_date"),
         F.count("arr_delay").alias("_arrivals"),
     ]
-    grouped = silver.groupBy(*ROUTE_KEYS).agg(*aggs)
+    return _curated_rows(silver.groupBy(*ROUTE_KEYS).agg(*aggs), min_rows)
+
+
+def _curated_rows(grouped: DataFrame, min_rows: int) -> DataFrame:
+    """The groups that curated statistics show, with their columns in order and typed."""
     kept = grouped.where((F.col("total_flights") >= min_rows) & (F.col("_arrivals") > 0))
     return kept.select(
         *ROUTE_KEYS,
@@ -59,6 +63,31 @@ def curated_gold(silver: DataFrame, min_rows: int = 10) -> DataFrame:
     )
 
 
+def monthly_figures(silver: DataFrame) -> DataFrame:
+    """Sums and counts per route group and flight month (``fl_month``), which add up exactly."""
+    aggs = [F.count(F.lit(1)).alias("total_flights")]
+    for name, source in GOLD_MEASURES:
+        aggs += [F.sum(source).alias(f"{name}_sum"), F.count(source).alias(f"{name}_rows")]
+    return silver.groupBy(*ROUTE_KEYS, F.trunc("fl_date", "month").alias("fl_month")).agg(
+        *aggs, F.sum("cancelled").alias("total_cancelled"), F.sum("diverted").alias("total_diverted"),
+        F.min("fl_date").alias("first_flight_date"), F.max("fl_date").alias("last_flight_date"))
+
+
+def gold_from_months(figures: DataFrame, min_rows: int = 10) -> DataFrame:
+    """What ``curated_gold`` gives for the cleaned rows behind ``figures`` (see ``monthly_figures``)."""
+    def total(name: str) -> Column:
+        return F.sum(name).cast(T.DecimalType(28, 6))
+
+    # Rounded at ten places first, as a mean of decimals is.
+    means = [F.round(F.try_divide(total(f"{name}_sum"), F.sum(f"{name}_rows")).cast(T.DecimalType(22, 10)), 2).alias(name)
+             for name, _ in GOLD_MEASURES]
+    return _curated_rows(figures.groupBy(*ROUTE_KEYS).agg(
+        F.sum("total_flights").alias("total_flights"), *means, total("total_cancelled").alias("total_cancelled"),
+        rate_pct(total("total_cancelled"), F.sum("total_flights")).alias("cancellation_rate_pct"),
+        total("total_diverted").alias("total_diverted"), F.min("first_flight_date").alias("first_flight_date"),
+        F.max("last_flight_date").alias("last_flight_date"), F.sum("avg_arr_delay_min_rows").alias("_arrivals")), min_rows)
+
+
 def _float_measure(name: str) -> Column:
     return convert.to_measure(F.col(name), T.FloatType(), f"{name} to number")
 

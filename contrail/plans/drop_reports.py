@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import drops as D
+from contrail.operators.lineage import cut
 from contrail.plans import layers
 from contrail.plans.jobs import layer_tables
 from contrail.schema import CURATED, DIRECT
@@ -71,8 +72,9 @@ def load_validated_drops(spark: SparkSession, drops: DataFrame, raw_table: str,
 
     Valid lines bind by field position; rejected lines keep path, line number, reason
     and text. Both tables are replaced. Returns the counts of valid and rejected lines.
+    The lines are checked once and stored with the result for both.
     """
-    classified = D.classify_lines(drops)
+    classified = cut(D.classify_lines(drops))
     valid = D.records_by_position(classified.where(F.col("reason").isNull()).drop("reason"), tokens=("",))
     rejected = classified.where(F.col("reason").isNotNull()).select(
         "path", F.col("line_no").cast("int").alias("line_no"), "reason", "line")

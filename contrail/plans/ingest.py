@@ -15,11 +15,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions.convert import real_date
 from contrail.operators import drops as D
 from contrail.operators import lineage
 from contrail.operators.cleaning import silver
 from contrail.operators.joins import broadcast_if_small
-from contrail.operators.route_stats import curated_gold
+from contrail.operators.route_stats import curated_gold, gold_from_months, monthly_figures
+from contrail.plans import monthly
 from contrail.plans.jobs import layer_tables
 from contrail.schema import CURATED, RAW_COLUMNS
 from contrail.sources import catalog, tables
@@ -27,19 +29,22 @@ from contrail.sources.catalog import quote
 
 LOG_DDL = "path STRING, delivered_at TIMESTAMP, ingest_run STRING"
 RAW_RUN_DDL = ", ".join([f"`{c}` STRING" for c in RAW_COLUMNS]
-                        + ["source_path STRING", "source_line_no INT", "ingest_run STRING"])
+                        + ["source_path STRING", "source_line_no INT", "ingest_run STRING", "fl_month DATE"])
 
 
 def ensure_ingest_tables(spark: SparkSession, raw_table: str, log_table: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(raw_table)} ({RAW_RUN_DDL}) USING parquet "
-              f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (ingest_run)")
+              f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (ingest_run, fl_month)")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(log_table)} ({LOG_DDL}) USING parquet")
 
 
-def ingest_new_files(spark: SparkSession, drops: DataFrame, raw_table: str, log_table: str) -> tuple[int, str]:
+def ingest_new_files(spark: SparkSession, drops: DataFrame, raw_table: str, log_table: str,
+                     valid_only: bool = False) -> tuple[int, str]:
     """Append the records of every file in ``drops`` not yet in the load log.
 
-    Returns the number of new files and the run id their rows and log entries carry.
+    Rows are stored by flight month (NULL where the date has none), so later steps read only
+    the months they need. ``valid_only`` leaves out records that fail validation. Returns the
+    number of new files and the run id their rows and log entries carry.
     """
     ensure_ingest_tables(spark, raw_table, log_table)
     run = uuid.uuid4().hex
@@ -49,8 +54,10 @@ def ingest_new_files(spark: SparkSession, drops: DataFrame, raw_table: str, log_
     count = new_files.count()
     if count:
         lines = drops.join(broadcast_if_small(new_files.select("path")), "path", "left_semi")
-        recs = D.records_by_name(lines, keep_source=True).withColumn("ingest_run", F.lit(run))
-        recs.write.insertInto(raw_table, overwrite=True)
+        chosen = D.classify_lines(lines).where("reason IS NULL") if valid_only else D.data_lines(lines)
+        month = F.trunc(real_date(F.substring("FL_DATE", 1, 10)), "month")
+        D.bind_by_name(chosen, D.header_places(lines)).select(
+            *RAW_COLUMNS, "path", F.col("line_no").cast("int"), F.lit(run), month).write.insertInto(raw_table, overwrite=True)
         # One file per run: the run's log entries appear together or not at all.
         (new_files.select("path", "delivered_at", F.lit(run).alias("ingest_run")).coalesce(1)
          .write.insertInto(log_table))
@@ -58,14 +65,18 @@ def ingest_new_files(spark: SparkSession, drops: DataFrame, raw_table: str, log_
     return count, run
 
 
-def loaded_records(spark: SparkSession, raw_table: str, log_table: str) -> DataFrame:
-    """The committed raw rows: those in the partitions of runs the load log records.
+def loaded_rows(spark: SparkSession, raw_table: str, log_table: str) -> DataFrame:
+    """The committed rows of the raw table: those in the partitions of runs the load log records.
 
     The committed run ids (one per run) prune the raw table's partitions.
     """
     runs = spark.table(log_table).select("ingest_run").distinct()
-    kept = spark.table(raw_table).join(broadcast_if_small(runs), "ingest_run", "left_semi")
-    return kept.select(*RAW_COLUMNS, "source_path", "source_line_no")
+    return spark.table(raw_table).join(broadcast_if_small(runs), "ingest_run", "left_semi")
+
+
+def loaded_records(spark: SparkSession, raw_table: str, log_table: str) -> DataFrame:
+    """The committed records with the file and line they came from."""
+    return loaded_rows(spark, raw_table, log_table).select(*RAW_COLUMNS, "source_path", "source_line_no")
 
 
 def ingest_tables(spark: SparkSession, name: str = "flights_incremental") -> tuple[str, str]:
@@ -74,77 +85,64 @@ def ingest_tables(spark: SparkSession, name: str = "flights_incremental") -> tup
     return f"{ns}.{name}", f"{ns}.{name}_load_log"
 
 
-def validated_records(drops: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records, rejected): valid data lines bound by header name, and rejected lines with reasons.
-
-    Empty fields are NULL; other text, NaN included, is kept for the cleaning rules.
-    """
-    classified = D.classify_lines(drops)
-    rejected = classified.where(F.col("reason").isNotNull()).select(
-        "path", F.col("line_no").cast("int").alias("line_no"), "reason", "line")
-    valid = drops.join(rejected.select("path", "line_no"), ["path", "line_no"], "left_anti")
-    return D.records_by_name(valid), rejected
-
-
 def validated_drop_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw -> silver -> gold of the curated profile straight from the delivered files.
 
-    Every record goes to the raw table as text; lines failing validation go to a
-    quarantine table with their reason instead of failing the run; silver is cleaned
-    from the valid records and gold aggregated from silver. Returns the gold table;
-    a rerun leaves all four tables unchanged.
+    Every record goes to the raw table as text, with the reason if it fails validation; lines
+    that do go to a quarantine table instead of failing the run; silver is cleaned from the
+    valid records and gold aggregated from silver. The lines are read and checked once.
+    Returns the gold table; a rerun leaves all four tables unchanged.
     """
     t = layer_tables(spark, CURATED)
     ns_b, ns_s, ns_g = (x.split(".")[0] for x in (t.bronze, t.silver, t.gold))
     drops = tables.flight_drops(spark, base_dir)
-    records, rejected = validated_records(drops)
-    catalog.replace_table(D.records_by_name(drops, keep_source=True), f"{ns_b}.flights_delivered")
-    catalog.replace_table(rejected, f"{ns_b}.flights_quarantine")
-    catalog.replace_table(silver(records, CURATED), f"{ns_s}.flights_validated")
+    records = D.bind_by_name(D.classify_lines(drops), D.header_places(drops)).select(
+        *RAW_COLUMNS, F.col("path").alias("source_path"), F.col("line_no").cast("int").alias("source_line_no"),
+        "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("rejected_line"))
+    catalog.replace_table(records, f"{ns_b}.flights_delivered")
+    raw = spark.table(f"{ns_b}.flights_delivered")
+    catalog.replace_table(raw.where("reason IS NOT NULL").select(
+        F.col("source_path").alias("path"), F.col("source_line_no").alias("line_no"), "reason",
+        F.col("rejected_line").alias("line")), f"{ns_b}.flights_quarantine")
+    catalog.replace_table(silver(raw.where("reason IS NULL"), CURATED), f"{ns_s}.flights_validated")
     catalog.replace_table(curated_gold(spark.table(f"{ns_s}.flights_validated")),
                           f"{ns_g}.airline_route_stats_validated")
     return spark.table(f"{ns_g}.airline_route_stats_validated")
 
 
 def daily_chain_tables(spark: SparkSession, name: str = "daily") -> dict[str, str]:
-    """Table names of the daily chain: raw, load log, silver (by flight month) and gold."""
+    """Table names of the daily chain: raw, load log, silver and route figures (by flight month), gold."""
     t = layer_tables(spark, CURATED)
     ns_b, ns_s = t.bronze.split(".")[0], t.silver.split(".")[0]
     return {"raw": f"{ns_b}.flights_{name}", "log": f"{ns_b}.flights_{name}_log", "done": f"{ns_b}.flights_{name}_done",
-            "silver": f"{ns_s}.flights_{name}", "gold": f"{t.gold}_{name}"}
+            "silver": f"{ns_s}.flights_{name}", "months": f"{t.gold}_{name}_months", "gold": f"{t.gold}_{name}"}
 
 
 def daily_chain_run(spark: SparkSession, drops: DataFrame, chain: dict[str, str]) -> int:
     """One daily run of the chain over the files delivered so far; returns the new file count.
 
-    Valid lines of files not loaded before are appended to the raw table; silver is
-    stored partitioned by flight month and only the months the new files hold rows for
-    are rebuilt (a late file reopens old months); gold is then recomputed from silver.
-    After any sequence of runs, interrupted ones included, the stored layers equal a full
-    rebuild from the same files.
+    Valid lines of files not loaded before are appended to the raw table. Silver and the route
+    figures are stored by flight month, and only the months that the new files hold rows for
+    are read and rebuilt (a late file reopens old months); gold adds the figures up. After any
+    sequence of runs, interrupted ones included, the stored layers equal a full rebuild from
+    the same files.
     """
     ensure_ingest_tables(spark, chain["raw"], chain["log"])
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(chain['done'])} (ingest_run STRING) USING parquet")
-    new = drops.join(spark.table(chain["log"]).select("path"), "path", "left_anti")
-    reasons = D.classify_lines(new).where(F.col("reason").isNotNull()).select("path", "line_no")
-    new_count, _ = ingest_new_files(spark, new.join(reasons, ["path", "line_no"], "left_anti"), chain["raw"], chain["log"])
+    new_count, _ = ingest_new_files(spark, drops, chain["raw"], chain["log"], valid_only=True)
     # Loaded runs, of this or an interrupted call, that have not reached silver and gold.
     runs = lineage.cut(spark.table(chain["log"]).select("ingest_run").distinct()
                        .join(spark.table(chain["done"]), "ingest_run", "left_anti"))
     if runs.isEmpty():
         return 0
-    raw = loaded_records(spark, chain["raw"], chain["log"])
-    month = F.trunc(F.try_to_date(F.substring(F.col("FL_DATE"), 1, 10), "yyyy-MM-dd"), "month")
-    # Flight months of those runs' files: at most one row per calendar month.
-    months = (spark.table(chain["raw"]).join(runs, "ingest_run", "left_semi")
-              .select(month.alias("fl_month")).where(F.col("fl_month").isNotNull()).distinct())
-    cleaned = silver(raw.select(*RAW_COLUMNS), CURATED).withColumn(
-        "fl_month", F.trunc("fl_date", "month"))
-    touched = cleaned.join(F.broadcast(months), "fl_month", "left_semi")
-    if not catalog.table_exists(spark, chain["silver"]):
-        (touched.limit(0).write.option("partitionOverwriteMode", "dynamic").partitionBy("fl_month")
-         .format("parquet").saveAsTable(chain["silver"]))
-    touched.select(*spark.table(chain["silver"]).columns).write.insertInto(chain["silver"], overwrite=True)
-    catalog.replace_table(curated_gold(spark.table(chain["silver"]).drop("fl_month")), chain["gold"])
+    # At most one value per calendar month; as literals they select the partitions to read.
+    months = [r["fl_month"] for r in spark.table(chain["raw"]).join(broadcast_if_small(runs), "ingest_run", "left_semi")
+              .select("fl_month").distinct().collect()]
+    touched = loaded_rows(spark, chain["raw"], chain["log"]).where(F.col("fl_month").isin(months))
+    cleaned = silver(touched.select(*RAW_COLUMNS), CURATED).withColumn("fl_month", F.trunc("fl_date", "month"))
+    monthly.replace_months(cleaned, chain["silver"], months)
+    changed = spark.table(chain["silver"]).where(F.col("fl_month").isin(months))
+    monthly.replace_months(monthly_figures(changed), chain["months"], months)
+    catalog.replace_table(gold_from_months(spark.table(chain["months"])), chain["gold"])
     runs.coalesce(1).write.insertInto(chain["done"])
     return new_count

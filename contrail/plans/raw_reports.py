@@ -172,7 +172,10 @@ GROUP BY 1, 2"""
 
 
 def airport_city_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Airport (code, city text) pairs in raw rows that differ from the airport register."""
+    """Airport (code, city text) pairs in raw rows that differ from the airport register.
+
+    A code that the register lacks never conforms, also where the row has no city.
+    """
     raw = tables.flights(spark, base_dir)
     ends = raw.select(F.explode(F.array(
         F.struct(F.col("ORIGIN").alias("airport_code"), F.col("ORIGIN_CITY").alias("city_text")),
@@ -181,7 +184,8 @@ def airport_city_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
              .groupBy("airport_code", "city_text").agg(F.count(F.lit(1)).alias("rows")))
     reg = tables.airports(spark, base_dir).select("airport_code", F.col("city_name").alias("registered_city"))
     joined = pairs.join(reg, "airport_code", "left")
-    return joined.where(~F.col("city_text").eqNullSafe(F.col("registered_city"))).select(
+    conforms = F.coalesce(F.col("city_text") == F.col("registered_city"), F.lit(False))
+    return joined.where(~conforms).select(
         "airport_code", "city_text", "rows", "registered_city")
 
 

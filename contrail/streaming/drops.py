@@ -73,9 +73,8 @@ ROUTE_PARTIALS_DDL = ", ".join([f"`{k}` STRING" for k in ROUTE_KEYS_STREAM]
 
 def valid_records(batch: DataFrame) -> DataFrame:
     """Records of ``batch`` that pass line validation, bound by header name, with delivery time."""
-    rejected = D.classify_lines(batch).where(F.col("reason").isNotNull()).select("path", "line_no")
-    valid_lines = batch.join(rejected, ["path", "line_no"], "left_anti")
-    return D.records_by_name(valid_lines, keep_delivery=True)
+    valid = D.classify_lines(batch).where("reason IS NULL")
+    return D.bind_by_name(valid, D.header_places(batch)).select(*RAW_COLUMNS, "delivered_at")
 
 
 def route_partials(records: DataFrame) -> DataFrame:

@@ -161,3 +161,11 @@ def test_adjusted_delays_equal_row_by_row_least_squares(spark, small_dir):
 
 def test_additive_effects_without_rows(spark):
     assert additive_effects(spark.createDataFrame([], "a string, v double"), "v", ["a"]) == (0.0, [{}])
+
+
+def test_unknown_airport_without_a_city_does_not_conform(spark, tmp_path):
+    spark.createDataFrame([("XX1", None, "NW1", "Here, WA"), ("NW1", None, "XX1", "There, OR")],
+                          "ORIGIN string, ORIGIN_CITY string, DEST string, DEST_CITY string").write.parquet(f"{tmp_path}/flights.parquet")
+    spark.createDataFrame([("NW1", "Here, WA")], "airport_code string, city_name string").write.parquet(f"{tmp_path}/airports.parquet")
+    found = {tuple(r) for r in raw_reports.airport_city_conformance(spark, str(tmp_path)).collect()}
+    assert found == {("XX1", None, 1, None), ("XX1", "There, OR", 1, None), ("NW1", None, 1, "Here, WA")}

@@ -17,7 +17,7 @@ def test_interrupted_run_is_invisible_and_reloaded_once(spark, small_dir):
     assert ingest.ingest_new_files(spark, first, raw_t, log_t)[0] == 3
     # a run that wrote its rows and died before its log entry
     crashed = D.records_by_name(drops.where(F.col("path").isin(paths[3:5])), keep_source=True)
-    crashed.withColumn("ingest_run", F.lit("crashed-run")).write.insertInto(raw_t, overwrite=True)
+    crashed.withColumns({"ingest_run": F.lit("crashed-run"), "fl_month": F.lit(None).cast("date")}).write.insertInto(raw_t, overwrite=True)
     assert ingest.loaded_records(spark, raw_t, log_t).select("source_path").distinct().count() == 3
     assert ingest.ingest_new_files(spark, drops, raw_t, log_t)[0] == len(paths) - 3
     assert ingest.ingest_new_files(spark, drops, raw_t, log_t)[0] == 0

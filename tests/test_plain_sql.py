@@ -2,7 +2,7 @@
 
 import pytest
 
-from contrail.plans import (drop_reports, gold_reports, jobs, plain_sql, raw_reports, revision_reports,
+from contrail.plans import (drop_reports, gold_reports, jobs, monthly, plain_sql, raw_reports, revision_reports,
                             silver_reports, stream_jobs)
 from tests.helpers import assert_same_rows, duck
 
@@ -13,6 +13,7 @@ CASES = [
     (jobs.gold_direct, plain_sql.GOLD_DIRECT_SQL),
     (jobs.refresh_layers_curated, plain_sql.REFRESH_LAYERS_CURATED_SQL),
     (jobs.conformed_route_stats, jobs.CONFORMED_ROUTE_STATS_SQL),
+    (monthly.route_stats_between, monthly.ROUTE_STATS_BETWEEN_SQL),
     (jobs.dedup_raw_rows, plain_sql.DEDUP_RAW_ROWS_SQL),
     (jobs.nullify_na_tokens, plain_sql.NULLIFY_NA_TOKENS_SQL),
     (jobs.route_flight_counts, plain_sql.ROUTE_FLIGHT_COUNTS_SQL),

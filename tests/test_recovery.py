@@ -39,7 +39,7 @@ def test_interrupted_replacement_is_undone(spark, namespace):
 
 def test_daily_chain_resumes_after_a_stop_before_silver(spark, namespace, small_dir, monkeypatch):
     drops = tables.flight_drops(spark, small_dir)
-    chains = [{k: f"{namespace}.{name}_{k}" for k in ("raw", "log", "done", "silver", "gold")} for name in ("stopped", "whole")]
+    chains = [{k: f"{namespace}.{name}_{k}" for k in ("raw", "log", "done", "silver", "months", "gold")} for name in ("stopped", "whole")]
     with monkeypatch.context() as m:
         m.setattr(ingest, "silver", lambda *a: 1 / 0)
         with pytest.raises(ZeroDivisionError):
