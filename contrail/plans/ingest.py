@@ -53,7 +53,8 @@ def ingest_new_files(spark: SparkSession, drops: DataFrame, raw_table: str, log_
                  .join(logged, "path", "left_anti")).cache()
     count = new_files.count()
     if count:
-        lines = drops.join(broadcast_if_small(new_files.select("path")), "path", "left_semi")
+        # Stored, so that only the new files' lines are split and checked.
+        lines = lineage.cut(drops.join(broadcast_if_small(new_files.select("path")), "path", "left_semi"))
         chosen = D.classify_lines(lines).where("reason IS NULL") if valid_only else D.data_lines(lines)
         month = F.trunc(real_date(F.substring("FL_DATE", 1, 10)), "month")
         D.bind_by_name(chosen, D.header_places(lines)).select(
