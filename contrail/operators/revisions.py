@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.functions import convert
 from contrail.operators.route_stats import curated_gold
 from contrail.schema import DELAY_CAUSE_COLUMNS, FLIGHT_KEY, ROUTE_KEYS
 
@@ -26,6 +27,13 @@ def normalize_code(col: Column) -> Column:
     return F.upper(F.regexp_replace(col, r"^\s+|\s+$", ""))
 
 
+def keyed_flights(raw: DataFrame) -> DataFrame:
+    """The keys, as corrections name them, of the raw flight rows that have a whole one."""
+    keys = {"fl_date": convert.real_date(F.col("FL_DATE")), "airline_code": normalize_code(F.col("AIRLINE_CODE")),
+            "fl_number": F.col("FL_NUMBER").try_cast("int"), "origin": F.col("ORIGIN"), "dest": F.col("DEST")}
+    return raw.select(*(key.alias(name) for name, key in keys.items())).dropna()
+
+
 def messages(revisions: DataFrame) -> DataFrame:
     """One row per revision message (resends share an id and content) with a normalised key."""
     return revisions.dropDuplicates(["revision_id"]).withColumn(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.functions import convert
 from contrail.operators import lineage
 from contrail.operators import revisions as R
 from contrail.operators.cleaning import silver
@@ -80,14 +79,7 @@ def gold_after_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revision_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Corrections naming a flight found nowhere in the raw flight rows."""
-    raw = tables.flights(spark, base_dir)
-    keys = raw.select(
-        convert.real_date(F.col("FL_DATE")).alias("fl_date"),
-        R.normalize_code(F.col("AIRLINE_CODE")).alias("airline_code"),
-        F.col("FL_NUMBER").try_cast("int").alias("fl_number"),
-        F.col("ORIGIN").alias("origin"), F.col("DEST").alias("dest"))
-    for k in FLIGHT_KEY:
-        keys = keys.where(F.col(k).isNotNull())
+    keys = R.keyed_flights(tables.flights(spark, base_dir)).select(*FLIGHT_KEY)
     return R.orphans(tables.flight_revisions(spark, base_dir), keys.distinct())
 
 

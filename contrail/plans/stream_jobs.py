@@ -22,6 +22,7 @@ from contrail.sources import catalog, tables
 from contrail.sources.catalog import quote
 from contrail.streaming import drops as SD
 from contrail.streaming import revisions as SR
+from contrail.streaming.alerts import start_cancellation_alerts
 
 
 def _checkpoint(spark: SparkSession, name: str) -> str:
@@ -105,3 +106,25 @@ def stream_gold_after_revisions(spark: SparkSession, base_dir: str) -> DataFrame
     _run_twice(spark, lambda: SR.start_gold_maintenance(spark, source, schema, silver_table, latest_table,
                                                        gold_table, ck), latest_table, gold_table)
     return spark.table(gold_table).select(*GOLD_COLUMNS)
+
+
+def stream_cancellation_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts for airports where cancellations pile up, kept current from the corrections feed."""
+    ns = layer_tables(spark, CURATED).gold.split(".")[0]
+    messages, alerts = (f"{ns}.cancellation_{kind}_{_tag(base_dir)}" for kind in ("messages", "alerts"))
+    source = tables.stream_path(base_dir, "flight_revisions")
+    ck = _checkpoint(spark, f"cancellation_alerts_{_tag(base_dir)}")
+    schema = _revision_schema(spark, base_dir)
+    _run_twice(spark, lambda: start_cancellation_alerts(spark, source, schema, messages, alerts, ck), messages, alerts)
+    return spark.table(alerts).select("origin", "opened_at", "closed_at", "flights")
+
+
+CANCELLATION_ALERTS_SQL = """
+WITH m AS (SELECT DISTINCT origin, received_at, concat_ws('|', fl_date, upper(trim(airline_code)), fl_number, dest) AS flight
+           FROM flight_revisions WHERE status = 'cancelled'),
+g AS (SELECT *, received_at - lag(received_at) OVER (PARTITION BY origin ORDER BY received_at, flight) > INTERVAL 24 HOURS AS gap FROM m),
+r AS (SELECT *, COUNT(*) FILTER (WHERE gap) OVER (PARTITION BY origin ORDER BY received_at, flight) AS run FROM g),
+f AS (SELECT origin, run, flight, MIN(received_at) AS seen, MAX(received_at) AS last FROM r GROUP BY ALL),
+n AS (SELECT *, row_number() OVER (PARTITION BY origin, run ORDER BY seen, flight) AS place FROM f)
+SELECT origin, MAX(seen) FILTER (WHERE place = 2) AS opened_at, MAX(last) + INTERVAL 24 HOURS AS closed_at, COUNT(*) AS flights
+FROM n GROUP BY origin, run HAVING COUNT(*) >= 2"""

@@ -25,7 +25,8 @@ def revision_stream(spark: SparkSession, source: str, schema) -> DataFrame:
     return spark.readStream.schema(schema).parquet(source)
 
 
-def _start(df: DataFrame, mode: str, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_batches(df: DataFrame, mode: str, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a query that hands each micro-batch to ``handler`` and saves its progress under ``checkpoint``."""
     writer = df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -46,7 +47,7 @@ def start_hourly_counts(spark: SparkSession, source: str, schema, table: str, ch
     def publish(batch: DataFrame, batch_id: int) -> None:
         catalog.replace_table(batch, table)
 
-    return _start(hourly_counts(revision_stream(spark, source, schema)), "complete", publish, checkpoint,
+    return start_batches(hourly_counts(revision_stream(spark, source, schema)), "complete", publish, checkpoint,
                   available_now)
 
 
@@ -76,7 +77,7 @@ def start_latest_revisions(spark: SparkSession, source: str, schema, table: str,
     def publish(batch: DataFrame, batch_id: int) -> None:
         merge_latest(batch, table)
 
-    return _start(latest_state(revision_stream(spark, source, schema)), "update", publish, checkpoint,
+    return start_batches(latest_state(revision_stream(spark, source, schema)), "update", publish, checkpoint,
                   available_now)
 
 
@@ -101,5 +102,5 @@ def start_gold_maintenance(spark: SparkSession, source: str, schema, silver_tabl
         gold_store.refresh_touched(session, gold_table, session.table(silver_table),
                                    session.table(latest_table), changed=changed, min_rows=min_rows)
 
-    return _start(latest_state(revision_stream(spark, source, schema)).drop("revisions"), "update", publish,
+    return start_batches(latest_state(revision_stream(spark, source, schema)).drop("revisions"), "update", publish,
                   checkpoint, available_now)

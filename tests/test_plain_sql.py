@@ -59,6 +59,7 @@ CASES = [
     (raw_reports.carrier_name_history, raw_reports.CARRIER_NAME_HISTORY_SQL),
     (revision_reports.gold_after_revisions, revision_reports.GOLD_AFTER_REVISIONS_SQL),
     (stream_jobs.stream_gold_after_revisions, revision_reports.GOLD_AFTER_REVISIONS_SQL),
+    (stream_jobs.stream_cancellation_alerts, stream_jobs.CANCELLATION_ALERTS_SQL),
     (stream_jobs.stream_revisions_latest, revision_reports.REVISIONS_LATEST_PER_FLIGHT_SQL),
 ]
 

@@ -2,6 +2,7 @@
 
 import shutil
 import tempfile
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from contrail.schema import CURATED
 from contrail.sources import catalog, tables
 from contrail.streaming import drops as SD
 from contrail.streaming import revisions as SR
+from contrail.streaming import unmatched as SU
+from contrail.streaming.alerts import start_cancellation_alerts
 from tests.helpers import assert_same_rows
 
 
@@ -114,3 +117,54 @@ def test_streamed_latest_state_equals_batch_latest(spark, small_dir):
     expected = R.latest_per_flight(revs, with_causes=True)
     got = spark.table("streamtest.latest_state").select(*expected.columns)
     assert_same_rows(got.drop("delay_causes"), expected.drop("delay_causes").toPandas())
+
+
+def feed(spark, folder, name, rows, schema):
+    """Adds a file of rows to a folder that is read as a stream."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/{name}")
+
+
+REVISION_DDL = "revision_id long, received_at timestamp, fl_date date, airline_code string, fl_number int, origin string, dest string, status string"
+
+
+def message(number, hour, flight, origin="NW1", status="cancelled"):
+    return (number, datetime(2022, 3, 1) + timedelta(hours=hour), date(2022, 3, 2), " b7", flight, origin, "SE2", status)
+
+
+def test_late_messages_join_and_extend_alerts(spark, tmp_path):
+    catalog.ensure_namespace(spark, "streamtest")
+    batches = [[message(1, 0, 10), message(2, 48, 11), message(3, 200, 12), message(4, 300, 10, "SE2"), message(5, 301, 9, "SE2", "diverted")],
+               [message(6, 24, 10), message(2, 48, 11), message(7, 210, 12)],  # joins the first two; the same flight again
+               [message(8, 224, 13)], [message(8, 224, 13)]]
+    counts = []
+    for rows in batches:
+        feed(spark, tmp_path, "feed", rows, REVISION_DDL)
+        schema = spark.read.parquet(f"{tmp_path}/feed").schema
+        start_cancellation_alerts(spark, f"{tmp_path}/feed", schema, "streamtest.cancellations", "streamtest.alerts", f"{tmp_path}/ck").awaitTermination()
+        catalog.refresh(spark, "streamtest.alerts")
+        counts.append(spark.table("streamtest.alerts").count())
+    hours = lambda t: (t - datetime(2022, 3, 1)).total_seconds() / 3600
+    found = sorted((r["origin"], hours(r["opened_at"]), hours(r["closed_at"]), r["flights"]) for r in spark.table("streamtest.alerts").collect())
+    assert counts == [0, 1, 2, 2] and found == [("NW1", 48, 72, 2), ("NW1", 224, 248, 2)]
+
+
+def test_corrections_wait_for_flights_in_any_order(spark, tmp_path):
+    catalog.ensure_namespace(spark, "streamtest")
+    day = datetime(2022, 3, 1)
+    key = lambda n: (date(2022, 3, 2), "B7", n, "NW1", "SE2")
+    corrections = [[message(1, 0, 1), message(2, 0, 2), message(3, 0, 3)], [message(3, 0, 3), message(4, 0, 4)]]
+    delivered = [[(day + timedelta(hours=721), *key(1)), (day + timedelta(hours=720), *key(2))],
+                 [(day + timedelta(hours=5), *key(1)), (day + timedelta(hours=721), *key(3)), (None, *key(9))]]
+    reports = []
+    for flights, revisions in zip(delivered, corrections):
+        feed(spark, tmp_path, "flights", flights, "delivered_at timestamp, " + SU.KEY_DDL)
+        feed(spark, tmp_path, "revisions", revisions, REVISION_DDL)
+        for _ in range(2):  # a restart changes nothing
+            streams = [spark.readStream.schema(spark.read.parquet(f"{tmp_path}/{x}").schema).parquet(f"{tmp_path}/{x}") for x in ("flights", "revisions")]
+            SU.start_deliveries(streams[0], "streamtest.delivered", f"{tmp_path}/d").awaitTermination()
+            SU.start_corrections(streams[1], "streamtest.corrections", f"{tmp_path}/c").awaitTermination()
+        catalog.refresh(spark, "streamtest.delivered", "streamtest.corrections")
+        reports.append(sorted(r["revision_id"] for r in SU.unmatched(spark, "streamtest.delivered", "streamtest.corrections").collect()))
+    assert reports == [[1, 3], [3, 4]]
+    early = SU.unmatched(spark, "streamtest.delivered", "streamtest.corrections", as_of=day + timedelta(hours=720))
+    assert early.count() == 0
