@@ -79,18 +79,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, proxim
             .groupBy("doc_id", "item", "stretch")
             .agg(F.expr("bit_count(bit_or(places))").alias("together"), F.min("needed").alias("needed"),
                  F.collect_set(F.when(F.col("whole") & (F.col("agreeing") >= F.col("needed")), F.col("start"))).alias("starts"))
-            .where("together >= needed"))
+            .where("together >= needed")
+            .groupBy("doc_id", "item").agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts")))
     found = near.join(broadcast_if_small(items), "item").groupBy("doc_id").agg(
-        F.collect_set(F.struct("item_id", "item_words", "starts")).alias("candidates"),
-        F.count_distinct("item").alias("n_near"))
+        F.collect_list(F.struct("item_id", "item_words", "starts")).alias("candidates"),
+        F.count(F.lit(1)).alias("n_near"))
     found = broadcast_if_small(cut(found), 50_000).withColumnRenamed("doc_id", "_doc_id")
     words = texts.select("doc_id", split_words(F.col("text")).alias("words"))
     length = f"least({window}, size(c.item_words))"
     matches = F.expr(f"""
-        array_distinct(flatten(transform(candidates, c -> flatten(transform(c.starts, s -> transform(
+        flatten(transform(candidates, c -> flatten(transform(c.starts, s -> transform(
             filter(sequence(0, size(c.item_words) - {length}), o -> s + o >= 0 AND
                 slice(words, greatest(s + o, 0) + 1, {length}) = slice(c.item_words, o + 1, {length})),
-            o -> struct(s + o AS start, s + o + {length} AS end, c.item_id AS item_id)))))))""")
+            o -> struct(s + o AS start, s + o + {length} AS end, c.item_id AS item_id))))))""")
     # Words covered by the matches: each adds what lies beyond the end reached so far.
     covered = F.expr("""
         aggregate(array_sort(matches), struct(0L AS words, 0L AS reached), (a, m) -> struct(

@@ -9,8 +9,10 @@ apart, versions and short codes, has to stand there without an edit.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -79,18 +81,18 @@ SEARCHES = [Notice(text, label) for text, label in NOTICES.items()]
 def notices_in(text: bytes) -> list[tuple[int, int, str, float]]:
     """(start, end, label, similarity) of the notices; of overlapping ones the most similar."""
     found = [(e / n.size, a - b, a, b, n.label) for n in SEARCHES for a, b, e in n.find(text)]
-    chosen: list[tuple[int, int, str, float]] = []
+    chosen: list[tuple[int, int, str, float]] = []  # in order and apart, so only neighbours can overlap
     for difference, _, a, b, label in sorted(found):
-        if all(b <= start or end <= a for start, end, *_ in chosen):
-            chosen.append((a, b, label, 1 - difference))
-    return sorted(chosen)
+        k = bisect_left(chosen, (a,))
+        if (k == 0 or chosen[k - 1][1] <= a) and (k == len(chosen) or b <= chosen[k][0]):
+            chosen.insert(k, (a, b, label, 1 - difference))
+    return chosen
 
 
 def scan_text(data: bytes) -> tuple:
     """The columns of ``license_mentions`` after the id, for one UTF-8 text."""
     words = data.translate(_WORD_BYTES).split()
     text = b" %s " % b" ".join(words)
-    word_at = lambda place: text.count(b" ", 0, place + 1) - 1
     places, base = [], set()
     for phrase, label in PHRASES.items():
         at = text.find(sought := b" %s " % phrase.encode())
@@ -98,7 +100,11 @@ def scan_text(data: bytes) -> tuple:
             places.append(at)
             base.add(label)
             at = text.find(sought, at + 1)
-    notices = [(word_at(a), word_at(b - 1) + 1, label, similarity) for a, b, label, similarity in notices_in(text)]
+    notices = notices_in(text)
+    # Every word has a blank before it.
+    blanks = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" ")) if places or notices else None
+    word_at = lambda place: int(np.searchsorted(blanks, place, "right")) - 1
+    notices = [(word_at(a), word_at(b - 1) + 1, label, similarity) for a, b, label, similarity in notices]
     labels = base | {label for _, _, label, _ in notices}
     score = 1.0 if places else max((s for *_, s in notices), default=0.0)
     return (len(words), len(places), word_at(min(places)) if places else None, word_at(max(places)) if places else None,

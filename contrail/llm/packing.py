@@ -39,6 +39,7 @@ class SumOfSquaresPacker:
         self.levels = capacity // step
         self.number = np.zeros(self.levels + 1, np.int64)  # open windows at each level
         self.open: list[list[tuple[int, list[Piece]]]] = [[] for _ in range(self.levels)]
+        self.next_fill = np.zeros(self.levels, np.int64)  # tokens of each level's window that is used next
 
     def _level(self, fill: int) -> int:
         return -(-fill // self.step)  # counts a started level as used
@@ -46,25 +47,40 @@ class SumOfSquaresPacker:
     def place(self, piece: Piece) -> list[Piece] | None:
         """Puts a piece of at most ``capacity`` tokens into a window; returns the window if that fills it."""
         size = len(piece[2]) // TOKEN_BYTES
-        up = self._level(size)
-        # Growth of the sum of squares (halved) for each open level, and for a new window.
-        target = self.number[up:].copy()
-        target[-1] = 0  # full windows do not count
-        growth = target - self.number[:self.levels + 1 - up] + 1
-        growth[-1] -= 1
-        growth = np.where(self.number[:len(growth)] > 0, growth, np.iinfo(np.int64).max)
-        growth[0] = target[0] if up < self.levels else -1  # level 0: a new window
-        best = int(growth.argmin())
+        best = self.best_level(size)
         fill, pieces = self.open[best].pop() if best else (0, [])
-        self.number[best] -= best > 0
+        self._count(best, -1)
         fill, pieces = fill + size, [*pieces, piece]
         level = self._level(fill)
         if level >= self.levels:
             return pieces
-        self.number[level] += 1
-        self.open[level].append((fill, pieces))
+        self._keep(level, fill, pieces)
         return None
 
+    def best_level(self, size: int) -> int:
+        """The level whose window a piece of ``size`` tokens should go to; 0 means a new window.
+
+        It is the one after which the sum of the squared numbers is smallest; of equal ones the
+        fullest.
+        """
+        levels, number = np.arange(self.levels), self.number[:-1]
+        after = -(-(self.next_fill + size) // self.step)
+        target = number[np.minimum(after, self.levels - 1)]
+        # (t + 1)^2 - t^2 for the level reached, unless the window gets full, and (n - 1)^2 - n^2 for the one left.
+        growth = np.where(after < self.levels, 2 * target + 1, 0) + np.where(levels > 0, 1 - 2 * number, 0)
+        growth[after == levels] = 0
+        growth[(self.next_fill + size > self.capacity) | (levels > 0) & (number == 0)] = np.iinfo(np.int64).max
+        return self.levels - 1 - int(growth[::-1].argmin())
+
+    def _keep(self, level: int, fill: int, pieces: list[Piece]) -> None:
+        self.open[level].append((fill, pieces))
+        self._count(level, 1)
+
+    def _count(self, level: int, more: int) -> None:
+        if level:
+            self.number[level] += more
+            self.next_fill[level] = self.open[level][-1][0] if self.open[level] else 0
+
     def close(self, keep_rest: bool = False) -> Iterator[list[Piece]]:
         """The open windows, joined and cut into full ones.
 
@@ -78,8 +94,7 @@ class SumOfSquaresPacker:
         room = goal = self._next(tokens)
         while left:
             if keep_rest and self._level(tokens) < self.levels:
-                self.number[self._level(tokens)] += 1
-                self.open[self._level(tokens)].append((tokens, left[::-1]))
+                self._keep(self._level(tokens), tokens, left[::-1])
                 return
             number, start, ids = left.pop()
             part, ids = ids[:room * TOKEN_BYTES], ids[room * TOKEN_BYTES:]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import re
 import string
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -29,10 +30,14 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Letters of other scripts that look like Latin ones.
 LOOK_ALIKES = dict(zip("аеорсухіјѕԁһԛԝοαν", "aeopcyxijsdhqwoav"))
+LOOK_ALIKES |= dict(zip("АВЕКМНОРСТУХІЈЅ", "ABEKMHOPCTYXIJS"))
+LOOK_ALIKES |= dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "ABEZHIKMNOPTYX"))
 LOOK_ALIKES |= {chr(0xFEE0 + k): chr(k) for k in range(0x21, 0x7F)}  # full-width forms
 LOOK_ALIKES |= {chr(zero + k): str(k) for zero in (0x660, 0x6F0, 0x966) for k in range(10)}  # other digits
 LOOKS_ALIKE = re.compile("[" + re.escape("".join(LOOK_ALIKES)) + "]")
 TO_LATIN = str.maketrans(LOOK_ALIKES)
+# Soft hyphen, zero-width space and joiners, word joiner, byte-order mark.
+INVISIBLE = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]")
 
 DIGIT_WORDS = {w: str(k) for k, w in enumerate("zero one two three four five six seven eight nine".split())}
 DIGIT_WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
@@ -131,16 +136,31 @@ class Rewritten:
         return found[0], found[1]
 
 
+def _inside(span: Span, known: list[Span]) -> bool:
+    """Whether one of the ``known`` spans, in order and apart, covers ``span``."""
+    k = bisect_right(known, span[0], key=lambda s: s[0]) - 1
+    return k >= 0 and span[1] <= known[k][1]
+
+
 def disguised(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
     """Spans found only once disguises are taken off, less those inside a ``plain`` one of their kind.
 
     One that reaches beyond a plain span stays: the plain pattern saw only a part of it.
     """
+    if INVISIBLE.search(text):
+        # Without invisible characters; ``shown`` has the place that each of the others had.
+        shown = array("q", (k for k, c in enumerate(text) if not INVISIBLE.match(c)))
+        text = INVISIBLE.sub("", text)
+        found = find(text)
+        for kind, spans in disguised(text, found).items():
+            found[kind] = found[kind] + spans
+        return {kind: [s for a, b in spans if not _inside(s := (shown[a], shown[b - 1] + 1), plain[kind])]
+                for kind, spans in found.items()}
     low = text.lower()
     if not ("dot" in low or SUSPICIOUS.search(low) or not text.isascii() and LOOKS_ALIKE.search(text)):
         return {}
     rewritten = Rewritten(text)
-    return {kind: [s for s in map(rewritten.source, spans) if not any(a <= s[0] and s[1] <= b for a, b in plain[kind])]
+    return {kind: [s for s in map(rewritten.source, spans) if not _inside(s, plain[kind])]
             for kind, spans in find(rewritten.text).items()}
 
 
