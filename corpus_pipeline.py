@@ -2,7 +2,12 @@
 
 Each stage takes (spark, docs, base_dir), where ``base_dir`` holds the ``labels`` and
 ``benchmark`` tables, and works on what the stage before it kept. All but the last return the
-columns of ``docs``.
+columns of ``docs``, whatever they are besides ``doc_id`` and ``text``.
+
+Stages drop documents by ``doc_id``. Where rows share an id, all of them go if one has to; a
+row without an id always stays. A null text counts as empty: all such rows are copies of each
+other, and one of those that the classifier accepts is kept. Without documents every stage
+returns an empty table.
 """
 
 from __future__ import annotations
@@ -57,12 +62,22 @@ def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Applies ``STAGES`` to the documents of ``base_dir``.
 
     Each stage's result is written to a new folder under the cluster's checkpoint folder and
-    read again, so a stage never repeats the ones before it.
+    read again, so a stage never repeats the ones before it. A folder is deleted once the next
+    stage is written; the last one holds the rows that are returned.
     """
     folder = f"{ensure_checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
-    docs = read_documents(spark, base_dir)
+    docs, before = read_documents(spark, base_dir), None
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}.parquet"
         stage(spark, docs, base_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            _delete(spark, before)
+        before = path
     return docs
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder on whatever storage it lies."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(location, True)
