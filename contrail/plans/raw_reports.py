@@ -11,6 +11,7 @@ from contrail.operators import aggregates as A
 from contrail.operators.cleaning import all_present, dedup, silver
 from contrail.operators.lineage import cut
 from contrail.operators.route_stats import RAW_ROUTE_KEYS
+from contrail.operators.similar_text import similar_pairs
 from contrail.plans.jobs import layer_tables
 from contrail.schema import CURATED, MEASURE_COLUMNS, NA_TOKENS, RAW_COLUMNS, ROUTE_KEYS
 from contrail.sources import catalog, tables
@@ -252,3 +253,22 @@ n AS (SELECT airline_code, airline_name, MIN(d) AS first_seen, MAX(d) AS last_se
 v AS (SELECT *, CAST(row_number() OVER (PARTITION BY airline_code ORDER BY first_seen, airline_name) AS INTEGER)
         AS version FROM n)
 SELECT *, version = MAX(version) OVER (PARTITION BY airline_code) AS is_current FROM v"""
+
+
+def city_name_suggestions(spark: SparkSession, base_dir: str, min_similarity: float = 0.5) -> DataFrame:
+    """Registered city names that resemble the unregistered spellings in the raw rows."""
+    cities = tables.flights(spark, base_dir).select(F.explode(F.array("ORIGIN_CITY", "DEST_CITY")).alias("city")).where("city IS NOT NULL").distinct()
+    names = tables.airports(spark, base_dir).select("city_name").where("city_name IS NOT NULL").distinct()
+    unknown = cities.join(names, cities["city"] == names["city_name"], "left_anti")
+    return similar_pairs(unknown, names, min_similarity).toDF("city_text", "suggested_name", "similarity")
+
+
+CITY_NAME_SUGGESTIONS_SQL = """
+WITH t AS (SELECT DISTINCT unnest([ORIGIN_CITY, DEST_CITY]) AS x FROM flights),
+u AS (SELECT x FROM t WHERE x IS NOT NULL AND x NOT IN (SELECT city_name FROM airports WHERE city_name IS NOT NULL)),
+n AS (SELECT DISTINCT city_name AS x FROM airports WHERE city_name IS NOT NULL),
+p AS (SELECT 'u' AS side, x FROM u UNION ALL SELECT 'n', x FROM n),
+q AS (SELECT side, x, list_distinct(list_transform(range(1, greatest(2, length(x) - 1)), lambda k: substring(lower(x), k, 3))) AS parts FROM p),
+s AS (SELECT a.x AS city_text, b.x AS suggested_name, len(list_intersect(a.parts, b.parts)) AS shared, len(a.parts) + len(b.parts) AS total
+      FROM q a, q b WHERE a.side = 'u' AND b.side = 'n')
+SELECT city_text, suggested_name, shared / (total - shared) AS similarity FROM s WHERE shared / (total - shared) >= 0.5"""

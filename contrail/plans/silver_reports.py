@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from contrail.operators import aggregates as A
 from contrail.operators.cleaning import silver
 from contrail.operators.effects import additive_effects
+from contrail.operators.level_shifts import level_periods
 from contrail.operators.route_stats import mean2, rate_pct
 from contrail.plans.plain_sql import round2, with_silver
 from contrail.schema import CURATED, DELAY_CAUSE_COLUMNS
@@ -535,3 +536,10 @@ def airline_delay_adjusted(spark: SparkSession, base_dir: str) -> DataFrame:
     means = s.groupBy("airline_code").agg(F.count(F.lit(1)).alias("arrivals"),
                                           A.mean_double(F.col("arr_delay")).alias("avg_arr_delay_min"))
     return means.join(F.broadcast(adjusted), F.col("airline_code").eqNullSafe(F.col("_code"))).drop("_code")
+
+
+def delay_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods of steady arrival delay per airline code and airport; a new one begins where the level moved."""
+    arrived = curated_silver(spark, base_dir).where("arr_delay IS NOT NULL")
+    rows = arrived.select("airline_code", F.col("dest").alias("airport"), "fl_date", "arr_delay")
+    return level_periods(rows, ["airline_code", "airport"], "fl_date", "arr_delay").withColumnRenamed("mean", "avg_arr_delay_min")

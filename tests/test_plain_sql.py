@@ -49,6 +49,7 @@ CASES = [
     (raw_reports.silver_reject_reasons, raw_reports.SILVER_REJECT_REASONS_SQL),
     (raw_reports.airline_name_conformance, raw_reports.AIRLINE_NAME_CONFORMANCE_SQL),
     (raw_reports.airport_city_conformance, raw_reports.AIRPORT_CITY_CONFORMANCE_SQL),
+    (raw_reports.city_name_suggestions, raw_reports.CITY_NAME_SUGGESTIONS_SQL),
     (raw_reports.route_volume_heavy_hitters, raw_reports.ROUTE_VOLUME_HEAVY_HITTERS_SQL),
     (revision_reports.revisions_latest_per_flight, revision_reports.REVISIONS_LATEST_PER_FLIGHT_SQL),
     (revision_reports.revision_arrival_lag, revision_reports.REVISION_ARRIVAL_LAG_SQL),
