@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from contrail.operators.cleaning import dedup, nullify_tokens, silver
 from contrail.operators.lineage import cut
 from contrail.operators.register_names import with_register_names
+from contrail.operators.repair import repaired_rows
 from contrail.operators.route_stats import curated_gold, direct_gold, route_counts
 from contrail.plans import layers, plain_sql
 from contrail.schema import CURATED, DIRECT, RAW_COLUMNS, Profile
@@ -110,6 +111,33 @@ silver AS (SELECT DISTINCT c.* REPLACE (n.airline_name AS airline, o.city_name A
 {plain_sql.GOLD_CURATED_CTE.format(min_rows=10)} SELECT * FROM gold"""
 
 
+def flight_row_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flights that the cleaned layer lacks only for a missing airline or airport that other fields tell.
+
+    Stores the cleaned layer with them included beside the curated one and returns the recovered rows.
+    """
+    t = layer_tables(spark, CURATED)
+    raw = tables.flights(spark, base_dir)
+    catalog.replace_table(silver(raw, CURATED), f"{t.silver}_repaired")
+    # Set difference: a recovered copy of a known flight is none; NULLs compare equal.
+    recovered = cut(silver(repaired_rows(raw), CURATED).subtract(spark.table(f"{t.silver}_repaired")))
+    catalog.append_rows(recovered, f"{t.silver}_repaired")
+    return recovered
+
+
+_CURATED_ROWS = plain_sql.SILVER_CURATED_CTE
+FLIGHT_ROW_REPAIR_SQL = f"""
+WITH ends AS (SELECT ORIGIN_CITY AS city, ORIGIN AS code FROM flights UNION ALL SELECT DEST_CITY, DEST FROM flights),
+codes AS (SELECT city, MIN(code) AS code FROM ends WHERE city IS NOT NULL GROUP BY city HAVING COUNT(DISTINCT code) = 1),
+filled AS (SELECT f.* REPLACE (
+    COALESCE(AIRLINE, NULLIF(regexp_extract(AIRLINE_DOT, '^(.*): ', 1, 's'), '')) AS AIRLINE,
+    COALESCE(ORIGIN, o.code) AS ORIGIN, COALESCE(DEST, d.code) AS DEST)
+  FROM flights f LEFT JOIN codes o ON o.city = f.ORIGIN_CITY LEFT JOIN codes d ON d.city = f.DEST_CITY),
+{_CURATED_ROWS.replace("silver AS (", "known AS (", 1)},
+{_CURATED_ROWS.replace("silver AS (", "repaired AS (", 1).replace("FROM flights", "FROM filled")}
+SELECT * FROM repaired EXCEPT SELECT * FROM known"""
+
+
 def dedup_raw_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct raw row once, compared exactly over all 32 text columns."""
     return dedup(tables.flights(spark, base_dir).select(*RAW_COLUMNS))

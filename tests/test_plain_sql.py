@@ -14,6 +14,7 @@ CASES = [
     (jobs.refresh_layers_curated, plain_sql.REFRESH_LAYERS_CURATED_SQL),
     (jobs.conformed_route_stats, jobs.CONFORMED_ROUTE_STATS_SQL),
     (monthly.route_stats_between, monthly.ROUTE_STATS_BETWEEN_SQL),
+    (jobs.flight_row_repair, jobs.FLIGHT_ROW_REPAIR_SQL),
     (jobs.dedup_raw_rows, plain_sql.DEDUP_RAW_ROWS_SQL),
     (jobs.nullify_na_tokens, plain_sql.NULLIFY_NA_TOKENS_SQL),
     (jobs.route_flight_counts, plain_sql.ROUTE_FLIGHT_COUNTS_SQL),
