@@ -86,29 +86,71 @@ def ingest_tables(spark: SparkSession, name: str = "flights_incremental") -> tup
     return f"{ns}.{name}", f"{ns}.{name}_load_log"
 
 
-def validated_drop_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw -> silver -> gold of the curated profile straight from the delivered files.
+def validated_tables(spark: SparkSession, name: str = "validated") -> dict[str, str]:
+    """Table names of a refresh from delivered files: raw, quarantine, silver and gold."""
+    t = layer_tables(spark, CURATED)
+    ns_b, ns_s = t.bronze.split(".")[0], t.silver.split(".")[0]
+    return {"raw": f"{ns_b}.flights_delivered_{name}", "quarantine": f"{ns_b}.flights_quarantine_{name}",
+            "silver": f"{ns_s}.flights_{name}", "gold": f"{t.gold}_{name}"}
+
+
+def refresh_from_drops(drops: DataFrame, stored: dict[str, str]) -> None:
+    """Rebuild the ``validated_tables`` from delivered files; a rerun leaves them unchanged.
 
     Every record goes to the raw table as text, with the reason if it fails validation; lines
-    that do go to a quarantine table instead of failing the run; silver is cleaned from the
+    that do go to the quarantine table instead of failing the run; silver is cleaned from the
     valid records and gold aggregated from silver. The lines are read and checked once.
-    Returns the gold table; a rerun leaves all four tables unchanged.
     """
-    t = layer_tables(spark, CURATED)
-    ns_b, ns_s, ns_g = (x.split(".")[0] for x in (t.bronze, t.silver, t.gold))
-    drops = tables.flight_drops(spark, base_dir)
+    spark = drops.sparkSession
     records = D.bind_by_name(D.classify_lines(drops), D.header_places(drops)).select(
         *RAW_COLUMNS, F.col("path").alias("source_path"), F.col("line_no").cast("int").alias("source_line_no"),
         "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("rejected_line"))
-    catalog.replace_table(records, f"{ns_b}.flights_delivered")
-    raw = spark.table(f"{ns_b}.flights_delivered")
+    catalog.replace_table(records, stored["raw"])
+    raw = spark.table(stored["raw"])
     catalog.replace_table(raw.where("reason IS NOT NULL").select(
         F.col("source_path").alias("path"), F.col("source_line_no").alias("line_no"), "reason",
-        F.col("rejected_line").alias("line")), f"{ns_b}.flights_quarantine")
-    catalog.replace_table(silver(raw.where("reason IS NULL"), CURATED), f"{ns_s}.flights_validated")
-    catalog.replace_table(curated_gold(spark.table(f"{ns_s}.flights_validated")),
-                          f"{ns_g}.airline_route_stats_validated")
-    return spark.table(f"{ns_g}.airline_route_stats_validated")
+        F.col("rejected_line").alias("line")), stored["quarantine"])
+    catalog.replace_table(silver(raw.where("reason IS NULL"), CURATED), stored["silver"])
+    catalog.replace_table(curated_gold(spark.table(stored["silver"])), stored["gold"])
+
+
+def withdraw_files(spark: SparkSession, folder: str, stored: dict[str, str]) -> None:
+    """Take the files whose path begins with ``folder`` back out of the ``validated_tables``.
+
+    Only the months in which the withdrawn records lie are cleaned again, from the records that
+    remain, so a flight that another file delivered too stays. The raw table changes last: a
+    rerun after a crash finds the files still there and starts over.
+    """
+    raw = spark.table(stored["raw"])
+    withdrawn = F.col("source_path").startswith(folder)
+    month = F.trunc(real_date(F.col("FL_DATE")), "month")
+    # At most one value per calendar month, and NULL where only rejected lines are withdrawn.
+    months = [r[0] for r in raw.where(withdrawn).select(F.when(F.col("reason").isNull(), month)).distinct().collect()]
+    if not months:
+        return
+    touched = [m for m in months if m is not None]
+    cleaned = spark.table(stored["silver"])
+    again = silver(raw.where(~withdrawn & F.col("reason").isNull() & month.isin(touched)), CURATED)
+    kept = cleaned.where(~F.trunc("fl_date", "month").isin(touched))
+    catalog.replace_table(kept.unionByName(again), stored["silver"])
+    catalog.replace_table(curated_gold(spark.table(stored["silver"])), stored["gold"])
+    catalog.replace_table(spark.table(stored["quarantine"]).where(~F.col("path").startswith(folder)), stored["quarantine"])
+    catalog.replace_table(raw.where(~withdrawn), stored["raw"])
+
+
+def validated_drop_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw -> silver -> gold of the curated profile straight from the delivered files; returns the gold table."""
+    stored = validated_tables(spark)
+    refresh_from_drops(tables.flight_drops(spark, base_dir), stored)
+    return spark.table(stored["gold"])
+
+
+def drop_file_withdrawal(spark: SparkSession, base_dir: str, folder: str = "landing/flights/2021/06/") -> DataFrame:
+    """The gold table after all delivered files were loaded and those in ``folder`` withdrawn again."""
+    stored = validated_tables(spark, "after_withdrawal")
+    refresh_from_drops(tables.flight_drops(spark, base_dir), stored)
+    withdraw_files(spark, folder, stored)
+    return spark.table(stored["gold"])
 
 
 def daily_chain_tables(spark: SparkSession, name: str = "daily") -> dict[str, str]:

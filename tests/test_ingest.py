@@ -23,3 +23,23 @@ def test_interrupted_run_is_invisible_and_reloaded_once(spark, small_dir):
     assert ingest.ingest_new_files(spark, drops, raw_t, log_t)[0] == 0
     got = ingest.loaded_records(spark, raw_t, log_t)
     assert_same_rows(got, D.records_by_name(drops, keep_source=True).toPandas())
+
+
+def test_withdrawn_files_leave_what_the_others_delivered(spark, small_dir):
+    drops = tables.flight_drops(spark, small_dir)
+    folder = "landing/flights/2021/06/"
+    # Some of the withdrawn flights were delivered in another folder as well.
+    again = drops.where(F.col("path").startswith(folder) & (F.col("line_no") < 9)).withColumn(
+        "path", F.concat(F.lit("landing/flights/2021/08/again-"), F.element_at(F.split("path", "/"), -1)))
+    drops = drops.unionByName(again).persist()
+    assert again.count() > 1
+    catalog.ensure_namespace(spark, "ingesttest")
+    stored, expected = ({k: f"ingesttest.{name}_{k}" for k in ("raw", "quarantine", "silver", "gold")} for name in ("all", "rest"))
+    ingest.refresh_from_drops(drops, stored)
+    ingest.refresh_from_drops(drops.where(~F.col("path").startswith(folder)), expected)
+    before = spark.table(stored["silver"]).count()
+    for withdrawn in (folder, folder, "landing/none/"):  # the second and third change nothing
+        ingest.withdraw_files(spark, withdrawn, stored)
+    assert spark.table(stored["silver"]).count() < before
+    for layer in stored:
+        assert_same_rows(spark.table(stored[layer]), spark.table(expected[layer]).toPandas())
