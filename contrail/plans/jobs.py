@@ -166,4 +166,4 @@ def gold_database_export(spark: SparkSession, base_dir: str, url: str, table: st
         jdbc.ensure_schema(spark, url, table.split(".")[0], props)
     gold = direct_gold(tables.flights(spark, base_dir))
     jdbc.write_keep_definition(gold, url, table, props, staging_table=f"{t.gold}_export")
-    return jdbc.read(spark, url, table, props)
+    return jdbc.read(spark, url, table, props, split_by="first_flight_date")

@@ -53,6 +53,17 @@ def write_keep_definition(df: DataFrame, url: str, table: str, properties: dict[
     return rows
 
 
-def read(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> DataFrame:
-    """The database table's rows."""
-    return spark.read.jdbc(url=url, table=table, properties=properties)
+def read(spark: SparkSession, url: str, table: str, properties: dict[str, str], split_by: str | None = None,
+         partitions: int = 16) -> DataFrame:
+    """The database table's rows.
+
+    ``split_by``, a number, date or timestamp column, lets ``partitions`` tasks read a range
+    each; the range is looked up first. Without it, or in an empty table, one task reads all.
+    """
+    reader = spark.read.format("jdbc").options(url=url, **properties)
+    if split_by:
+        low, high = reader.option("query", f"SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {table}").load().first()
+        reader = spark.read.format("jdbc").options(url=url, **properties)
+        if low is not None:
+            reader = reader.options(partitionColumn=split_by, lowerBound=str(low), upperBound=str(high), numPartitions=str(partitions))
+    return reader.option("dbtable", table).load()
