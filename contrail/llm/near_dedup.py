@@ -6,12 +6,14 @@ shares the block's bits. In a group the fingerprints are sorted by Gray rank, wh
 similar ones side by side, and a tree is laid over them: every node keeps the bits that all
 its fingerprints share. The differing shared bits of two nodes are a lower bound for every
 pair below them, so whole subtrees are skipped. A group reports only the links that join its
-connected parts, never all pairs, and large groups are split into pieces that meet in twos.
+connected parts, never all pairs. Groups with too many fingerprints for one tree are dealt
+again in the same way, by blocks of the bits that they do not share yet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +23,15 @@ from pyspark.sql import functions as F
 
 from contrail.llm.texts import LOWER_BYTES, id_and_bytes
 from contrail.operators.graph import smallest_reachable
+from contrail.operators.joins import broadcast_if_small
 from contrail.operators.lineage import cut
 
 HASH_SEED = 42
 FANOUT = 8
 # Node pairs that the search holds at once.
 PAIRS_AT_ONCE = 1 << 14
-# Distinct fingerprints of a group that are searched in one piece.
-GROUP_PIECE = 2048
+# Distinct fingerprints that one tree may hold; a larger group is dealt again.
+GROUP_SIZE = 2048
 SHINGLES_AT_ONCE = 1 << 16
 
 
@@ -131,32 +134,55 @@ def joining_links(group: np.ndarray, values: np.ndarray, max_distance: int) -> t
     return index.order[member], index.order[root[member]]
 
 
+def signed(x: int) -> int:
+    """A 64-bit pattern as the signed integer that Spark stores."""
+    return x - (x >> 63 << 64)
+
+
+def finer_masks(mask: int, blocks: int) -> list[int]:
+    """``mask`` with each of ``blocks`` runs of its unset bits added in turn."""
+    free = [b for b in range(64) if not mask >> b & 1]
+    edges = [len(free) * k // blocks for k in range(blocks + 1)]
+    return [mask | sum(1 << b for b in free[lo:hi]) for lo, hi in zip(edges, edges[1:])]
+
+
+def dealt_groups(values: DataFrame, max_distance: int) -> DataFrame:
+    """(mask, bits, fingerprint, node): groups that share the bits under a mask, ``GROUP_SIZE`` rows at most.
+
+    Every two fingerprints within ``max_distance`` bits meet in a group. A group over the size
+    is replaced by finer ones, so how often a fingerprint is copied depends on how many others
+    resemble it and not on the size of the table. With few unset bits left no group can be over
+    the size, which ends the search for every ``max_distance`` up to 10.
+    """
+    spark = values.sparkSession
+    todo, masks, groups = values.withColumn("mask", F.lit(0).cast("long")), [0], []
+    while masks:
+        finer = spark.createDataFrame([(signed(m), signed(f)) for m in masks for f in finer_masks(m, max_distance + 1)],
+                                      "mask long, finer long")
+        dealt = todo.join(F.broadcast(finer), "mask").select(
+            F.col("finer").alias("mask"), F.col("fingerprint").bitwiseAND(F.col("finer")).alias("bits"), "fingerprint", "node")
+        large = cut(dealt.groupBy("mask", "bits").count().where(F.col("count") > GROUP_SIZE).select("mask", "bits"))
+        # At most (max_distance + 1) ** depth masks, whatever the number of groups.
+        masks = [r["mask"] % 2**64 for r in large.select("mask").distinct().collect()]
+        if masks:
+            large = broadcast_if_small(large)
+            todo = cut(dealt.join(large, ["mask", "bits"], "left_semi").select("fingerprint", "node", "mask"))
+            dealt = dealt.join(large, ["mask", "bits"], "left_anti")
+        groups.append(dealt)
+    return reduce(DataFrame.unionAll, groups)
+
+
 def close_links(values: DataFrame, max_distance: int) -> DataFrame:
     """(a, b): links between nodes, connecting all fingerprints within ``max_distance`` bits.
 
     ``values`` holds distinct (fingerprint, node) rows.
     """
-    blocks = max_distance + 1
-    edges = [64 * k // blocks for k in range(blocks + 1)]
-    block = F.explode(F.array(*(F.struct(F.lit(k).alias("block"), F.shiftrightunsigned(
-        F.shiftleft("fingerprint", 64 - hi), 64 - hi + lo).alias("part")) for k, (lo, hi) in enumerate(zip(edges, edges[1:])))))
-    dealt = values.select("fingerprint", "node", block.alias("_b")).select("fingerprint", "node", "_b.block", "_b.part")
-    large = dealt.groupBy("block", "part").count().where(F.col("count") > GROUP_PIECE).select(
-        "block", "part", F.ceil(F.col("count") / (GROUP_PIECE // 2)).cast("int").alias("pieces"))
-    own = F.pmod(F.xxhash64("fingerprint", F.lit("piece")), F.col("pieces")).cast("int")
-    others = F.expr("filter(sequence(0, pieces - 1), x -> x != _own)")
-    met = (dealt.join(large, ["block", "part"], "left").withColumn("_own", own)
-           .withColumn("_other", F.explode(F.when(F.col("pieces").isNull(), F.array(F.lit(-1))).otherwise(others)))
-           .select("block", "part", F.coalesce(F.least("_own", "_other"), F.lit(-1)).alias("p"),
-                   F.coalesce(F.greatest("_own", "_other"), F.lit(-1)).alias("q"), "fingerprint", "node"))
-    key = ["block", "part", "p", "q"]
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for batch in batches:
             held.append(np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns]))
             rows = np.concatenate(held, axis=1)
-            last = np.flatnonzero((rows[:4] != rows[:4, -1:]).any(axis=0))
+            last = np.flatnonzero((rows[:2] != rows[:2, -1:]).any(axis=0))
             ready = last[-1] + 1 if len(last) else 0  # the last group may go on in the next batch
             if ready:
                 yield linked(rows[:, :ready])
@@ -165,11 +191,12 @@ def close_links(values: DataFrame, max_distance: int) -> DataFrame:
             yield linked(np.concatenate(held, axis=1))
 
     def linked(rows: np.ndarray) -> pa.RecordBatch:
-        group = np.cumsum((np.diff(rows[:4], axis=1, prepend=rows[:4, :1]) != 0).any(axis=0))
-        a, b = joining_links(group, rows[4].view(np.uint64), max_distance)
-        return pa.RecordBatch.from_arrays([pa.array(rows[5][a]), pa.array(rows[5][b])], names=["a", "b"])
+        group = np.cumsum((np.diff(rows[:2], axis=1, prepend=rows[:2, :1]) != 0).any(axis=0))
+        a, b = joining_links(group, rows[2].view(np.uint64), max_distance)
+        return pa.RecordBatch.from_arrays([pa.array(rows[3][a]), pa.array(rows[3][b])], names=["a", "b"])
 
-    return met.repartition(*key).sortWithinPartitions(*key).mapInArrow(search, "a long, b long")
+    groups = dealt_groups(values, max_distance).repartition("mask", "bits").sortWithinPartitions("mask", "bits")
+    return groups.mapInArrow(search, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
