@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm import (decontamination, embedding_dedup, exact_dedup, infilling, licenses, near_dedup, packing, pii,
                           quality, secrets, sharding, toxicity)
-from contrail.llm.texts import read_benchmark, read_documents, read_labels
+from contrail.llm.texts import delete_folder, new_folder, read_benchmark, read_documents, read_labels
 from contrail.sources.tables import read_table
 
 
@@ -49,12 +49,19 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(read_documents(spark, base_dir))
 
 
-def leaked_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Secrets in every document, scanned once for each distinct text."""
+def leaked_secrets(spark: SparkSession, base_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document, scanned once for each distinct text.
+
+    ``ledger`` is a folder that keeps what was scanned: later runs with the same folder scan
+    only texts that are new to it. Without one, this run's ledger is deleted at its end.
+    """
     docs = read_documents(spark, base_dir)
-    ledger = secrets.new_ledger(spark)
-    secrets.scan_unseen(docs, ledger)
-    return secrets.findings_by_document(docs, ledger)
+    used = ledger or new_folder(spark, "ledger")
+    secrets.scan_unseen(docs, used)
+    findings = secrets.findings_by_document(docs, used)
+    if not ledger:
+        delete_folder(spark, used)
+    return findings
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ that holds the content.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from contrail.llm.texts import id_and_text
-from contrail.operators.lineage import cut, ensure_checkpoint_dir
+from contrail.operators.lineage import cut
 
 
 @dataclass(frozen=True)
@@ -41,13 +40,13 @@ BASE_KINDS = ("assign", "access", "hex")
 # Raise it whenever RULES change: contents are then scanned anew.
 RULE_VERSION = 1
 SPANS = "array<struct<start:bigint,rank:int,kind:string,end:bigint>>"
+LEDGER = f"content string, rule_version int, spans {SPANS}"
 
 
-def new_ledger(spark: SparkSession) -> str:
-    """The path of a new, empty ledger in the cluster's checkpoint folder."""
-    path = f"{ensure_checkpoint_dir(spark)}/ledger-{uuid.uuid4().hex}"
-    spark.createDataFrame([], f"content string, rule_version int, spans {SPANS}").write.parquet(path)
-    return path
+def entries(spark: SparkSession, ledger: str) -> DataFrame:
+    """What the ledger in folder ``ledger`` holds for the present rules; the folder is made on first use."""
+    spark.createDataFrame([], LEDGER).write.mode("ignore").parquet(ledger)
+    return spark.read.schema(LEDGER).parquet(ledger).where(F.col("rule_version") == RULE_VERSION)
 
 
 def with_content(docs: DataFrame) -> DataFrame:
@@ -88,7 +87,7 @@ def scan_unseen(docs: DataFrame, ledger: str) -> None:
     Every text is entered, with or without findings. The new rows appear together when the
     scan ends; after a failure the next run scans the same texts again.
     """
-    seen = docs.sparkSession.read.parquet(ledger).where(F.col("rule_version") == RULE_VERSION).select("content")
+    seen = entries(docs.sparkSession, ledger).select("content")
     unseen = with_content(docs).groupBy("content").agg(F.first("text").alias("text")).join(seen, "content", "left_anti")
     scanned = cut(unseen.select("content", all_matches(F.col("text")).alias("matches")))
     (scanned.select("content").join(placed_spans(scanned), "content", "left")
@@ -104,7 +103,7 @@ def findings_by_document(docs: DataFrame, ledger: str) -> DataFrame:
     spans in that form, sorted by start and then by the order of ``RULES``. A null text counts
     as empty; every row is reported, also rows that repeat an id.
     """
-    entered = docs.sparkSession.read.parquet(ledger).where((F.col("rule_version") == RULE_VERSION) & (F.size("spans") > 0))
+    entered = entries(docs.sparkSession, ledger).where(F.size("spans") > 0)
     # Stored first: the join can then split a content that very many documents share.
     entered = cut(entered.dropDuplicates(["content"]).select("content", "spans"))
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))

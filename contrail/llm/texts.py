@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import string
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.joins import broadcast_if_small
+from contrail.operators.lineage import ensure_checkpoint_dir
 
 # Lower-cases A-Z and nothing else, on UTF-8 bytes.
 LOWER_BYTES = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 
 # A document id takes 8 bytes, about 24 in a broadcast hash table: 50 MB at this many.
 MAX_BROADCAST_IDS = 2_000_000
+MAX_BROADCAST_BYTES = 50_000_000
 
 
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,6 +31,23 @@ def read_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/benchmark.parquet")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path in the cluster's shared folder that nothing else uses."""
+    return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder on whatever storage it lies; for folders that the same run made."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(location, True)
+
+
+def broadcast_within(small: DataFrame, size: Column) -> DataFrame:
+    """``small`` marked for broadcast if ``size``, the bytes of a row, adds up to 50 MB at most."""
+    total = small.agg(F.sum(size)).first()[0] or 0
+    return F.broadcast(small) if total <= MAX_BROADCAST_BYTES else small
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, with a null text as an empty one."""
     return docs.select(docs["doc_id"], F.coalesce(docs["text"], F.lit("")).alias("text"))
