@@ -12,14 +12,11 @@ returns an empty table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.llm import decontamination, exact_dedup, near_dedup, packing, quality
 from contrail.llm.jobs import tokenizer_file
-from contrail.llm.texts import read_benchmark, read_documents, read_labels, without
-from contrail.operators.lineage import ensure_checkpoint_dir
+from contrail.llm.texts import delete_folder, new_folder, read_benchmark, read_documents, read_labels, without
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -65,19 +62,13 @@ def run(spark: SparkSession, base_dir: str) -> DataFrame:
     read again, so a stage never repeats the ones before it. A folder is deleted once the next
     stage is written; the last one holds the rows that are returned.
     """
-    folder = f"{ensure_checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = new_folder(spark, "corpus")
     docs, before = read_documents(spark, base_dir), None
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}.parquet"
         stage(spark, docs, base_dir).write.parquet(path)
         docs = spark.read.parquet(path)
         if before:
-            _delete(spark, before)
+            delete_folder(spark, before)
         before = path
     return docs
-
-
-def _delete(spark: SparkSession, path: str) -> None:
-    """Delete a folder on whatever storage it lies."""
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(location, True)
