@@ -9,6 +9,7 @@ from contrail.functions import convert
 from contrail.operators import audits
 from contrail.operators import aggregates as A
 from contrail.operators.cleaning import all_present, dedup, silver
+from contrail.operators.joins import broadcast_if_small
 from contrail.operators.lineage import cut
 from contrail.operators.route_stats import RAW_ROUTE_KEYS
 from contrail.operators.similar_text import similar_pairs
@@ -147,7 +148,7 @@ def airline_name_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Raw rows are first reduced to distinct (code, name, date) with counts, so the
     register join moves one row per pair and day instead of one per flight. The register
-    is a small fixed table (one row per name in effect) and is broadcast.
+    is broadcast while it is small.
     """
     raw = tables.flights(spark, base_dir)
     d = convert.real_date(F.col("FL_DATE"))
@@ -157,7 +158,7 @@ def airline_name_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
     match = ((daily.AIRLINE_CODE == reg.airline_code) & (daily.AIRLINE == reg.airline_name)
              & (reg.valid_from.isNull() | (reg.valid_from <= daily.d))
              & (reg.valid_to.isNull() | (daily.d <= reg.valid_to)))
-    bad = daily.join(F.broadcast(reg), match, "left_anti")
+    bad = daily.join(broadcast_if_small(reg), match, "left_anti")
     return bad.groupBy(F.col("AIRLINE_CODE").alias("airline_code"), F.col("AIRLINE").alias("airline")).agg(
         F.sum("n").alias("rows"), F.min("d").alias("first_date"), F.max("d").alias("last_date"))
 

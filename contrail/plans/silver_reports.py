@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from contrail.operators import aggregates as A
 from contrail.operators.cleaning import silver
 from contrail.operators.effects import additive_effects
+from contrail.operators.joins import broadcast_if_small
 from contrail.operators.level_shifts import level_periods
 from contrail.operators.route_stats import mean2, rate_pct
 from contrail.plans.plain_sql import round2, with_silver
@@ -162,10 +163,10 @@ def cancellation_reason_breakdown(spark: SparkSession, base_dir: str) -> DataFra
     s = curated_silver(spark, base_dir)
     counts = s.where(F.col("cancelled") == 1).groupBy("airline_code", "cancellation_code").agg(
         F.count(F.lit(1)).alias("cancellations"))
-    # The reason register is a fixed four-row table: a broadcast hash join keeps the counts in place.
+    # Broadcasting the small reason register keeps the counts in place.
     reasons = tables.cancel_reasons(spark, base_dir).select(
         F.col("reason_code").alias("cancellation_code"), "reason")
-    joined = counts.join(F.broadcast(reasons), "cancellation_code", "left")
+    joined = counts.join(broadcast_if_small(reasons), "cancellation_code", "left")
     shared = A.share_within(joined, ["airline_code"], "cancellations", "share_pct")
     return shared.select("airline_code", "cancellation_code", "reason", "cancellations", "share_pct")
 
