@@ -29,8 +29,12 @@ def matching(df: DataFrame, column: str, pattern: str) -> DataFrame:
 
 
 def dedup(df: DataFrame) -> DataFrame:
-    """Each distinct row once; NULLs compare equal. One hash aggregate on all columns."""
-    return df.dropDuplicates()
+    """Each distinct row once; NULLs compare equal.
+
+    Equal rows are brought together first and compared then. As nearly all rows are distinct,
+    comparing them where they are read would keep whole input splits in memory and drop little.
+    """
+    return df.repartition(*df.columns).dropDuplicates()
 
 
 def nullify_tokens(df: DataFrame, columns: Iterable[str] = RAW_COLUMNS,
@@ -73,4 +77,4 @@ def silver(raw: DataFrame, profile: Profile) -> DataFrame:
     else:
         kept = matching(require(raw), "FL_DATE", convert.STRICT_DATE_SHAPE)
     typed = conform(kept, profile)
-    return typed.distinct() if profile.dedup_typed else typed
+    return dedup(typed) if profile.dedup_typed else typed

@@ -2,7 +2,7 @@
 
 from contrail.operators.cleaning import silver
 from contrail.operators.route_stats import curated_gold, direct_gold
-from contrail.plans import raw_reports, silver_reports
+from contrail.plans import jobs, raw_reports, silver_reports
 from contrail.schema import CURATED, DIRECT
 from contrail.sources import tables
 
@@ -42,6 +42,13 @@ def test_direct_silver_filters_below_the_deduplication(spark, small_dir):
     assert "isnotnull(FL_DATE" in scan_side and "RLIKE" in scan_side.upper()
 
 
+def test_equal_rows_meet_before_they_are_compared(spark, small_dir):
+    raw = tables.flights(spark, small_dir)
+    for df in (jobs.dedup_raw_rows(spark, small_dir), silver(raw, CURATED), silver(raw, DIRECT)):
+        scan_side = plan(df).split("Exchange hashpartitioning")[-1]
+        assert "Scan parquet" in scan_side and "Aggregate" not in scan_side
+
+
 def test_gold_runs_in_generated_code(spark, small_dir):
     df = direct_gold(tables.flights(spark, small_dir))
     df.collect()  # runs the adaptive plan to its final form
