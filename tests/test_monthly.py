@@ -15,7 +15,9 @@ from tests.helpers import assert_same_rows
 
 @pytest.fixture(scope="module")
 def cleaned(spark, data_root):
-    return silver(tables.flights(spark, f"{data_root}/sf0.001"), CURATED).persist()
+    rows = silver(tables.flights(spark, f"{data_root}/sf0.001"), CURATED).persist()
+    yield rows
+    rows.unpersist()  # other tests look at the plans of the same rows
 
 
 def test_any_span_equals_statistics_of_its_flights(spark, cleaned):

@@ -1,5 +1,7 @@
 """Physical plans: no Python evaluation, pushed filters, pruned scans, one exchange per layer."""
 
+import pytest
+
 from contrail.operators.cleaning import silver
 from contrail.operators.route_stats import curated_gold, direct_gold
 from contrail.plans import jobs, raw_reports, silver_reports
@@ -49,6 +51,14 @@ def test_equal_rows_meet_before_they_are_compared(spark, small_dir):
         assert "Scan parquet" in scan_side and "Aggregate" not in scan_side
 
 
+@pytest.mark.parametrize("report", [
+    silver_reports.carrier_network_size,
+])
+def test_reports_compare_rows_after_their_exchange(spark, small_dir, report):
+    scan_side = plan(report(spark, small_dir)).split("Exchange hashpartitioning")[-1]
+    assert "Scan parquet" in scan_side and "Aggregate" not in scan_side
+
+
 def test_gold_runs_in_generated_code(spark, small_dir):
     df = direct_gold(tables.flights(spark, small_dir))
     df.collect()  # runs the adaptive plan to its final form
