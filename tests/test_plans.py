@@ -56,6 +56,7 @@ def test_equal_rows_meet_before_they_are_compared(spark, small_dir):
     silver_reports.flight_key_conflicts,
     silver_reports.cancellation_code_audit,
     silver_reports.audit_missing_causes,
+    silver_reports.route_delay_percentiles,
 ])
 def test_reports_compare_rows_after_their_exchange(spark, small_dir, report):
     scan_side = plan(report(spark, small_dir)).split("Exchange hashpartitioning")[-1]
