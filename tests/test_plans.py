@@ -57,6 +57,7 @@ def test_equal_rows_meet_before_they_are_compared(spark, small_dir):
     silver_reports.cancellation_code_audit,
     silver_reports.audit_missing_causes,
     silver_reports.route_delay_percentiles,
+    silver_reports.route_delay_quantiles_approx,
 ])
 def test_reports_compare_rows_after_their_exchange(spark, small_dir, report):
     scan_side = plan(report(spark, small_dir)).split("Exchange hashpartitioning")[-1]
