@@ -1,7 +1,9 @@
 """Physical plans: no Python evaluation, pushed filters, pruned scans, one exchange per layer."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from contrail.functions import convert
 from contrail.operators.cleaning import silver
 from contrail.operators.route_stats import curated_gold, direct_gold
 from contrail.plans import jobs, raw_reports, silver_reports
@@ -64,6 +66,14 @@ def test_reports_compare_rows_after_their_exchange(spark, small_dir, report):
     assert "Scan parquet" in scan_side and "Aggregate" not in scan_side
 
 
+def test_each_value_is_converted_once(spark, small_dir):
+    raw = tables.flights(spark, small_dir)
+    measure = convert.to_measure(F.col("ARR_DELAY"), CURATED.measure_type)
+    for value, conversion in ((measure, "cast(ARR_DELAY"), (convert.to_int(F.col("FL_NUMBER")), "cast(FL_NUMBER"),
+                              (convert.to_date_strict(F.col("FL_DATE")), "gettimestamp(FL_DATE")):
+        assert plan(raw.select(value.alias("value"))).count(conversion) == 1
+
+
 def test_gold_runs_in_generated_code(spark, small_dir):
     df = direct_gold(tables.flights(spark, small_dir))
     df.collect()  # runs the adaptive plan to its final form
