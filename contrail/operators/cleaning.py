@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 
@@ -12,6 +13,9 @@ from contrail.functions import convert
 from contrail.functions.missing import nullify
 from contrail.schema import DATE, INT, MEASURE, NA_TOKENS, RAW_COLUMNS, REQUIRED_COLUMNS, Profile
 
+# Rows that one task compares at once when equal ones are removed: about 200 MB of memory.
+ROWS_COMPARED_AT_ONCE = 200_000
+
 
 def all_present(columns: Iterable[str] = REQUIRED_COLUMNS) -> Column:
     """True when none of ``columns`` is NULL (empty text and the text NaN count as present)."""
@@ -28,13 +32,17 @@ def matching(df: DataFrame, column: str, pattern: str) -> DataFrame:
     return df.where(F.col(column).rlike(pattern))
 
 
-def dedup(df: DataFrame) -> DataFrame:
+def dedup(df: DataFrame, most_rows: int | None = None) -> DataFrame:
     """Each distinct row once; NULLs compare equal.
 
     Equal rows are brought together first and compared then. As nearly all rows are distinct,
     comparing them where they are read would keep whole input splits in memory and drop little.
+    A task keeps its distinct rows in memory, so the number of tasks grows with the rows:
+    ``most_rows``, if the caller knows a bound, else their count.
     """
-    return df.repartition(*df.columns).dropDuplicates()
+    rows = df.count() if most_rows is None else most_rows
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_COMPARED_AT_ONCE))
+    return df.repartition(tasks, *df.columns).dropDuplicates()
 
 
 def nullify_tokens(df: DataFrame, columns: Iterable[str] = RAW_COLUMNS,
@@ -77,4 +85,5 @@ def silver(raw: DataFrame, profile: Profile) -> DataFrame:
     else:
         kept = matching(require(raw), "FL_DATE", convert.STRICT_DATE_SHAPE)
     typed = conform(kept, profile)
-    return dedup(typed) if profile.dedup_typed else typed
+    # Counting the raw rows reads none of their values, and cleaning only drops some.
+    return dedup(typed, raw.count()) if profile.dedup_typed else typed

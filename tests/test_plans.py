@@ -1,9 +1,12 @@
 """Physical plans: no Python evaluation, pushed filters, pruned scans, one exchange per layer."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from contrail.functions import convert
+from contrail.operators import cleaning
 from contrail.operators.cleaning import silver
 from contrail.operators.route_stats import curated_gold, direct_gold
 from contrail.plans import jobs, raw_reports, silver_reports
@@ -66,6 +69,25 @@ def test_reports_compare_rows_after_their_exchange(spark, small_dir, report):
     assert "Scan parquet" in scan_side and "Aggregate" not in scan_side
 
 
+@pytest.mark.parametrize("report", [
+    jobs.dedup_raw_rows,
+    silver_reports.carrier_network_size,
+    silver_reports.flight_key_conflicts,
+    silver_reports.cancellation_code_audit,
+    silver_reports.audit_missing_causes,
+    silver_reports.route_delay_percentiles,
+    silver_reports.route_delay_quantiles_approx,
+])
+def test_more_rows_are_compared_by_more_tasks(spark, small_dir, monkeypatch, report):
+    monkeypatch.setattr(cleaning, "ROWS_COMPARED_AT_ONCE", 100)
+    tasks = math.ceil(tables.flights(spark, small_dir).count() / 100)
+    spark.conf.set("spark.sql.debug.maxToStringFields", 100)
+    try:
+        assert f", {tasks}), REPARTITION_BY_NUM" in plan(report(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+
+
 def test_each_value_is_converted_once(spark, small_dir):
     raw = tables.flights(spark, small_dir)
     measure = convert.to_measure(F.col("ARR_DELAY"), CURATED.measure_type)
