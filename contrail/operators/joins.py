@@ -20,3 +20,12 @@ def broadcast_if_small(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     """
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
+
+
+def held_in_memory(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``lookup`` marked as the side that a join keeps in memory while the other one passes by.
+
+    For a lookup much smaller than the wide rows it is joined to, which then are never sorted:
+    broadcast when it holds at most ``max_rows`` rows, else kept partition by partition.
+    """
+    return broadcast_if_small(lookup.hint("shuffle_hash"), max_rows)

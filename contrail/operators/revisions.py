@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.functions import convert
+from contrail.operators.joins import held_in_memory
 from contrail.operators.route_stats import curated_gold
 from contrail.schema import DELAY_CAUSE_COLUMNS, FLIGHT_KEY, ROUTE_KEYS
 
@@ -69,7 +70,7 @@ def upsert_silver(silver: DataFrame, latest: DataFrame) -> DataFrame:
     s = silver.withColumn("_norm", normalize_code(F.col("airline_code")))
     cond = ((s.fl_date == rev._k_fl_date) & (s._norm == rev._k_airline_code)
             & (s.fl_number == rev._k_fl_number) & (s.origin == rev._k_origin) & (s.dest == rev._k_dest))
-    j = s.join(rev, cond, "left")
+    j = s.join(held_in_memory(rev), cond, "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     updated = {
         "cancelled": _dec(F.when(F.col("status") == "cancelled", 1).otherwise(0)),
@@ -101,7 +102,7 @@ def touched_groups(silver: DataFrame, latest: DataFrame) -> DataFrame:
     k = latest.select(*[F.col(c).alias(f"_k_{c}") for c in FLIGHT_KEY])
     cond = ((s.fl_date == k._k_fl_date) & (s._norm == k._k_airline_code)
             & (s.fl_number == k._k_fl_number) & (s.origin == k._k_origin) & (s.dest == k._k_dest))
-    return s.join(k, cond, "left_semi").select(*ROUTE_KEYS).distinct()
+    return s.join(held_in_memory(k), cond, "left_semi").select(*ROUTE_KEYS).distinct()
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, keys) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import revisions as R
+from contrail.operators.joins import held_in_memory
 from contrail.operators.lineage import cut
 from contrail.operators.route_stats import GOLD_COLUMNS, curated_gold
 from contrail.schema import ROUTE_KEYS
@@ -49,7 +50,7 @@ def refresh_touched(spark: SparkSession, gold_table: str, silver: DataFrame, lat
     buckets = touched.select(bucket()).distinct()
     old = spark.table(gold_table).join(F.broadcast(buckets), "bucket", "left_semi")  # at most BUCKETS rows
     keep = old.join(touched, R.null_safe_match(old, touched, ROUTE_KEYS), "left_anti")
-    affected = silver.join(touched, R.null_safe_match(silver, touched, ROUTE_KEYS), "left_semi")
+    affected = silver.join(held_in_memory(touched), R.null_safe_match(silver, touched, ROUTE_KEYS), "left_semi")
     fresh = curated_gold(R.upsert_silver(affected, latest), min_rows)
     rows = cut(keep.select(*GOLD_COLUMNS).unionByName(fresh.select(*GOLD_COLUMNS)).select(*GOLD_COLUMNS, bucket()))
     rows.repartition("bucket").write.insertInto(gold_table, overwrite=True)

@@ -73,7 +73,7 @@ def gold_after_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     catalog.replace_table(s, silver_table)
     stored = spark.table(silver_table)
     gold_store.store(curated_gold(stored), table)
-    gold_store.refresh_touched(spark, table, stored, latest)
+    gold_store.refresh_touched(spark, table, stored, lineage.cut(latest))
     return spark.table(table).select(*GOLD_COLUMNS)
 
 

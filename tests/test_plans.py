@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail.functions import convert
-from contrail.operators import cleaning
+from contrail.operators import cleaning, joins, revisions
 from contrail.operators.cleaning import silver
 from contrail.operators.route_stats import curated_gold, direct_gold
 from contrail.plans import jobs, raw_reports, silver_reports
@@ -88,6 +88,14 @@ def test_more_rows_are_compared_by_more_tasks(spark, small_dir, monkeypatch, rep
         spark.conf.unset("spark.sql.debug.maxToStringFields")
 
 
+def test_merging_corrections_never_sorts_the_flights(spark, small_dir, monkeypatch):
+    flights = silver(tables.flights(spark, small_dir), CURATED)
+    latest = revisions.latest_per_flight(tables.flight_revisions(spark, small_dir), with_causes=True)
+    monkeypatch.setattr(revisions, "held_in_memory", lambda lookup: joins.held_in_memory(lookup, max_rows=0))
+    for df in (revisions.upsert_silver(flights, latest), revisions.touched_groups(flights, latest)):
+        assert "ShuffledHashJoin" in plan(df) and "SortMergeJoin" not in plan(df)
+
+
 def test_each_value_is_converted_once(spark, small_dir):
     raw = tables.flights(spark, small_dir)
     measure = convert.to_measure(F.col("ARR_DELAY"), CURATED.measure_type)
