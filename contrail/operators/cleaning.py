@@ -32,17 +32,18 @@ def matching(df: DataFrame, column: str, pattern: str) -> DataFrame:
     return df.where(F.col(column).rlike(pattern))
 
 
-def dedup(df: DataFrame, most_rows: int | None = None) -> DataFrame:
+def dedup(df: DataFrame, most_rows: int | None = None, together: Iterable[str] = ()) -> DataFrame:
     """Each distinct row once; NULLs compare equal.
 
     Equal rows are brought together first and compared then. As nearly all rows are distinct,
     comparing them where they are read would keep whole input splits in memory and drop little.
     A task keeps its distinct rows in memory, so the number of tasks grows with the rows:
-    ``most_rows``, if the caller knows a bound, else their count.
+    ``most_rows``, if the caller knows a bound, else their count. Rows that agree in the columns
+    ``together`` (default: all) go to the same task, so grouping by these moves no row again.
     """
     rows = df.count() if most_rows is None else most_rows
     tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_COMPARED_AT_ONCE))
-    return df.repartition(tasks, *df.columns).dropDuplicates()
+    return df.repartition(tasks, *(together or df.columns)).dropDuplicates()
 
 
 def nullify_tokens(df: DataFrame, columns: Iterable[str] = RAW_COLUMNS,
@@ -73,11 +74,12 @@ def conform(df: DataFrame, profile: Profile) -> DataFrame:
     return df.select(out)
 
 
-def silver(raw: DataFrame, profile: Profile) -> DataFrame:
+def silver(raw: DataFrame, profile: Profile, together: Iterable[str] = ()) -> DataFrame:
     """Cleaned flight rows of ``profile`` from the 32 raw text columns.
 
     curated: required fields, strict date shape, convert, then distinct typed rows.
     direct: distinct raw rows first, then required fields, date shape and convert.
+    ``together``: see ``dedup``; for curated rows only.
     """
     if profile.dedup_raw_first:
         kept = dedup(raw.select(*RAW_COLUMNS))
@@ -86,4 +88,4 @@ def silver(raw: DataFrame, profile: Profile) -> DataFrame:
         kept = matching(require(raw), "FL_DATE", convert.STRICT_DATE_SHAPE)
     typed = conform(kept, profile)
     # Counting the raw rows reads none of their values, and cleaning only drops some.
-    return dedup(typed, raw.count()) if profile.dedup_typed else typed
+    return dedup(typed, raw.count(), together) if profile.dedup_typed else typed

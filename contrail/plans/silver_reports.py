@@ -244,8 +244,9 @@ LEFT JOIN airports d ON d.airport_code = s.dest GROUP BY 1, 2""")
 
 def flight_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flight keys (date, code, number, origin) held by two or more differing cleaned rows."""
-    s = curated_silver(spark, base_dir)
     keys = ["fl_date", "airline_code", "fl_number", "origin"]
+    # Nearly every flight is a group of its own, so the groups are formed where equal rows are removed.
+    s = silver(tables.flights(spark, base_dir), CURATED, together=keys)
     agg = s.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.size(F.collect_set("dest")).cast("long").alias("distinct_dests"),

@@ -69,6 +69,10 @@ def test_reports_compare_rows_after_their_exchange(spark, small_dir, report):
     assert "Scan parquet" in scan_side and "Aggregate" not in scan_side
 
 
+def test_flight_keys_are_grouped_where_equal_rows_are_removed(spark, small_dir):
+    assert plan(silver_reports.flight_key_conflicts(spark, small_dir)).count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("report", [
     jobs.dedup_raw_rows,
     silver_reports.carrier_network_size,
