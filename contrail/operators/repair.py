@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.operators.joins import broadcast_if_small
+from contrail.operators.joins import broadcast_if_small, held_in_memory
+from contrail.operators.lineage import cut
+from contrail.operators.revisions import null_safe_match
 
 
 def city_codes(raw: DataFrame) -> DataFrame:
@@ -33,3 +35,12 @@ def repaired_rows(raw: DataFrame) -> DataFrame:
     gained = [F.col(c).isNull() & value.isNotNull() for c, value in filled.items()]
     return rows.where(gained[0] | gained[1] | gained[2]).select(
         *(F.coalesce(F.col(c), filled[c]).alias(c) if c in filled else F.col(c) for c in raw.columns))
+
+
+def not_among(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``rows`` that ``known``, a much larger table with the same columns, lacks; NULLs compare equal.
+
+    Only ``rows`` are kept in memory while those of ``known`` pass by, which are never sorted.
+    """
+    met = cut(known.join(held_in_memory(rows), null_safe_match(known, rows, rows.columns), "left_semi"))
+    return rows.join(held_in_memory(met), null_safe_match(rows, met, rows.columns), "left_anti")

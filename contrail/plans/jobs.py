@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from contrail.operators.cleaning import dedup, nullify_tokens, silver
 from contrail.operators.lineage import cut
 from contrail.operators.register_names import with_register_names
-from contrail.operators.repair import repaired_rows
+from contrail.operators.repair import not_among, repaired_rows
 from contrail.operators.route_stats import curated_gold, direct_gold, route_counts
 from contrail.plans import layers, plain_sql
 from contrail.schema import CURATED, DIRECT, RAW_COLUMNS, Profile
@@ -119,8 +119,8 @@ def flight_row_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     t = layer_tables(spark, CURATED)
     raw = tables.flights(spark, base_dir)
     catalog.replace_table(silver(raw, CURATED), f"{t.silver}_repaired")
-    # Set difference: a recovered copy of a known flight is none; NULLs compare equal.
-    recovered = cut(silver(repaired_rows(raw), CURATED).subtract(spark.table(f"{t.silver}_repaired")))
+    # A recovered copy of a known flight is none.
+    recovered = cut(not_among(cut(silver(repaired_rows(raw), CURATED)), spark.table(f"{t.silver}_repaired")))
     catalog.append_rows(recovered, f"{t.silver}_repaired")
     return recovered
 

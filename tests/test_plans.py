@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail.functions import convert
-from contrail.operators import cleaning, joins, revisions
+from contrail.operators import cleaning, joins, repair, revisions
 from contrail.operators.cleaning import silver
 from contrail.operators.route_stats import curated_gold, direct_gold
 from contrail.plans import jobs, raw_reports, silver_reports
@@ -100,6 +100,19 @@ def test_merging_corrections_never_sorts_the_flights(spark, small_dir, monkeypat
         assert "ShuffledHashJoin" in plan(df) and "SortMergeJoin" not in plan(df)
 
 
+def test_recovered_flights_are_compared_without_sorting_the_known_ones(spark, monkeypatch):
+    schema = "code string, number int"
+    known = spark.createDataFrame([("A1", 1), ("A1", 1), (None, 2), ("B2", None), ("C3", 3)], schema)
+    rows = spark.createDataFrame([("A1", 1), (None, 2), ("B2", None), (None, None), ("", 2), ("C3", 4)], schema)
+    plans = []
+    monkeypatch.setattr(repair, "held_in_memory", lambda lookup: joins.held_in_memory(lookup, max_rows=0))
+    monkeypatch.setattr(repair, "cut", lambda df: plans.append(plan(df)) or df.checkpoint())
+    found = repair.not_among(rows, known)
+    assert {tuple(r) for r in found.collect()} == {(None, None), ("", 2), ("C3", 4)}
+    for p in (*plans, plan(found)):
+        assert "ShuffledHashJoin" in p and "SortMergeJoin" not in p
+
+
 def test_each_value_is_converted_once(spark, small_dir):
     raw = tables.flights(spark, small_dir)
     measure = convert.to_measure(F.col("ARR_DELAY"), CURATED.measure_type)
