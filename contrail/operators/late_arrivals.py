@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -9,6 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.operators.lineage import ensure_checkpoint_dir
+
 LATE_MINUTES = 15
 # The columns that a forecast may depend on.
 KNOWN_BEFORE = ("fl_date", "airline_code", "fl_number", "origin", "dest", "crs_dep_time", "crs_arr_time", "distance")
@@ -46,12 +50,16 @@ def learn(flights: DataFrame, prior_flights: float = 10.0) -> PipelineModel:
     unknown = spark.createDataFrame([(0.0,), (1.0,)], "label double")
     rows = _features(known.unionByName(unknown, allowMissingColumns=True)).select(*FEATURES, "label").persist()
     try:
-        return Pipeline(stages=[
+        model = Pipeline(stages=[
             FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES),
             LogisticRegression(regParam=prior_flights / rows.count(), maxIter=50, standardization=False),
         ]).fit(rows)
     finally:
         rows.unpersist()
+    # A model just learnt holds on to its session, which may not be sent to tasks; one read back does not.
+    path = f"{ensure_checkpoint_dir(spark)}/learnt-{uuid.uuid4().hex}"
+    model.save(path)
+    return PipelineModel.load(path)
 
 
 def score(model: PipelineModel, flights: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 import uuid
 from decimal import Decimal
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from contrail.operators import late_arrivals
@@ -50,3 +51,13 @@ def test_without_flights_to_learn_from_chances_are_even(spark, small_dir):
     model = late_arrivals.learn(cleaned.limit(0))
     chances = late_arrivals.score(model, cleaned.limit(5)).select("late_probability").collect()
     assert all(abs(r[0] - 0.5) < 1e-6 for r in chances)
+
+
+def test_a_model_scores_in_the_session_that_learnt_it_after_rows_were_observed(spark, small_dir):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get["rows"] == 3
+    cleaned = silver(tables.flights(spark, small_dir), CURATED)
+    model = late_arrivals.learn(cleaned.limit(100))
+    assert late_arrivals.score(model, cleaned.limit(5)).where("late_probability IS NOT NULL").count() == 5
+    assert len(late_arrivals.score(model, cleaned.limit(5)).collect()) == 5
